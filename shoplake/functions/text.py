@@ -47,7 +47,7 @@ def strict_int(text: Column | str) -> Column:
 def strict_date(text: Column | str) -> Column:
     """The date a ``yyyy-MM-dd`` text spells; NULL for anything else."""
     t = _col(text)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_int(text: Column | str) -> Column:

@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 from shoplake.operators import cleaning as C
 from shoplake.operators.model import PROCESSED_SPECS
 from shoplake.plans.raw import raw_schema, read_raw, write_raw_snapshot
-from shoplake.schemas import CUSTOMERS, ORDER_DETAILS, SHOP_ORDERS, TableSpec
+from shoplake.schemas import CUSTOMERS, ORDER_DETAILS, SHOP_ORDERS, TableSpec, lake_name
 from shoplake.session import run_folder
 from shoplake.sources.lake import lake_path, parquet_partitioned_overwrite, read_table, write_table
 from shoplake.sources.tables import SourceTables
 
-REJECTS_SCHEMA = T.StructType.fromDDL("row_key string, reasons array<string>, record string, table_name string")
+REJECTS_SCHEMA = "row_key string, reasons array<string>, record string, table_name string"
 DATED = {"shop_orders", "order_details"}
 
 
@@ -39,7 +39,7 @@ def read_processed(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame
     A required text partition column cannot be NULL in this layer, so a NULL read
     back from its folder name was an empty string when written.
     """
-    df = read_table(spark, lake_path(root, "processed", spec.name), processed_schema(spec))
+    df = read_table(spark, lake_path(root, "processed", lake_name(spec.name)), processed_schema(spec))
     part = spec.raw_partition
     if part and part in spec.required and isinstance(df.schema[part].dataType, T.StringType):
         df = df.withColumn(part, F.coalesce(F.col(part), F.lit("")))
@@ -62,7 +62,7 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_from_raw(spark: SparkSession, root: str, table: str) -> C.Cleaned:
     spec = PROCESSED_SPECS[table]
-    raw = read_raw(spark, root, table).select(*spec.columns)
+    raw = read_raw(spark, root, table, restore_empty=True).select(*spec.columns)
     return C.clean_table(raw, spec, with_date_folder=table in DATED)
 
 
@@ -70,7 +70,7 @@ def write_processed(spark: SparkSession, root: str, table: str) -> None:
     """Clean one raw table into the processed layer and record its rejects."""
     spec = PROCESSED_SPECS[table]
     cleaned = clean_from_raw(spark, root, table)
-    write_table(cleaned.kept, lake_path(root, "processed", table), spec.raw_partition)
+    write_table(cleaned.kept, lake_path(root, "processed", lake_name(table)), spec.raw_partition)
     write_rejects(cleaned.rejects, root)
 
 
@@ -132,7 +132,7 @@ def processed_layer(spark: SparkSession, root: str, tables: list[str] | None = N
     names = tables or list(PROCESSED_SPECS)
     cleaned = {t: clean_from_raw(spark, root, t) for t in names}
     for t in names:
-        write_table(cleaned[t].kept, lake_path(root, "processed", t), PROCESSED_SPECS[t].raw_partition)
+        write_table(cleaned[t].kept, lake_path(root, "processed", lake_name(t)), PROCESSED_SPECS[t].raw_partition)
     write_rejects(reduce(DataFrame.unionByName, [c.rejects for c in cleaned.values()]), root)
     counts = []
     for t in names:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from shoplake.functions.dates import date_folder
 from shoplake.functions.text import parse_true, strict_date, strict_int
-from shoplake.schemas import ALL_TABLES, COUPON, COUPON_SEED
+from shoplake.schemas import ALL_TABLES, COUPON, COUPON_SEED, lake_name
 from shoplake.session import run_folder
 from shoplake.sources.lake import lake_path, read_table, write_table
 from shoplake.sources.tables import SourceTables
@@ -42,15 +42,25 @@ def snapshot_rows(df: DataFrame, table: str) -> DataFrame:
 
 def write_raw_snapshot(df: DataFrame, root: str, table: str) -> str:
     """Replace the raw snapshot of ``table`` with the rows of ``df``; returns its path."""
-    path = lake_path(root, "raw", table)
+    path = lake_path(root, "raw", lake_name(table))
     write_table(snapshot_rows(df, table), path, ALL_TABLES[table].raw_partition)
     return path
 
 
-def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A raw snapshot, read back with its own column order and types."""
+def read_raw(spark: SparkSession, root: str, table: str, restore_empty: bool = False) -> DataFrame:
+    """A raw snapshot, read back with its own column order and types.
+
+    A folder name cannot tell an empty text from NULL: both come back NULL.  With
+    ``restore_empty`` a NULL in a text partition column that the source database
+    declares NOT NULL is read as the empty string it must have been.
+    """
     schema = raw_schema(table)
-    return read_table(spark, lake_path(root, "raw", table), schema).select(*[f.name for f in schema.fields])
+    df = read_table(spark, lake_path(root, "raw", lake_name(table)), schema).select(*[f.name for f in schema.fields])
+    spec = ALL_TABLES[table]
+    part = spec.raw_partition
+    if restore_empty and part in spec.required and isinstance(schema[part].dataType, T.StringType):
+        df = df.withColumn(part, F.coalesce(F.col(part), F.lit("")))
+    return df
 
 
 def coupon_from_seed(seed: DataFrame) -> DataFrame:

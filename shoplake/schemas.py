@@ -326,3 +326,11 @@ STAR_EDGES: dict[str, tuple[str, str]] = {
     "shipment_id": ("dim_shipments", "shipment_key"),
     "time_id": ("dim_date", "date_key"),
 }
+
+
+# Names the lake layers store source tables under, where they differ from the source.
+LAKE_NAMES = {"shop_orders": "orders", "shop_vendors": "vendors"}
+
+
+def lake_name(table: str) -> str:
+    return LAKE_NAMES.get(table, table)
