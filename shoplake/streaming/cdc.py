@@ -153,21 +153,25 @@ def _text(path: str) -> Column:
     return F.try_variant_get(F.col("_row"), path, "string")
 
 
-TABLE_VALUES: dict[str, list[tuple[str, Column]]] = {
-    "loyalty_program": [
-        ("points", F.try_variant_get(F.col("_row"), "$.points", "int")),
-        ("last_updated", _micros("$.last_updated")),
-    ],
-    "orders": [
-        ("customer_id", _text("$.customer_id")),
-        ("created_time", _micros("$.created_time")),
-        ("updated_time", _micros("$.updated_time")),
-        ("total_price", _text("$.total_price").try_cast("decimal(15,2)")),
-        ("quantity", F.try_variant_get(F.col("_row"), "$.quantity", "int")),
-        ("payment_status", _text("$.payment_status")),
-        ("order_status", _text("$.order_status")),
-    ],
-}
+def table_values(table: str) -> list[tuple[str, Column]]:
+    """The typed row values of a captured table, read from a change's row (``_row``)."""
+    row = F.col("_row")
+    if table == "loyalty_program":
+        return [
+            ("points", F.try_variant_get(row, "$.points", "int")),
+            ("last_updated", _micros("$.last_updated")),
+        ]
+    if table == "orders":
+        return [
+            ("customer_id", _text("$.customer_id")),
+            ("created_time", _micros("$.created_time")),
+            ("updated_time", _micros("$.updated_time")),
+            ("total_price", _text("$.total_price").try_cast("decimal(15,2)")),
+            ("quantity", F.try_variant_get(row, "$.quantity", "int")),
+            ("payment_status", _text("$.payment_status")),
+            ("order_status", _text("$.order_status")),
+        ]
+    raise KeyError(table)
 
 
 def table_changes(messages: DataFrame, table: str) -> DataFrame:
@@ -178,7 +182,7 @@ def table_changes(messages: DataFrame, table: str) -> DataFrame:
         F.col("key_id").alias(key),
         "lsn",
         (F.col("op") == "d").alias("deleted"),
-        *[c.alias(name) for name, c in TABLE_VALUES[table]],
+        *[c.alias(name) for name, c in table_values(table)],
     )
 
 

@@ -80,3 +80,12 @@ def test_matches_reference_sql(spark, sf001, name):
     df = job(spark, sf001)
     columns = df.columns
     assert_same_rows(df.collect(), duckdb_rows(sql, sf001, columns), name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    """The small snapshot with NULLs, repeated rows and repeated keys."""
+    odd = f"{data_dir}/odd"
+    job, sql = CASES[name]
+    df = job(spark, odd)
+    assert_same_rows(df.collect(), duckdb_rows(sql, odd, df.columns), name)
