@@ -6,7 +6,7 @@ dimensions, which read their source tables with exact copies counted once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,36 +28,45 @@ from shoplake.schemas import (
 )
 
 
-@dataclass
 class Shop:
     """The cleaned shop: one row per key in every table, plus the category list.
 
     ``categories`` is the category table with exact copies counted once (the star
     keeps categories that cleaning would drop); the other tables are the rows their
-    cleaning keeps.
+    cleaning keeps.  Tables are given as DataFrames or as functions returning one;
+    a function is called the first time its table is used, so a job touching a few
+    tables never opens the others.
     """
 
-    categories: DataFrame
-    customers: DataFrame
-    loyalty: DataFrame
-    products: DataFrame
-    vendors: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-    shipments: DataFrame
+    TABLES = ("categories", "customers", "loyalty", "products", "vendors", "orders", "lines", "shipments")
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        unknown = set(tables) - set(self.TABLES)
+        if unknown:
+            raise TypeError(f"unknown shop tables: {sorted(unknown)}")
+        self._tables = tables
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.TABLES:
+            raise AttributeError(name)
+        if name not in self._opened:
+            table = self._tables[name]
+            self._opened[name] = table() if callable(table) else table
+        return self._opened[name]
 
     @classmethod
     def from_sources(cls, src) -> "Shop":
         """Clean the source tables of a ``SourceTables`` accessor (lazily; nothing runs)."""
         return cls(
-            categories=latest_per_key(CATEGORIES.conform(src["categories"]), CATEGORIES.key, CATEGORIES.latest_by),
-            customers=clean_table(src["customers"], CUSTOMERS).kept,
-            loyalty=clean_table(src["loyalty_program"], LOYALTY_PROGRAM).kept,
-            products=clean_table(src["products"], PRODUCTS).kept,
-            vendors=latest_per_key(SHOP_VENDORS.conform(src["shop_vendors"]), SHOP_VENDORS.key, SHOP_VENDORS.latest_by),
-            orders=clean_table(src["shop_orders"], SHOP_ORDERS, with_date_folder=True).kept,
-            lines=clean_table(src["order_details"], ORDER_DETAILS, with_date_folder=True).kept,
-            shipments=clean_table(src["shipments"], SHIPMENTS).kept,
+            categories=lambda: latest_per_key(CATEGORIES.conform(src["categories"]), CATEGORIES.key, CATEGORIES.latest_by),
+            customers=lambda: clean_table(src["customers"], CUSTOMERS).kept,
+            loyalty=lambda: clean_table(src["loyalty_program"], LOYALTY_PROGRAM).kept,
+            products=lambda: clean_table(src["products"], PRODUCTS).kept,
+            vendors=lambda: latest_per_key(SHOP_VENDORS.conform(src["shop_vendors"]), SHOP_VENDORS.key, SHOP_VENDORS.latest_by),
+            orders=lambda: clean_table(src["shop_orders"], SHOP_ORDERS, with_date_folder=True).kept,
+            lines=lambda: clean_table(src["order_details"], ORDER_DETAILS, with_date_folder=True).kept,
+            shipments=lambda: clean_table(src["shipments"], SHIPMENTS).kept,
         )
 
 

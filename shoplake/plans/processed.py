@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from shoplake.operators import cleaning as C
 from shoplake.operators.model import PROCESSED_SPECS
-from shoplake.plans.raw import raw_schema, read_raw, write_raw_snapshot
+from shoplake.plans.concurrency import run_together
+from shoplake.plans.raw import read_raw, write_raw_snapshot
 from shoplake.schemas import CUSTOMERS, ORDER_DETAILS, SHOP_ORDERS, TableSpec, lake_name
 from shoplake.session import run_folder
-from shoplake.sources.lake import lake_path, parquet_partitioned_overwrite, read_table, write_table
+from shoplake.sources.lake import lake_path, read_table, write_table
 from shoplake.sources.tables import SourceTables
 
 REJECTS_SCHEMA = "row_key string, reasons array<string>, record string, table_name string"
@@ -46,14 +47,14 @@ def read_processed(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame
     return df.select(*[f.name for f in processed_schema(spec).fields])
 
 
-def write_rejects(rejects: DataFrame, root: str) -> None:
-    """Replace the rejects of the tables present in ``rejects``, leaving the others."""
-    parquet_partitioned_overwrite(
-        rejects.select("row_key", "reasons", "record", "table_name"),
-        lake_path(root, "rejects", "rejects"),
-        "table_name",
-        dynamic=True,
-    )
+def write_rejects(rejects: DataFrame, root: str, table: str) -> None:
+    """Replace the rejects of one table: its own ``table_name=<table>`` folder of the rejects table.
+
+    Each table's folder is written on its own, so tables can be cleaned concurrently
+    and a rerun of one table replaces only its rejects.
+    """
+    path = f"{lake_path(root, 'rejects', 'rejects')}/table_name={table}"
+    rejects.select("row_key", "reasons", "record").write.mode("overwrite").parquet(path)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +72,7 @@ def write_processed(spark: SparkSession, root: str, table: str) -> None:
     spec = PROCESSED_SPECS[table]
     cleaned = clean_from_raw(spark, root, table)
     write_table(cleaned.kept, lake_path(root, "processed", lake_name(table)), spec.raw_partition)
-    write_rejects(cleaned.rejects, root)
+    write_rejects(cleaned.rejects, root, table)
 
 
 def processed_table_job(spark: SparkSession, source_dir: str, table: str, root: str | None = None) -> DataFrame:
@@ -130,10 +131,7 @@ def processed_layer(spark: SparkSession, root: str, tables: list[str] | None = N
     all tables are computed by one Spark job over the written tables.
     """
     names = tables or list(PROCESSED_SPECS)
-    cleaned = {t: clean_from_raw(spark, root, t) for t in names}
-    for t in names:
-        write_table(cleaned[t].kept, lake_path(root, "processed", lake_name(t)), PROCESSED_SPECS[t].raw_partition)
-    write_rejects(reduce(DataFrame.unionByName, [c.rejects for c in cleaned.values()]), root)
+    run_together([lambda t=t: write_processed(spark, root, t) for t in names])
     counts = []
     for t in names:
         counts.append(read_raw(spark, root, t).agg(F.count(F.lit(1)).alias("input_rows"), F.lit(0).alias("kept_rows")).withColumn("table_name", F.lit(t)))
@@ -157,8 +155,7 @@ def processed_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the ten source tables to raw, then clean all of them in one job."""
     root = run_folder(spark, "processed_layer")
     src = SourceTables(spark, source_dir)
-    for t in PROCESSED_SPECS:
-        write_raw_snapshot(src[t], root, t)
+    run_together([lambda t=t: write_raw_snapshot(src[t], root, t) for t in PROCESSED_SPECS])
     return processed_layer(spark, root)
 
 
@@ -170,7 +167,7 @@ def clean_nulls_job(spark: SparkSession, source_dir: str) -> DataFrame:
     marked = C.clean_nulls(SourceTables(spark, source_dir)["customers"], CUSTOMERS)
     root = run_folder(spark, "clean_nulls")
     rejects = C.reject_records(marked.filter(F.size("missing") > 0).withColumnRenamed("missing", "reasons"), CUSTOMERS)
-    write_rejects(rejects, root)
+    write_rejects(rejects, root, CUSTOMERS.name)
     return marked
 
 
@@ -178,7 +175,7 @@ def clean_invalid_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line with the value rules it breaks; rejects are written."""
     marked = C.clean_invalid(SourceTables(spark, source_dir)["order_details"], ORDER_DETAILS)
     root = run_folder(spark, "clean_invalid")
-    write_rejects(C.reject_records(marked.filter(F.size("reasons") > 0), ORDER_DETAILS), root)
+    write_rejects(C.reject_records(marked.filter(F.size("reasons") > 0), ORDER_DETAILS), root, ORDER_DETAILS.name)
     return marked
 
 
@@ -188,5 +185,5 @@ def clean_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = C.latest_per_key(orders, SHOP_ORDERS.key, SHOP_ORDERS.latest_by)
     root = run_folder(spark, "clean_duplicates")
     set_aside = C.superseded_rows(orders, kept, list(SHOP_ORDERS.key)).withColumn("reasons", F.array(F.lit("duplicate")))
-    write_rejects(C.reject_records(set_aside, SHOP_ORDERS), root)
+    write_rejects(C.reject_records(set_aside, SHOP_ORDERS), root, SHOP_ORDERS.name)
     return kept

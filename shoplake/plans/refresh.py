@@ -2,7 +2,7 @@
 
 One Spark application runs every step in layer order.  Each step replaces its
 table from its inputs, so running a step again gives the same table.  After a step
-completes its name is appended to the run's progress log; a run restarted with the
+completes a marker for it is written to the run's progress log; a run restarted with the
 same ``run_id`` skips the steps already logged and carries on, so a refresh stopped
 at any point and resumed leaves every table exactly as an uninterrupted run does.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.model import PROCESSED_SPECS
+from shoplake.plans.concurrency import DEFAULT_PARALLEL_JOBS, run_together
 from shoplake.plans.processed import read_processed, write_processed
 from shoplake.plans.raw import coupon_from_seed, read_raw, write_raw_snapshot
 from shoplake.plans.serving import build_serving_table, read_serving, shop_from_processed, write_serving
@@ -95,17 +96,18 @@ def _log_path(root: str, run_id: str) -> str:
 
 
 def completed_steps(spark: SparkSession, root: str, run_id: str) -> set[tuple[str, str]]:
-    """Steps the progress log of a run records as done (a handful of short rows)."""
+    """Steps the progress log of a run records as done (one short row per step)."""
     try:
-        log = spark.read.schema("layer string, table_name string").parquet(_log_path(root, run_id))
+        log = spark.read.schema("layer string, table_name string").parquet(f"{_log_path(root, run_id)}/*")
         return {(r["layer"], r["table_name"]) for r in log.collect()}
     except Exception:
         return set()
 
 
 def _mark_done(spark: SparkSession, root: str, run_id: str, layer: str, table: str) -> None:
-    spark.createDataFrame([(layer, table)], "layer string, table_name string").write.mode("append").parquet(
-        _log_path(root, run_id)
+    # One marker folder per step, so steps finishing at the same time never share a folder.
+    spark.createDataFrame([(layer, table)], "layer string, table_name string").write.mode("overwrite").parquet(
+        f"{_log_path(root, run_id)}/{layer}.{table}"
     )
 
 
@@ -127,21 +129,22 @@ def refresh_warehouse(
     derive_calendar: bool = False,
     calendar_bounds: tuple[dt.date | str, dt.date | str] | None = None,
     run_id: str | None = None,
+    max_jobs: int = DEFAULT_PARALLEL_JOBS,
 ) -> DataFrame:
     """Run the refresh (or resume run ``run_id``) and return the row count of every table written.
 
     ``tables`` limits the run to those tables and what they need; ``derive_calendar``
     bounds the calendar by the first and last day of the order lines instead of
-    ``calendar_bounds`` (or the default bounds).  Returns one row per table:
+    ``calendar_bounds`` (or the default bounds).  Up to ``max_jobs`` tables of a layer
+    are written at once.  Returns one row per table:
     layer, table_name (the lake name) and row_count, counted by one Spark job.
     """
     run_id = run_id or uuid.uuid4().hex
     steps = plan_steps(tables, derive_calendar)
     done = completed_steps(spark, root, run_id)
     src = SourceTables(spark, source_dir)
-    for layer, table in steps:
-        if (layer, table) in done:
-            continue
+
+    def step(layer: str, table: str) -> None:
         if layer == "raw":
             rows = coupon_from_seed(src["coupon_seed"]) if table == "coupon" else src[table]
             write_raw_snapshot(rows, root, table)
@@ -149,10 +152,15 @@ def refresh_warehouse(
             write_processed(spark, root, table)
         elif layer == "serving":
             shop = shop_from_processed(spark, root)
-            write_serving(build_serving_table(shop, table, calendar_bounds, derive_calendar), root, table)
+            write_serving(build_serving_table(shop, table, calendar_bounds, derive_calendar, spark), root, table)
         else:
             write_warehouse(warehouse_rows(read_serving(spark, root, table), table), root, table)
         _mark_done(spark, root, run_id, layer, table)
+
+    # Layers run in order; the tables of one layer are independent and run together.
+    for layer in ("raw", "processed", "serving", "warehouse"):
+        todo = [(lay, t) for lay, t in steps if lay == layer and (lay, t) not in done]
+        run_together([lambda lay=lay, t=t: step(lay, t) for lay, t in todo], max_jobs)
     counts = [
         _table_rows(spark, root, layer, table).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(lake_name(table)).alias("table_name"), "row_count"

@@ -58,16 +58,14 @@ def shop_from_processed(spark: SparkSession, root: str) -> Mdl.Shop:
     """The cleaned shop read from the processed layer (categories from the raw layer,
     exact copies counted once, since the star keeps categories cleaning would drop)."""
     return Mdl.Shop(
-        categories=latest_per_key(read_raw(spark, root, "categories"), CATEGORIES.key, CATEGORIES.latest_by),
-        customers=read_processed(spark, root, CUSTOMERS),
-        loyalty=read_processed(spark, root, LOYALTY_PROGRAM),
-        products=read_processed(spark, root, PRODUCTS),
-        vendors=latest_per_key(
-            read_raw(spark, root, "shop_vendors"), SHOP_VENDORS.key, SHOP_VENDORS.latest_by
-        ),
-        orders=read_processed(spark, root, SHOP_ORDERS),
-        lines=read_processed(spark, root, ORDER_DETAILS),
-        shipments=read_processed(spark, root, SHIPMENTS),
+        categories=lambda: latest_per_key(read_raw(spark, root, "categories"), CATEGORIES.key, CATEGORIES.latest_by),
+        customers=lambda: read_processed(spark, root, CUSTOMERS),
+        loyalty=lambda: read_processed(spark, root, LOYALTY_PROGRAM),
+        products=lambda: read_processed(spark, root, PRODUCTS),
+        vendors=lambda: latest_per_key(read_raw(spark, root, "shop_vendors"), SHOP_VENDORS.key, SHOP_VENDORS.latest_by),
+        orders=lambda: read_processed(spark, root, SHOP_ORDERS),
+        lines=lambda: read_processed(spark, root, ORDER_DETAILS),
+        shipments=lambda: read_processed(spark, root, SHIPMENTS),
     )
 
 
@@ -76,6 +74,7 @@ def build_serving_table(
     name: str,
     calendar_bounds: tuple[dt.date | str, dt.date | str] | None = None,
     derive_calendar: bool = False,
+    spark: SparkSession | None = None,
 ) -> DataFrame:
     """One star table from the cleaned shop."""
     if name == "dim_category":
@@ -95,8 +94,7 @@ def build_serving_table(
             days = shop.lines.select(F.to_date("created_time").alias("day"))
             return calendar_from_days(days, "day")
         start, end = calendar_bounds or (DEFAULT_CALENDAR_START, DEFAULT_CALENDAR_END)
-        spark = shop.lines.sparkSession
-        return calendar(spark, start, end)
+        return calendar(spark or SparkSession.builder.getOrCreate(), start, end)
     if name == "fact_orders":
         return Mdl.fact_orders(shop)
     raise KeyError(name)
