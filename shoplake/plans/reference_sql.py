@@ -553,3 +553,76 @@ RAW_ORDER_LINES = _raw("order_details", ", strftime(created_time, '%Y-%m-%d') AS
 RAW_SHIPMENTS = _raw("shipments")
 RAW_REVIEWS = "SELECT review_id, customer_id, product_id, nullif(rating, '') AS rating, review_text, created_time FROM product_review"
 RAW_TICKETS = _raw("customer_support")
+
+# Columns the source schema declares NOT NULL, per table.
+_REQUIRED = {
+    "categories": ["category_id", "category_name", "created_time", "updated_time"],
+    "customers": ["customer_id", "customer_name", "customer_email", "customer_phone", "created_time", "address",
+                  "customer_status", "location"],
+    "loyalty_program": ["customer_id", "points", "last_updated"],
+    "products": ["product_id", "product_name", "category_id", "price", "stock_quantity", "created_time", "updated_time"],
+    "shop_vendors": ["vendor_id", "name", "email", "representative_phone", "address", "created_at", "type"],
+    "shop_orders": ["order_id", "customer_id", "created_time", "updated_time", "total_price", "quantity",
+                    "payment_status", "order_status"],
+    "order_details": ["order_detail_id", "order_id", "product_id", "quantity", "price", "created_time", "updated_time"],
+    "shipments": ["shipment_id", "order_id", "carrier", "status"],
+    "product_review": ["review_id", "customer_id", "product_id", "rating", "created_time"],
+    "customer_support": ["ticket_id", "customer_id", "issue_type", "description", "created_time"],
+}
+
+NULL_COUNTS = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t, cols in _REQUIRED.items()
+    for c in cols
+)
+
+# Longest text per column, in characters, with the table's first column as the row key.
+_LIMITS = {
+    ("categories", "category_id"): {"category_name": 255},
+    ("customers", "customer_id"): {"customer_id": 50, "customer_name": 255, "customer_email": 255, "customer_phone": 50,
+                                   "customer_status": 50, "location": 100},
+    ("products", "product_id"): {"product_id": 50, "product_name": 255, "brand": 255},
+    ("shop_vendors", "vendor_id"): {"vendor_id": 50, "name": 255, "email": 255, "representative_phone": 20, "type": 50},
+    ("shop_orders", "order_id"): {"order_id": 50, "customer_id": 50, "payment_status": 50, "order_status": 50},
+    ("order_details", "order_detail_id"): {"order_id": 50, "product_id": 50},
+    ("shipments", "shipment_id"): {"order_id": 50, "carrier": 255, "status": 50},
+    ("product_review", "review_id"): {"review_id": 50, "customer_id": 50, "product_id": 50, "rating": 50},
+    ("loyalty_program", "customer_id"): {"customer_id": 50},
+    ("customer_support", "ticket_id"): {"ticket_id": 20, "customer_id": 50, "order_id": 50, "issue_type": 50},
+    ("coupon_seed", "coupon_id"): {"coupon_id": 50, "type": 50},
+}
+
+TYPE_VIOLATIONS = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(
+    [
+        f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS row_key, '{c}' AS column_name, {c} AS value, "
+        f"'too_long' AS reason FROM {t} WHERE length({c}) > {n}"
+        for (t, k), cols in _LIMITS.items()
+        for c, n in cols.items()
+    ]
+    + [
+        "SELECT 'coupon_seed', coupon_id, 'discount_percentage', discount_percentage, 'not_integer' FROM coupon_seed "
+        "WHERE discount_percentage IS NOT NULL AND NOT (regexp_matches(trim(discount_percentage), '^[+-]?[0-9]+$') "
+        "AND TRY_CAST(trim(discount_percentage) AS INTEGER) IS NOT NULL)",
+        "SELECT 'coupon_seed', coupon_id, 'expired_time', expired_time, 'not_date' FROM coupon_seed "
+        "WHERE expired_time IS NOT NULL AND NOT (regexp_matches(expired_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+        "AND TRY_CAST(expired_time AS DATE) IS NOT NULL)",
+    ]
+) + ")"
+
+CATEGORY_PATHS = """
+WITH RECURSIVE d AS (SELECT DISTINCT category_id, category_name, parent_category_id FROM categories),
+walk(category_id, node, next_id, steps, seen, names) AS (
+  SELECT category_id, category_id, parent_category_id, 0, [category_id], [category_name] FROM d
+  UNION ALL
+  SELECT w.category_id, p.category_id, p.parent_category_id, w.steps + 1, list_append(w.seen, p.category_id),
+         list_prepend(p.category_name, w.names)
+  FROM walk w JOIN d p ON p.category_id = w.next_id
+  WHERE NOT list_contains(w.seen, p.category_id)),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY steps DESC) = 1)
+SELECT category_id,
+       CASE WHEN next_id IS NULL THEN node END AS root_id,
+       CAST(CASE WHEN next_id IS NULL THEN steps END AS INTEGER) AS depth,
+       array_to_string(names, ' > ') AS path,
+       next_id IS NOT NULL AS broken
+FROM last
+"""

@@ -241,6 +241,61 @@ class VersionedTable:
         return spark.read.schema(schema).parquet(folder)
 
 
+@dataclass
+class BucketedTable:
+    """A keyed lake table split into hash buckets of its key, each replaced on its own.
+
+    A micro-batch rewrites only the buckets its changes fall in.  The touched buckets'
+    current rows are merged with the changes and written to a new folder, one
+    subfolder per bucket.  Only then is one row per touched bucket (bucket, version,
+    folder) appended to the table's manifest.  Readers take each bucket's newest
+    folder, so they only ever see whole versions, and no folder is overwritten while
+    it may be read.  A replayed batch writes a new folder with the same content and
+    logs it again.  The write per batch is proportional to the buckets touched, not to
+    the whole table.
+    """
+
+    path: str
+    key: str
+    buckets: int = 64
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.path}/_manifest"
+
+    def bucket_of(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
+
+    def folders(self, spark: SparkSession) -> dict[int, str]:
+        """Each bucket's current folder: at most ``buckets`` short rows of metadata."""
+        try:
+            manifest = spark.read.schema("bucket int, version bigint, folder string").parquet(self.manifest_path)
+            rows = manifest.groupBy("bucket").agg(F.max_by("folder", F.struct("version", "folder")).alias("f")).collect()
+        except Exception:
+            return {}
+        return {r["bucket"]: r["f"] for r in rows}
+
+    def current(self, spark: SparkSession, schema: str, buckets: list[int] | None = None) -> DataFrame:
+        folders = self.folders(spark)
+        paths = [f for b, f in sorted(folders.items()) if buckets is None or b in buckets]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def publish(self, rows: DataFrame, version: int) -> list[int]:
+        """Write ``rows`` as the new content of the buckets they fall in; returns those buckets."""
+        spark = rows.sparkSession
+        folder = f"{self.path}/v={version:020d}/{uuid.uuid4().hex}"
+        rows.withColumn("_bucket", self.bucket_of(self.key)).write.partitionBy("_bucket").parquet(folder)
+        written = spark.read.parquet(folder).select("_bucket").distinct().collect()
+        touched = sorted(r[0] for r in written)
+        entries = [(b, int(version), f"{folder}/_bucket={b}") for b in touched]
+        spark.createDataFrame(entries, "bucket int, version bigint, folder string").write.mode("append").parquet(
+            self.manifest_path
+        )
+        return touched
+
+
 STATE_SCHEMAS = {
     "loyalty_program": "customer_id string, lsn bigint, deleted boolean, points int, last_updated timestamp_ntz",
     "orders": (
@@ -266,21 +321,35 @@ def live_rows(state: DataFrame, key: str) -> DataFrame:
     return state.filter(~F.col("deleted")).drop("lsn", "deleted")
 
 
-def apply_batch(table: str, target: VersionedTable) -> callable:
-    """A ``foreachBatch`` function merging one micro-batch of messages into ``target``."""
+def state_table(path: str, table: str, buckets: int = 64) -> BucketedTable:
+    return BucketedTable(path, KEY_FIELDS[table], buckets)
+
+
+def apply_batch(table: str, target: BucketedTable) -> callable:
+    """A ``foreachBatch`` function merging one micro-batch of messages into ``target``.
+
+    The batch is reduced to one change per key; only the buckets those keys fall in
+    are read, merged and published as the next version (numbered by batch id).
+    """
     key = KEY_FIELDS[table]
     schema = STATE_SCHEMAS[table]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = latest_change(table_changes(batch, table), key)
-        state = target.current(spark, schema)
-        target.publish(merge_changes(state, changes, key), batch_id + 1)
+        changes = latest_change(table_changes(batch, table), key).persist()
+        try:
+            # The touched bucket numbers: at most ``target.buckets`` small integers.
+            touched = [r[0] for r in changes.select(target.bucket_of(key)).distinct().collect()]
+            if touched:
+                state = target.current(spark, schema, touched)
+                target.publish(merge_changes(state, changes, key), batch_id + 1)
+        finally:
+            changes.unpersist()
 
     return apply
 
 
-def seed_state(snapshot: DataFrame, table: str, target: VersionedTable) -> None:
+def seed_state(snapshot: DataFrame, table: str, target: BucketedTable) -> None:
     """Publish a snapshot as version 0 of a state table (all rows live, lsn unknown)."""
     key = KEY_FIELDS[table]
     cols = [c.split()[0] for c in STATE_SCHEMAS[table].split(", ")]
@@ -336,11 +405,11 @@ def start_apply(
 ) -> StreamingQuery:
     """Keep a lake copy of a captured table current: the highest lsn per key wins.
 
-    Each micro-batch is reduced to one change per key, merged with the current
-    version and published as the next version (numbered by batch id), so a replayed
-    batch publishes the same content again and readers always see a whole version.
+    Each micro-batch is reduced to one change per key and merged into the buckets of
+    the state table those keys fall in (see ``BucketedTable``), so a replayed batch
+    publishes the same content again and readers always see whole versions.
     """
-    target = VersionedTable(target_path)
+    target = state_table(target_path, table)
     writer = unique_messages(messages).writeStream.foreachBatch(apply_batch(table, target)).option(
         "checkpointLocation", checkpoint
     )

@@ -61,7 +61,7 @@ def cdc_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_job(spark: SparkSession, source_dir: str, table: str, snapshot: DataFrame | None = None) -> DataFrame:
     run = run_folder(spark, f"cdc_apply_{table}")
-    target = cdc.VersionedTable(f"{run}/{table}")
+    target = cdc.state_table(f"{run}/{table}", table)
     if snapshot is not None:
         cdc.seed_state(snapshot, table, target)
     _run(cdc.start_apply(change_stream(spark, source_dir), table, target.path, f"{run}/_checkpoint"))

@@ -10,6 +10,9 @@ from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
     "seed_coupon_load": (seed.seed_coupon_load_job, ref.COUPON_SEED_VIOLATIONS),
+    "check_not_null": (checks.check_not_null_job, ref.NULL_COUNTS),
+    "check_types": (checks.check_types_job, ref.TYPE_VIOLATIONS),
+    "category_tree_paths": (analytics.category_tree_paths_job, ref.CATEGORY_PATHS),
     "check_primary_key": (checks.check_primary_key_job, ref.REPEATED_KEYS),
     "check_foreign_key": (checks.check_foreign_key_job, ref.MISSING_REFERENCES),
     "load_all_or_nothing": (seed.load_all_or_nothing_job, ref.PRODUCT_BATCH_OUTCOME),

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplake.streaming import cdc
-from shoplake.streaming.jobs import COUNTS_SCHEMA, DECODED_SCHEMA
+from shoplake.streaming.jobs import COUNTS_SCHEMA
 
 KEYS = {"loyalty_program": "customer_id", "orders": "order_id"}
 EPOCH = dt.datetime(1970, 1, 1)
@@ -113,7 +113,7 @@ def test_apply_is_order_free_and_resumes(spark, messages, tmp_path):
     run()
     got = {
         r.customer_id: (r.points, r.last_updated)
-        for r in cdc.live_rows(cdc.VersionedTable(target).current(spark, cdc.STATE_SCHEMAS["loyalty_program"]), "customer_id").collect()
+        for r in cdc.live_rows(cdc.state_table(target, "loyalty_program").current(spark, cdc.STATE_SCHEMAS["loyalty_program"]), "customer_id").collect()
     }
     want = {
         k: (row["points"], EPOCH + dt.timedelta(microseconds=row["last_updated"]))
@@ -145,7 +145,7 @@ def test_orders_apply_and_counts(spark, messages, tmp_path):
     target = str(tmp_path / "orders")
     q = cdc.start_apply(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), "orders", target, str(tmp_path / "c1"))
     q.awaitTermination()
-    got = {r.order_id: r for r in cdc.live_rows(cdc.VersionedTable(target).current(spark, cdc.STATE_SCHEMAS["orders"]), "order_id").collect()}
+    got = {r.order_id: r for r in cdc.live_rows(cdc.state_table(target, "orders").current(spark, cdc.STATE_SCHEMAS["orders"]), "order_id").collect()}
     want = expected_state(messages, "orders")
     assert got.keys() == want.keys()
     for k, row in want.items():
@@ -174,10 +174,27 @@ def test_upsert_onto_snapshot(spark, messages, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     _split(messages, str(inbox), parts=2)
-    target = cdc.VersionedTable(str(tmp_path / "merged"))
+    target = cdc.state_table(str(tmp_path / "merged"), "loyalty_program")
     cdc.seed_state(snapshot, "loyalty_program", target)
     q = cdc.start_apply(cdc.read_change_files(spark, str(inbox)), "loyalty_program", target.path, str(tmp_path / "c"))
     q.awaitTermination()
     got = {r.customer_id: r.points for r in cdc.live_rows(target.current(spark, cdc.STATE_SCHEMAS["loyalty_program"]), "customer_id").collect()}
     assert got["CUS-untouched"] == 10
     assert got[changed] == expected_state(messages, "loyalty_program")[changed]["points"]
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
+    # Made-up state: 200 customers, then a batch changing one of them.
+    table = cdc.state_table(str(tmp_path / "state"), "loyalty_program", buckets=16)
+    rows = [(f"C{i}", i, False, i, dt.datetime(2024, 5, 1)) for i in range(200)]
+    table.publish(spark.createDataFrame(rows, cdc.STATE_SCHEMAS["loyalty_program"]), 1)
+    before = table.folders(spark)
+    assert len(before) == 16
+    change = spark.createDataFrame([("C7", 1000, False, 5, dt.datetime(2024, 6, 1))], cdc.STATE_SCHEMAS["loyalty_program"])
+    bucket = [r[0] for r in change.select(table.bucket_of("customer_id")).collect()]
+    old = table.current(spark, cdc.STATE_SCHEMAS["loyalty_program"], bucket)
+    touched = table.publish(cdc.merge_changes(old, change, "customer_id"), 2)
+    after = table.folders(spark)
+    assert len(touched) == 1 and sum(before[b] != after[b] for b in after) == 1
+    state = {r.customer_id: r.points for r in table.current(spark, cdc.STATE_SCHEMAS["loyalty_program"]).collect()}
+    assert len(state) == 200 and state["C7"] == 5 and state["C8"] == 8
