@@ -47,9 +47,12 @@ def warehouse_rows(serving: DataFrame, table: str) -> DataFrame:
     return conform_warehouse(serving, table)
 
 
-def write_warehouse(rows: DataFrame, root: str, table: str, sort: bool = False) -> str:
+def write_warehouse(rows: DataFrame, root: str, table: str, sort: bool = False, mode: str = "overwrite") -> str:
     """Replace a warehouse table; with ``sort`` it is stored clustered on its sort key.
 
+    ``mode="append"`` adds the rows to what is there instead, as a warehouse fed by
+    repeated full snapshots would; the default replaces, so a rerun never doubles rows.
+
     Clustering range-partitions the rows on the sort key and sorts each partition, so
     each file holds one key range, sorted, and ranges of different files do not
     overlap; Parquet min/max statistics then let a lookup by key skip other files.
@@ -58,7 +61,7 @@ def write_warehouse(rows: DataFrame, root: str, table: str, sort: bool = False)
     if sort:
         key = list(WAREHOUSE_TABLES[table].sort_key)
         rows = rows.repartitionByRange(*key).sortWithinPartitions(*key)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode(mode).parquet(path)
     return path
 
 

@@ -388,13 +388,17 @@ def start_decode(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_changes(batch)
-        parsed.filter(F.col("status") == "ok").select(*DECODED_COLUMNS).write.mode("overwrite").parquet(
-            f"{decoded_path}/batch_id={batch_id}"
-        )
-        parsed.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}"
-        )
+        # Both outputs come from one parse of the batch, kept for the two writes.
+        parsed = parse_changes(batch).drop("_row").persist()
+        try:
+            parsed.filter(F.col("status") == "ok").select(*DECODED_COLUMNS).write.mode("overwrite").parquet(
+                f"{decoded_path}/batch_id={batch_id}"
+            )
+            parsed.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+                f"{quarantine_path}/batch_id={batch_id}"
+            )
+        finally:
+            parsed.unpersist()
 
     writer = unique_messages(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

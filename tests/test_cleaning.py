@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import random
 from collections import Counter
 from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from shoplake.operators import cleaning as C
 from shoplake.operators.model import PROCESSED_SPECS

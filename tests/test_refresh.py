@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import shoplake.plans.refresh as R
-from shoplake.plans import processed, reports, warehouse
+from shoplake.plans import processed, warehouse
 
 
 def _tables(spark, root):

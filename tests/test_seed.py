@@ -89,3 +89,24 @@ def test_csv_quoting_and_header(spark, tmp_path):
     assert rows[0].discount_percentage == 10 and rows[0].is_active is None
     flags = spark.createDataFrame([("TRUE",), ("t",), ("1",), ("",)], "f string").select(parse_true("f")).collect()
     assert [r[0] for r in flags] == [True, False, False, False]
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    from shoplake.operators.quality import SOURCE_DEFAULTS, apply_defaults
+
+    omitted = spark.createDataFrame([("K1",)], "coupon_id string")
+    given_null = spark.createDataFrame([("K2", None)], "coupon_id string, is_active boolean")
+    assert apply_defaults(omitted, SOURCE_DEFAULTS["coupon"]).first().is_active is True
+    assert apply_defaults(given_null, SOURCE_DEFAULTS["coupon"]).first().is_active is None
+
+
+def test_append_mode_keeps_earlier_rows(spark, tmp_path):
+    from shoplake.plans.warehouse import read_warehouse, write_warehouse
+
+    rows = spark.createDataFrame([("1", "Home", None)], "category_key string, category_name string, parent_category_id string")
+    root = str(tmp_path)
+    write_warehouse(rows, root, "dim_category")
+    write_warehouse(rows, root, "dim_category", mode="append")
+    assert read_warehouse(spark, root, "dim_category").count() == 2
+    write_warehouse(rows, root, "dim_category")
+    assert read_warehouse(spark, root, "dim_category").count() == 1

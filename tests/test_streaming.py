@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
+import shutil
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -62,10 +64,9 @@ def _split(messages, folder, parts=6, seed=7):
 
 
 def _deliver(names, src_folder, dst_folder, which):
-    import shutil
-
+    """Copy the chosen files into the watched folder, each under a new name (a redelivery is a new file)."""
     for i in which:
-        shutil.copy(names[i], f"{dst_folder}/delivery-{len(list(__import__('os').listdir(dst_folder)))}.parquet")
+        shutil.copy(names[i], f"{dst_folder}/delivery-{len(os.listdir(dst_folder))}.parquet")
 
 
 def expected_state(messages, table):

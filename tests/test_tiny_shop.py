@@ -94,3 +94,15 @@ def test_category_rollup(shop):
     rows = {r.category_id: r for r in analytics.category_rollup_revenue(M.paid_lines(shop), shop.categories).collect()}
     assert rows[2].own_revenue == Decimal("50.00") and rows[2].subtree_revenue == Decimal("50.00")
     assert rows[1].own_revenue == Decimal("25.50") and rows[1].subtree_revenue == Decimal("75.50")
+
+
+def test_price_paid_on_the_line(shop):
+    from shoplake.operators.model import fact_orders
+
+    rows = {r.order_detail_id: r.price for r in fact_orders(shop, price_from="line").collect()}
+    assert rows[1] == Decimal("9.00") and rows[3] == Decimal("10.00")
+
+
+def test_customers_without_account_can_be_kept(shop):
+    rows = {r.customer_key: r.loyalty_points for r in M.dim_customer(shop.customers, shop.loyalty, how="left").collect()}
+    assert rows == {"C1": 120, "C2": None, "C3": 0, "C4": 5}
