@@ -187,3 +187,25 @@ def clean_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     set_aside = C.superseded_rows(orders, kept, list(SHOP_ORDERS.key)).withColumn("reasons", F.array(F.lit("duplicate")))
     write_rejects(C.reject_records(set_aside, SHOP_ORDERS), root, SHOP_ORDERS.name)
     return kept
+
+
+def rejects_summary(rejects: DataFrame) -> DataFrame:
+    """Set-aside rows per table and reason: table_name, reason, rows.
+
+    A row set aside for several reasons counts once under each of them; rows counts
+    each set-aside row, copies included.
+    """
+    return (
+        rejects.select("table_name", F.explode("reasons").alias("reason"))
+        .groupBy("table_name", "reason")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    )
+
+
+def rejects_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the ten source tables into a fresh processed layer and count its rejects by reason."""
+    root = run_folder(spark, "rejects_summary")
+    src = SourceTables(spark, source_dir)
+    run_together([lambda t=t: write_raw_snapshot(src[t], root, t) for t in PROCESSED_SPECS])
+    run_together([lambda t=t: write_processed(spark, root, t) for t in PROCESSED_SPECS])
+    return rejects_summary(read_rejects(spark, root))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,19 +277,38 @@ class BucketedTable:
         return {r["bucket"]: r["f"] for r in rows}
 
     def current(self, spark: SparkSession, schema: str, buckets: list[int] | None = None) -> DataFrame:
-        folders = self.folders(spark)
-        paths = [f for b, f in sorted(folders.items()) if buckets is None or b in buckets]
-        if not paths:
+        """The rows of all buckets, or of the given ones, each from its newest folder.
+
+        Buckets written by the same version share a folder, which is read once with a
+        filter on its bucket column, so Spark lists one folder per version, not one
+        per bucket.
+        """
+        by_version: dict[str, list[int]] = {}
+        for b, f in sorted(self.folders(spark).items()):
+            if buckets is None or b in buckets:
+                by_version.setdefault(f.rsplit("/_bucket=", 1)[0], []).append(b)
+        if not by_version:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        names = [c.split()[0] for c in schema.split(", ")]
+        parts = [
+            spark.read.schema(f"{schema}, _bucket int").parquet(folder).filter(F.col("_bucket").isin(owned)).select(*names)
+            for folder, owned in by_version.items()
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def publish(self, rows: DataFrame, version: int, buckets: list[int] | None = None) -> list[int]:
+        """Write ``rows`` as the new content of the buckets they fall in; returns those buckets.
 
-    def publish(self, rows: DataFrame, version: int) -> list[int]:
-        """Write ``rows`` as the new content of the buckets they fall in; returns those buckets."""
+        ``buckets`` names them when the caller knows them already; otherwise they are
+        found with one small aggregate over the rows.
+        """
         spark = rows.sparkSession
         folder = f"{self.path}/v={version:020d}/{uuid.uuid4().hex}"
-        rows.withColumn("_bucket", self.bucket_of(self.key)).write.partitionBy("_bucket").parquet(folder)
-        written = spark.read.parquet(folder).select("_bucket").distinct().collect()
-        touched = sorted(r[0] for r in written)
+        keyed = rows.withColumn("_bucket", self.bucket_of(self.key))
+        if buckets is None:
+            buckets = [r[0] for r in keyed.select("_bucket").distinct().collect()]
+        keyed.write.partitionBy("_bucket").parquet(folder)
+        touched = sorted(buckets)
         entries = [(b, int(version), f"{folder}/_bucket={b}") for b in touched]
         spark.createDataFrame(entries, "bucket int, version bigint, folder string").write.mode("append").parquet(
             self.manifest_path
@@ -342,7 +362,7 @@ def apply_batch(table: str, target: BucketedTable) -> callable:
             touched = [r[0] for r in changes.select(target.bucket_of(key)).distinct().collect()]
             if touched:
                 state = target.current(spark, schema, touched)
-                target.publish(merge_changes(state, changes, key), batch_id + 1)
+                target.publish(merge_changes(state, changes, key), batch_id + 1, touched)
         finally:
             changes.unpersist()
 

@@ -82,6 +82,12 @@ def cdc_loyalty_upsert_snapshot_job(spark: SparkSession, source_dir: str) -> Dat
     return apply_job(spark, source_dir, "loyalty_program", snapshot=shop.loyalty)
 
 
+def cdc_orders_upsert_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The processed orders snapshot with the orders change stream merged in."""
+    shop = Shop.from_sources(SourceTables(spark, source_dir))
+    return apply_job(spark, source_dir, "orders", snapshot=shop.orders)
+
+
 def cdc_change_counts_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_folder(spark, "cdc_change_counts_window")
     target = cdc.VersionedTable(f"{run}/counts")

@@ -107,3 +107,12 @@ def test_latest_per_key_matches_brute_force(spark, rows):
         if r[0] not in best or rank(r) > rank(best[r[0]]):
             best[r[0]] = r
     assert got == best
+
+
+def test_rejects_summary_counts_every_set_aside_row(spark, sf0001):
+    summary = processed.rejects_summary_job(spark, sf0001).collect()
+    per_table = {}
+    for r in summary:
+        per_table.setdefault(r.table_name, {})[r.reason] = r.rows
+    assert per_table["shop_orders"].get("superseded", 0) + per_table["shop_orders"].get("duplicate", 0) > 0
+    assert all(n > 0 for reasons in per_table.values() for n in reasons.values())
