@@ -199,3 +199,22 @@ def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
     assert len(touched) == 1 and sum(before[b] != after[b] for b in after) == 1
     state = {r.customer_id: r.points for r in table.current(spark, cdc.STATE_SCHEMAS["loyalty_program"]).collect()}
     assert len(state) == 200 and state["C7"] == 5 and state["C8"] == 8
+
+
+def test_jobs_over_a_snapshot_folder(spark, data_dir, messages):
+    from shoplake.streaming import jobs
+
+    sf = f"{data_dir}/sf0.01"
+    decoded = jobs.cdc_decode_job(spark, sf).collect()
+    quarantined = jobs.cdc_quarantine_job(spark, sf).collect()
+    seen = {}
+    for t, p, o, v in zip(*(messages.column(c).to_pylist() for c in ("topic", "partition", "offset", "value"))):
+        seen[(t, p, o)] = brute_decode(v)
+    ok = {k for k, d in seen.items() if d not in (None, "malformed")}
+    bad = {k for k, d in seen.items() if d == "malformed"}
+    assert {(r.topic, r.partition, r.offset) for r in decoded} == ok and len(decoded) == len(ok)
+    assert {(r.topic, r.partition, r.offset) for r in quarantined} == bad and len(quarantined) == len(bad)
+    landed = jobs.cdc_stream_ingest_job(spark, sf).count()
+    assert landed == len(seen)
+    live = {r.customer_id: r.points for r in jobs.cdc_loyalty_apply_job(spark, sf).collect()}
+    assert live == {k: row["points"] for k, row in expected_state(messages, "loyalty_program").items()}
