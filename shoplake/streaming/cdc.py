@@ -446,7 +446,8 @@ def change_counts(messages: DataFrame) -> DataFrame:
         "table_name",
         "op",
         "lsn",
-        F.date_trunc("hour", F.expr(f"timestampadd(MILLISECOND, ts_ms, {_EPOCH})")).alias("window_start"),
+        # The hour is found on the epoch number itself, so no session time zone is involved.
+        F.expr(f"timestampadd(HOUR, floor(ts_ms / 3600000), {_EPOCH})").alias("window_start"),
     )
     return (
         changes.dropDuplicates(["table_name", "op", "window_start", "lsn"])

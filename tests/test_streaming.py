@@ -218,3 +218,16 @@ def test_jobs_over_a_snapshot_folder(spark, data_dir, messages):
     assert landed == len(seen)
     live = {r.customer_id: r.points for r in jobs.cdc_loyalty_apply_job(spark, sf).collect()}
     assert live == {k: row["points"] for k, row in expected_state(messages, "loyalty_program").items()}
+
+
+def test_hour_windows_ignore_session_zone(spark, messages):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        counts = cdc.change_counts(spark.createDataFrame(messages.to_pandas())).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert all(r.window_start.minute == 0 and r.window_start.second == 0 for r in counts)
+    first = min(brute_decode(v)[3] for v in messages.column("value").to_pylist() if brute_decode(v) not in (None, "malformed"))
+    hour = (EPOCH + dt.timedelta(milliseconds=first)).replace(minute=0, second=0, microsecond=0)
+    assert min(r.window_start for r in counts) == hour
