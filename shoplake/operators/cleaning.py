@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import date_folder
+from shoplake.functions.records import json_records
 from shoplake.schemas import TableSpec
 
-REJECT_COLUMNS = ["table_name", "row_key", "reasons", "record"]
+REJECT_COLUMNS = ["table_name", "row_key", "reasons", "record", "copies"]
 
 
 def _string_array(items: list[Column]) -> Column:
@@ -85,11 +86,13 @@ def latest_per_key(
 
 
 def superseded_rows(df: DataFrame, kept: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of ``df`` that ``kept`` does not account for, as a multiset.
+    """The rows of ``df`` that ``kept`` does not account for: each distinct row once, with
+    ``copies``, how many of its copies are set aside, and ``reasons``.
 
-    Each is labelled ``duplicate`` (an exact copy of the kept row) or ``superseded``
-    (another version).  Copies are first counted per distinct row, so a large group of
-    copies is combined map-side instead of shuffled row by row.
+    A row is labelled ``duplicate`` (a copy of the kept row) or ``superseded`` (another
+    version).  Copies are counted per distinct row, combined map-side, so a group of
+    copies holding a large share of the table becomes one row with a count instead of
+    being shuffled, or expanded again, row by row in one task.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -99,25 +102,34 @@ def superseded_rows(df: DataFrame, kept: DataFrame, key: list[str]) -> DataFrame
     is_kept = F.struct(*cols).eqNullSafe(F.col("_kept"))
     extra = F.when(is_kept, F.col("_copies") - 1).otherwise(F.col("_copies"))
     return (
-        joined.withColumn("_extra", extra)
-        .filter(F.col("_extra") > 0)
+        joined.withColumn("copies", extra.cast("bigint"))
+        .filter(F.col("copies") > 0)
         .withColumn("reasons", F.array(F.when(is_kept, F.lit("duplicate")).otherwise(F.lit("superseded"))))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_extra").cast("int"))))
-        .select(*cols, "reasons")
+        .select(*cols, "reasons", "copies")
     )
 
 
+def count_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row (reasons included) once, with ``copies``, the rows it stands for."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+
+
 def reject_records(df: DataFrame, spec: TableSpec, reasons: str = "reasons") -> DataFrame:
-    """Rows set aside, in the common rejects layout: table, key text, reasons, the row as JSON."""
-    from shoplake.functions.records import json_records
+    """Rows set aside, in the common rejects layout: table, key text, reasons, the row as
+    JSON and ``copies``, the number of identical rows the record stands for.
 
-    data_cols = [c for c in df.columns if c != reasons]
+    ``df`` carries ``copies`` when its rows are already counted (see ``count_copies``);
+    otherwise every row stands for itself.
+    """
+    data_cols = [c for c in df.columns if c not in (reasons, "copies")]
     key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in spec.key])
+    copies = F.col("copies") if "copies" in df.columns else F.lit(1).cast("bigint")
     return df.select(
         F.lit(spec.name).alias("table_name"),
         key_text.alias("row_key"),
         F.col(reasons).alias("reasons"),
         json_records(df, data_cols).alias("record"),
+        copies.alias("copies"),
     )
 
 
@@ -151,7 +163,8 @@ def clean_table(df: DataFrame, spec: TableSpec, with_date_folder: bool = False)
     valid = marked.filter(F.size("reasons") == 0).drop("reasons")
     kept = latest_per_key(valid, spec.key, spec.latest_by)
     step3 = superseded_rows(valid, kept, list(spec.key))
-    rejects = reject_records(marked.filter(F.size("reasons") > 0), spec).unionByName(reject_records(step3, spec))
+    invalid = count_copies(marked.filter(F.size("reasons") > 0))
+    rejects = reject_records(invalid, spec).unionByName(reject_records(step3, spec))
     if with_date_folder:
         kept = kept.withColumn("date_folder", date_folder("created_time"))
     return Cleaned(kept=kept, rejects=rejects)

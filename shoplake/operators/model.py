@@ -86,9 +86,11 @@ PROCESSED_SPECS = {
 
 
 def dim_category(categories: DataFrame) -> DataFrame:
-    """category_key, category_name (as written), parent_category_id (orphans kept)."""
-    one = latest_per_key(categories, ("category_id",), ("updated_time",)) if "updated_time" in categories.columns else categories
-    return one.select(
+    """category_key, category_name (as written), parent_category_id (orphans kept).
+
+    ``categories`` holds one row per category_id (``Shop.categories``).
+    """
+    return categories.select(
         F.col("category_id").alias("category_key"),
         "category_name",
         "parent_category_id",

@@ -23,7 +23,7 @@ from shoplake.session import run_folder
 from shoplake.sources.lake import lake_path, read_table, write_table
 from shoplake.sources.tables import SourceTables
 
-REJECTS_SCHEMA = "row_key string, reasons array<string>, record string, table_name string"
+REJECTS_SCHEMA = "row_key string, reasons array<string>, record string, copies bigint, table_name string"
 DATED = {"shop_orders", "order_details"}
 
 
@@ -54,7 +54,7 @@ def write_rejects(rejects: DataFrame, root: str, table: str) -> None:
     and a rerun of one table replaces only its rejects.
     """
     path = f"{lake_path(root, 'rejects', 'rejects')}/table_name={table}"
-    rejects.select("row_key", "reasons", "record").write.mode("overwrite").parquet(path)
+    rejects.select("row_key", "reasons", "record", "copies").write.mode("overwrite").parquet(path)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +166,7 @@ def clean_nulls_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer row with the required columns it lacks; rejects are written."""
     marked = C.clean_nulls(SourceTables(spark, source_dir)["customers"], CUSTOMERS)
     root = run_folder(spark, "clean_nulls")
-    rejects = C.reject_records(marked.filter(F.size("missing") > 0).withColumnRenamed("missing", "reasons"), CUSTOMERS)
+    rejects = C.reject_records(C.count_copies(marked.filter(F.size("missing") > 0).withColumnRenamed("missing", "reasons")), CUSTOMERS)
     write_rejects(rejects, root, CUSTOMERS.name)
     return marked
 
@@ -175,7 +175,7 @@ def clean_invalid_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line with the value rules it breaks; rejects are written."""
     marked = C.clean_invalid(SourceTables(spark, source_dir)["order_details"], ORDER_DETAILS)
     root = run_folder(spark, "clean_invalid")
-    write_rejects(C.reject_records(marked.filter(F.size("reasons") > 0), ORDER_DETAILS), root, ORDER_DETAILS.name)
+    write_rejects(C.reject_records(C.count_copies(marked.filter(F.size("reasons") > 0)), ORDER_DETAILS), root, ORDER_DETAILS.name)
     return marked
 
 
@@ -196,9 +196,9 @@ def rejects_summary(rejects: DataFrame) -> DataFrame:
     each set-aside row, copies included.
     """
     return (
-        rejects.select("table_name", F.explode("reasons").alias("reason"))
+        rejects.select("table_name", F.explode("reasons").alias("reason"), "copies")
         .groupBy("table_name", "reason")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        .agg(F.sum("copies").cast("bigint").alias("rows"))
     )
 
 

@@ -24,7 +24,9 @@ def test_kept_plus_set_aside_equals_input(spark, sf0001, lake):
     for t in PROCESSED_SPECS:
         write_raw_snapshot(src[t], lake, t)
     counts = {r.table_name: r for r in processed.processed_layer(spark, lake).collect()}
-    rejects = Counter(r.table_name for r in processed.read_rejects(spark, lake).select("table_name").collect())
+    rejects = Counter()
+    for r in processed.read_rejects(spark, lake).select("table_name", "copies").collect():
+        rejects[r.table_name] += r.copies
     for t in PROCESSED_SPECS:
         assert counts[t].input_rows == src[t].count()
         assert counts[t].set_aside_rows == rejects.get(t, 0), t
@@ -71,7 +73,10 @@ def test_latest_version_and_copies(spark):
     assert kept == {"O1": "paid", "O2": "refunded"}
     kept_df = C.latest_per_key(df, SHOP_ORDERS.key, SHOP_ORDERS.latest_by)
     aside = C.superseded_rows(df, kept_df, ["order_id"]).collect()
-    assert Counter(r.reasons[0] for r in aside) == Counter({"superseded": 2, "duplicate": 1})
+    counts = Counter()
+    for r in aside:
+        counts[r.reasons[0]] += r.copies
+    assert counts == Counter({"superseded": 2, "duplicate": 1})
 
 
 def test_hot_group_of_copies(spark):
@@ -81,7 +86,8 @@ def test_hot_group_of_copies(spark):
     df = spark.createDataFrame(rows, SHOP_ORDERS.schema).repartition(8)
     cleaned = C.clean_table(df, SHOP_ORDERS)
     assert cleaned.kept.count() == 6001
-    assert cleaned.rejects.count() == 2999
+    rejects = cleaned.rejects.collect()
+    assert len(rejects) == 1 and rejects[0].copies == 2999 and rejects[0].reasons == ["duplicate"]
 
 
 @settings(max_examples=15, deadline=None)
