@@ -95,8 +95,21 @@ def superseded_rows(df: DataFrame, kept: DataFrame, key: list[str]) -> DataFrame
     being shuffled, or expanded again, row by row in one task.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = kept.select(*[F.col(k).alias(f"_k_{k}") for k in key], F.struct(*cols).alias("_kept"))
+    # Only keys found on two or more rows can have rows set aside.  Counting keys
+    # shuffles key columns alone; the full rows of those keys (usually few) follow.
+    repeated = (
+        df.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select(*[F.col(k).alias(f"_r_{k}") for k in key])
+    )
+
+    def on_repeated(frame: DataFrame) -> DataFrame:
+        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in key])
+        return frame.join(repeated, cond, "left_semi")
+
+    counted = on_repeated(df).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    winners = on_repeated(kept).select(*[F.col(k).alias(f"_k_{k}") for k in key], F.struct(*cols).alias("_kept"))
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key])
     joined = counted.join(winners, cond, "left")
     is_kept = F.struct(*cols).eqNullSafe(F.col("_kept"))
