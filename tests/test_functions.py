@@ -104,6 +104,7 @@ def test_calendar_rejects_reversed_bounds(spark):
 
 
 def test_json_records_round_trip(spark):
+    # A made-up product row with Vietnamese text, an emoji and a NULL brand.
     df = spark.createDataFrame(
         [("P1", "Nồi cơm 😊", None, Decimal("12.50"), 3, True, dt.date(2024, 5, 1))],
         "product_key string, product_name string, brand string, cost decimal(10,2), stock bigint, "
