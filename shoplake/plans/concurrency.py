@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-DEFAULT_PARALLEL_JOBS = 6
+DEFAULT_PARALLEL_JOBS = 12
 
 
 def run_together(tasks: list[Callable[[], object]], max_jobs: int = DEFAULT_PARALLEL_JOBS) -> list[object]:
