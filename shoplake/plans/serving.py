@@ -109,6 +109,18 @@ def read_serving(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, lake_path(root, "serving", name), schema).select(*schema.fieldNames())
 
 
+def read_fact_between(spark: SparkSession, root: str, first_day: dt.date | str, last_day: dt.date | str) -> DataFrame:
+    """Fact rows of the days from ``first_day`` to ``last_day``, both included.
+
+    The filter is on the partition column, so Spark lists and reads only those day
+    folders (partition pruning) instead of the whole fact.
+    """
+    first = F.date_format(F.lit(str(first_day)).cast("date"), "yyyyMMdd")
+    last = F.date_format(F.lit(str(last_day)).cast("date"), "yyyyMMdd")
+    fact = read_serving(spark, root, "fact_orders")
+    return fact.filter((F.col(FACT_PARTITION) >= first) & (F.col(FACT_PARTITION) <= last))
+
+
 def serving_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Clean the sources, build one star table, overwrite it in the serving layer, read it back."""
     root = run_folder(spark, name)

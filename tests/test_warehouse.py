@@ -77,3 +77,14 @@ def test_warehouse_sql_runs_queries_only(spark, data_dir):
     for text in ("DROP TABLE fact_orders", "INSERT INTO dim_date SELECT * FROM dim_date", "SELECT 1; SELECT 2", "SELECT 1;"):
         with pytest.raises(NotAQuery):
             warehouse_sql(session, tables, text)
+
+
+def test_day_range_reads_only_its_folders(spark, shop, lake):
+    from shoplake.plans.serving import build_serving_table, read_fact_between, write_serving
+
+    write_serving(build_serving_table(shop, "fact_orders"), lake, "fact_orders")
+    june = read_fact_between(spark, lake, "2024-06-01", "2024-06-30")
+    plan = june._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(time_id" in plan and "20240601" in plan
+    days = {r.time_id for r in june.select("time_id").distinct().collect()}
+    assert days and all("20240601" <= d <= "20240630" for d in days)
