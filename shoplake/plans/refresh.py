@@ -20,10 +20,17 @@ from shoplake.operators.model import PROCESSED_SPECS
 from shoplake.plans.concurrency import DEFAULT_PARALLEL_JOBS, run_together
 from shoplake.plans.processed import read_processed, write_processed
 from shoplake.plans.raw import coupon_from_seed, read_raw, write_raw_snapshot
-from shoplake.plans.serving import build_serving_table, read_serving, shop_from_processed, write_serving
+from shoplake.plans.serving import (
+    build_serving_table,
+    read_serving,
+    refresh_fact_incremental,
+    shop_from_processed,
+    write_serving,
+)
 from shoplake.plans.warehouse import read_warehouse, warehouse_rows, write_warehouse
 from shoplake.schemas import WAREHOUSE_TABLES, lake_name
 from shoplake.session import run_folder
+from shoplake.sources.lake import lake_path
 from shoplake.sources.tables import SourceTables
 
 RAW_TABLES = [*PROCESSED_SPECS, "coupon"]
@@ -130,13 +137,15 @@ def refresh_warehouse(
     calendar_bounds: tuple[dt.date | str, dt.date | str] | None = None,
     run_id: str | None = None,
     max_jobs: int = DEFAULT_PARALLEL_JOBS,
+    incremental_fact: bool = False,
 ) -> DataFrame:
     """Run the refresh (or resume run ``run_id``) and return the row count of every table written.
 
     ``tables`` limits the run to those tables and what they need; ``derive_calendar``
     bounds the calendar by the first and last day of the order lines instead of
     ``calendar_bounds`` (or the default bounds).  Up to ``max_jobs`` tables of a layer
-    are written at once.  Returns one row per table:
+    are written at once.  With ``incremental_fact`` the serving fact is refreshed day by
+    day, rewriting only the day folders whose rows changed.  Returns one row per table:
     layer, table_name (the lake name) and row_count, counted by one Spark job.
     """
     run_id = run_id or uuid.uuid4().hex
@@ -152,7 +161,11 @@ def refresh_warehouse(
             write_processed(spark, root, table)
         elif layer == "serving":
             shop = shop_from_processed(spark, root)
-            write_serving(build_serving_table(shop, table, calendar_bounds, derive_calendar, spark), root, table)
+            rows = build_serving_table(shop, table, calendar_bounds, derive_calendar, spark)
+            if table == "fact_orders" and incremental_fact:
+                refresh_fact_incremental(spark, rows, lake_path(root, "serving", table))
+            else:
+                write_serving(rows, root, table)
         else:
             write_warehouse(warehouse_rows(read_serving(spark, root, table), table), root, table)
         _mark_done(spark, root, run_id, layer, table)

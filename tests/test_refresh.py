@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import shoplake.plans.refresh as R
 from shoplake.plans import processed, warehouse
@@ -88,3 +89,24 @@ def test_derived_calendar_covers_every_line_day(spark, data_dir, tmp_path):
     lines = processed.read_processed(spark, root, processed.PROCESSED_SPECS["order_details"])
     missing = lines.selectExpr("date_format(created_time, 'yyyyMMdd') AS date_key").join(days, "date_key", "left_anti")
     assert missing.count() == 0
+
+
+def test_incremental_fact_refresh_rewrites_nothing_when_unchanged(spark, data_dir, full_run, tmp_path):
+    import glob
+    import os
+
+    from shoplake.plans.serving import refresh_fact_incremental, shop_from_processed
+    from shoplake.sources.lake import lake_path
+    from shoplake.operators.model import fact_orders
+
+    root, _ = full_run
+    path = lake_path(root, "serving", "fact_orders")
+    fact = fact_orders(shop_from_processed(spark, root))
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*/*.parquet")}
+    assert refresh_fact_incremental(spark, fact, path) == []
+    assert {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*/*.parquet")} == before
+    changed = fact.withColumn("quantity", F.when(F.col("time_id") == F.lit(min(r.time_id for r in fact.select("time_id").collect())), F.col("quantity") + 1).otherwise(F.col("quantity")))
+    days = refresh_fact_incremental(spark, changed, path)
+    assert len(days) == 1
+    assert _same(R.read_serving(spark, root, "fact_orders"), changed.select(*R.read_serving(spark, root, "fact_orders").columns))
+    assert refresh_fact_incremental(spark, fact, path) == days
