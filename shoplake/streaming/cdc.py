@@ -82,16 +82,20 @@ def _envelope() -> Column:
     return F.when(payload.isNotNull(), payload).otherwise(v)
 
 
-def _key_path(op: Column) -> tuple[Column, Column]:
-    """The key field's value for each captured table, taken from after (before for d)."""
+def _key_value(op: Column) -> Column:
+    """The key field's value for the captured table a change names, from after (before for d).
+
+    NULL for a table that is not captured, or when the field is absent.
+    """
     env = F.col("_env")
-    side_after = {t: F.try_variant_get(env, f"$.after.{k}", "string") for t, k in KEY_FIELDS.items()}
-    side_before = {t: F.try_variant_get(env, f"$.before.{k}", "string") for t, k in KEY_FIELDS.items()}
     key = None
-    for t in KEY_FIELDS:
-        pick = F.when(op == "d", side_before[t]).otherwise(side_after[t])
-        key = F.when(F.col("table_name") == t, pick) if key is None else key.when(F.col("table_name") == t, pick)
-    return key, F.when(op == "d", F.lit("before")).otherwise(F.lit("after"))
+    for table, field in KEY_FIELDS.items():
+        pick = F.when(op == "d", F.try_variant_get(env, f"$.before.{field}", "string")).otherwise(
+            F.try_variant_get(env, f"$.after.{field}", "string")
+        )
+        is_table = F.col("table_name") == table
+        key = F.when(is_table, pick) if key is None else key.when(is_table, pick)
+    return key
 
 
 def parse_changes(messages: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         F.when(F.schema_of_variant(lsn_node).rlike(_INTEGER_TYPES), F.try_variant_get(env, "$.source.lsn", "bigint")).alias("lsn"),
         F.try_variant_get(env, "$.ts_ms", "bigint").alias("ts_ms"),
     )
-    key, side = _key_path(F.col("op"))
+    key = _key_value(F.col("op"))
     row = F.when(F.col("op") == "d", F.try_variant_get(env, "$.before", "variant")).otherwise(
         F.try_variant_get(env, "$.after", "variant")
     )
