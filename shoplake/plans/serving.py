@@ -221,11 +221,12 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
             .filter(F.col(f"o.{FACT_PARTITION}").isNull() | ~same)
             .select(F.col(f"n.{FACT_PARTITION}").alias(FACT_PARTITION))
         )
-    # The changed-day list is one short key per calendar day, so it is collected to
-    # decide whether to write at all and to report what was written.
+    # The changed-day list is one short key per calendar day, so it is collected: to
+    # decide whether to write at all, to filter the rows to write on the partition
+    # column (no second pass over the fingerprints), and to report what was written.
     days = sorted(r[0] for r in changed.collect())
     if days:
-        to_write = fact.join(changed, FACT_PARTITION, "left_semi")
+        to_write = fact.filter(F.col(FACT_PARTITION).isin(days))
         parquet_partitioned_overwrite(to_write, path, FACT_PARTITION, dynamic=True)
     return days
 
