@@ -58,3 +58,17 @@ def test_source_scan_reads_only_needed_columns(spark, data_dir):
     reviews = SourceTables(spark, f"{data_dir}/sf0.001")["product_review"]
     plan = _plan(analytics.review_rating_summary(reviews))
     assert "ReadSchema: struct<review_id:string,product_id:string,rating:string,review_text:string>" in plan
+
+
+def test_order_id_joins_share_one_shuffle(spark, data_dir):
+    """Without broadcasts, lines are shuffled by order_id once for both the orders join and
+    the shipments check, and each dimension's de-duplication shuffle doubles as its join shuffle."""
+    from tests.test_skew import settings
+
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        shop = Shop.from_sources(SourceTables(spark, f"{data_dir}/sf0.001"))
+        plan = _plan(paid_lines(shop))
+    assert "BroadcastHashJoin" not in plan
+    assert plan.count("hashpartitioning(order_id") == 3
+    assert plan.count("hashpartitioning(customer_id") == 2
+    assert plan.count("hashpartitioning(order_detail_id") == 1
