@@ -42,7 +42,7 @@ def _norm(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral() else v.normalize()
+        return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):

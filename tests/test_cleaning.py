@@ -122,3 +122,17 @@ def test_rejects_summary_counts_every_set_aside_row(spark, sf0001):
         per_table.setdefault(r.table_name, {})[r.reason] = r.rows
     assert per_table["shop_orders"].get("superseded", 0) + per_table["shop_orders"].get("duplicate", 0) > 0
     assert all(n > 0 for reasons in per_table.values() for n in reasons.values())
+
+
+def test_null_keys_collapse_like_any_key(spark):
+    # Made-up orders: two copies and one other version under a NULL order id.
+    rows = [
+        (None, "C1", T0, T0, Decimal("5.00"), 1, "paid", "open"),
+        (None, "C1", T0, T0, Decimal("5.00"), 1, "paid", "open"),
+        (None, "C1", T0, T0 - dt.timedelta(hours=1), Decimal("5.00"), 1, "pending", "open"),
+    ]
+    df = spark.createDataFrame(rows, SHOP_ORDERS.schema)
+    kept = C.latest_per_key(df, SHOP_ORDERS.key, SHOP_ORDERS.latest_by)
+    assert [r.payment_status for r in kept.collect()] == ["paid"]
+    aside = {r.reasons[0]: r.copies for r in C.superseded_rows(df, kept, ["order_id"]).collect()}
+    assert aside == {"duplicate": 1, "superseded": 1}
