@@ -68,8 +68,20 @@ def read_change_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[
     )
 
 
-def unique_messages(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; on a stream the seen keys are kept as state."""
+def unique_messages(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once; on a stream the seen keys are kept as state.
+
+    By default every key ever seen is remembered, so a redelivery is dropped however
+    late it comes; the state then grows with the number of messages (it is spread over
+    the shuffle partitions and kept in the checkpoint).  With ``dedupe_within`` (for
+    example ``"2 hours"``) a key is remembered only that long after its arrival time,
+    which bounds the state; redeliveries are expected within that delay.
+    """
+    if dedupe_within:
+        # Watermarks need a zoned timestamp; only the delay matters here, not the zone.
+        arrived = messages.withColumn("_arrived", F.col("kafka_ts").cast("timestamp"))
+        unique = arrived.withWatermark("_arrived", dedupe_within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        return unique.drop("_arrived")
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
@@ -386,14 +398,16 @@ def seed_state(snapshot: DataFrame, table: str, target: BucketedTable) -> None:
 # Streaming queries
 
 
-def start_ingest(messages: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_ingest(
+    messages: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, dedupe_within: str | None = None
+) -> StreamingQuery:
     """Land messages in a Parquet table, each (topic, partition, offset) exactly once.
 
     The file sink commits each batch in its own log, so a restarted query neither
     loses nor repeats a batch; repeats across batches are dropped by the keyed state.
     """
     writer = (
-        unique_messages(messages)
+        unique_messages(messages, dedupe_within)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -403,7 +417,12 @@ def start_ingest(messages: DataFrame, table_path: str, checkpoint: str, trigger:
 
 
 def start_decode(
-    messages: DataFrame, decoded_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    decoded_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Decode a message stream into change records and a quarantine of malformed messages.
 
@@ -424,12 +443,17 @@ def start_decode(
         finally:
             parsed.unpersist()
 
-    writer = unique_messages(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = unique_messages(messages, dedupe_within).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_apply(
-    messages: DataFrame, table: str, target_path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    table: str,
+    target_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Keep a lake copy of a captured table current: the highest lsn per key wins.
 
@@ -438,7 +462,7 @@ def start_apply(
     publishes the same content again and readers always see whole versions.
     """
     target = state_table(target_path, table)
-    writer = unique_messages(messages).writeStream.foreachBatch(apply_batch(table, target)).option(
+    writer = unique_messages(messages, dedupe_within).writeStream.foreachBatch(apply_batch(table, target)).option(
         "checkpointLocation", checkpoint
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -231,3 +231,16 @@ def test_hour_windows_ignore_session_zone(spark, messages):
     first = min(brute_decode(v)[3] for v in messages.column("value").to_pylist() if brute_decode(v) not in (None, "malformed"))
     hour = (EPOCH + dt.timedelta(milliseconds=first)).replace(minute=0, second=0, microsecond=0)
     assert min(r.window_start for r in counts) == hour
+
+
+def test_bounded_dedupe_state_still_lands_each_message_once(spark, messages, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    names = _split(messages, str(tmp_path), parts=3)
+    _deliver(names, tmp_path, inbox, [0, 1, 1, 2])  # part 1 arrives twice
+    table = str(tmp_path / "landed")
+    q = cdc.start_ingest(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), table, str(tmp_path / "c"),
+                         dedupe_within="3650 days")
+    q.awaitTermination()
+    keys = [(r.topic, r.partition, r.offset) for r in spark.read.parquet(table).collect()]
+    assert len(keys) == len(set(keys)) == len(set(zip(*(messages.column(c).to_pylist() for c in ("topic", "partition", "offset")))))
