@@ -33,6 +33,7 @@ JOB_MODULES = (
 
 
 def available_jobs() -> dict[str, object]:
+    """Every job of the form ``<name>_job(spark, snapshot_dir)``, by name."""
     jobs = {}
     for name in JOB_MODULES:
         module = importlib.import_module(name)
@@ -46,6 +47,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line."""
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv or argv[0] in {"-h", "--help"}:
         print(__doc__)

@@ -282,61 +282,75 @@ def monthly_revenue_forecast(finance: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def review_rating_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: reviews, readable ratings, mean rating, unreadable ratings, reviews with text."""
     return review_rating_summary(SourceTables(spark, source_dir)["product_review"])
 
 
 def support_ticket_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support tickets per issue type and month, with customers and order links."""
     src = SourceTables(spark, source_dir)
     return support_ticket_summary(src["customer_support"], src["shop_orders"])
 
 
 def shipment_carrier_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier: shipments, orders, deliveries, returns or losses and the delivered share."""
     return shipment_carrier_summary(Shop.from_sources(SourceTables(spark, source_dir)).shipments)
 
 
 def vendor_finance_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor type: vendors, expense, revenue, net result and incomplete vendors."""
     return vendor_finance_summary(dim_vendors(Shop.from_sources(SourceTables(spark, source_dir)).vendors))
 
 
 def category_tree_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's root, depth and path of names, and whether its chain is broken."""
     return category_tree_paths(dim_category(Shop.from_sources(SourceTables(spark, source_dir)).categories))
 
 
 def category_rollup_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid revenue per category, of its own products and of its whole subtree."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
     return category_rollup_revenue(paid_lines(shop), shop.categories)
 
 
 def daily_buyers_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: paid lines and an estimate of distinct buyers."""
     return daily_buyers_approx(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))
 
 
 def order_value_quantiles_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: paid orders and approximate median and 90th percentile of order value."""
     return order_value_quantiles_approx(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))
 
 
 def daily_revenue_running_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: paid revenue, its running total and the trailing seven-day average."""
     return daily_revenue_running(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))
 
 
 def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers of each first-purchase month active in each later month."""
     return customer_cohort_retention(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))
 
 
 def customer_order_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: paid orders, units, revenue, first and last purchase days."""
     return customer_order_summary(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))
 
 
 def late_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned lines created on another day than their cleaned order."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
     return late_order_lines(shop.lines, shop.orders)
 
 
 def order_total_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned orders whose total or item count disagrees with their cleaned lines."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
     return order_total_reconciliation(shop.orders, shop.lines)
 
 
 def monthly_revenue_forecast_job(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+    """Next months' paid revenue per parent category by a linear trend."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
     return monthly_revenue_forecast(report_finance(paid_lines(shop), shop.categories), horizon)

@@ -98,4 +98,5 @@ def location_key_collisions(customers: DataFrame) -> DataFrame:
 
 
 def location_key_collisions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location keys shared by different customer location texts."""
     return location_key_collisions(SourceTables(spark, source_dir)["customers"])

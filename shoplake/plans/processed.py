@@ -28,6 +28,7 @@ DATED = {"shop_orders", "order_details"}
 
 
 def processed_schema(spec: TableSpec) -> T.StructType:
+    """The processed table's schema: the source columns, plus date_folder for orders and lines."""
     schema = spec.schema
     if spec.name in DATED:
         schema = schema.add("date_folder", "string")
@@ -58,10 +59,12 @@ def write_rejects(rejects: DataFrame, root: str, table: str) -> None:
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The rejects table: every set-aside row of every table, with reasons and copies."""
     return read_table(spark, lake_path(root, "rejects", "rejects"), REJECTS_SCHEMA)
 
 
 def clean_from_raw(spark: SparkSession, root: str, table: str) -> C.Cleaned:
+    """Clean one table read from its raw snapshot."""
     spec = PROCESSED_SPECS[table]
     raw = read_raw(spark, root, table, restore_empty=True).select(*spec.columns)
     return C.clean_table(raw, spec, with_date_folder=table in DATED)
@@ -85,42 +88,52 @@ def processed_table_job(spark: SparkSession, source_dir: str, table: str, root:
 
 
 def processed_categories_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories cleaned into the processed layer; rejects written with reasons."""
     return processed_table_job(spark, source_dir, "categories")
 
 
 def processed_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers cleaned into the processed layer (by membership flag); rejects written."""
     return processed_table_job(spark, source_dir, "customers")
 
 
 def processed_loyalty_program_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loyalty accounts cleaned into the processed layer; rejects written."""
     return processed_table_job(spark, source_dir, "loyalty_program")
 
 
 def processed_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products cleaned into the processed layer (by category); rejects written."""
     return processed_table_job(spark, source_dir, "products")
 
 
 def processed_vendors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendors cleaned into the processed layer (by type); rejects written."""
     return processed_table_job(spark, source_dir, "shop_vendors")
 
 
 def processed_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders cleaned from their raw snapshot into the processed layer (by day); rejects written."""
     return processed_table_job(spark, source_dir, "shop_orders")
 
 
 def processed_order_details_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines cleaned from their raw snapshot into the processed layer (by day); rejects written."""
     return processed_table_job(spark, source_dir, "order_details")
 
 
 def processed_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments cleaned into the processed layer (by status); rejects written."""
     return processed_table_job(spark, source_dir, "shipments")
 
 
 def processed_product_review_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews cleaned into the processed layer (by rating text); rejects written."""
     return processed_table_job(spark, source_dir, "product_review")
 
 
 def processed_customer_support_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support tickets cleaned into the processed layer (by issue type); rejects written."""
     return processed_table_job(spark, source_dir, "customer_support")
 
 

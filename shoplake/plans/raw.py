@@ -25,6 +25,7 @@ DATED = {"shop_orders", "order_details"}
 
 
 def raw_schema(table: str) -> T.StructType:
+    """The raw snapshot's schema: the source columns, plus date_folder for orders and lines."""
     schema = ALL_TABLES[table].schema
     if table in DATED:
         schema = schema.add("date_folder", "string")
@@ -88,42 +89,52 @@ def raw_snapshot_job(spark: SparkSession, source_dir: str, table: str, root: str
 
 
 def raw_categories_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of categories into the raw layer, unpartitioned."""
     return raw_snapshot_job(spark, source_dir, "categories")
 
 
 def raw_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of customers into the raw layer, by membership flag."""
     return raw_snapshot_job(spark, source_dir, "customers")
 
 
 def raw_loyalty_program_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of loyalty accounts into the raw layer, unpartitioned."""
     return raw_snapshot_job(spark, source_dir, "loyalty_program")
 
 
 def raw_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of products into the raw layer, by category."""
     return raw_snapshot_job(spark, source_dir, "products")
 
 
 def raw_vendors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of vendors into the raw layer, by vendor type."""
     return raw_snapshot_job(spark, source_dir, "shop_vendors")
 
 
 def raw_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of orders into the raw layer, by creation day."""
     return raw_snapshot_job(spark, source_dir, "shop_orders")
 
 
 def raw_order_details_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of order lines into the raw layer, by the line's own creation day."""
     return raw_snapshot_job(spark, source_dir, "order_details")
 
 
 def raw_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of shipments into the raw layer, by status."""
     return raw_snapshot_job(spark, source_dir, "shipments")
 
 
 def raw_product_review_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of reviews into the raw layer, by rating text."""
     return raw_snapshot_job(spark, source_dir, "product_review")
 
 
 def raw_customer_support_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of support tickets into the raw layer, by issue type."""
     return raw_snapshot_job(spark, source_dir, "customer_support")
 
 

@@ -164,23 +164,28 @@ def report_time(lines: DataFrame) -> DataFrame:
 
 
 def report_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders, units and revenue by country, city and district, with subtotals."""
     return report_sales(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))
 
 
 def report_finance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid revenue, cost, profit and margin by year, month and parent category."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
     return report_finance(paid_lines(shop), shop.categories)
 
 
 def report_product_job(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n best-selling products by paid revenue."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
     return report_product(paid_lines(shop), shop.products, n)
 
 
 def report_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid buyers, orders, revenue and mean order value by membership and status."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
     return report_customer(paid_lines(shop), shop.customers, shop.loyalty)
 
 
 def report_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders, units and revenue per day, month, quarter, year, weekday and weekend flag."""
     return report_time(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))

@@ -70,6 +70,7 @@ def load_coupon_seed(seed: DataFrame, target: str) -> DataFrame:
 
 
 def seed_coupon_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the coupon seed all-or-nothing into a fresh coupon table; returns the violations."""
     target = f"{run_folder(spark, 'seed_coupon_load')}/coupon"
     return load_coupon_seed(SourceTables(spark, source_dir)["coupon_seed"], target)
 

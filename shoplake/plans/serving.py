@@ -101,10 +101,12 @@ def build_serving_table(
 
 
 def write_serving(df: DataFrame, root: str, name: str) -> None:
+    """Replace a serving table (the fact by day key)."""
     write_table(df, lake_path(root, "serving", name), FACT_PARTITION if name == "fact_orders" else None)
 
 
 def read_serving(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A serving table read back with its own types."""
     schema = T.StructType.fromDDL(SERVING_SCHEMAS[name])
     return read_table(spark, lake_path(root, "serving", name), schema).select(*schema.fieldNames())
 
@@ -130,26 +132,32 @@ def serving_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def dim_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category dimension, written to the serving layer and read back."""
     return serving_job(spark, source_dir, "dim_category")
 
 
 def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension, written to the serving layer and read back."""
     return serving_job(spark, source_dir, "dim_products")
 
 
 def dim_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipment dimension, written to the serving layer and read back."""
     return serving_job(spark, source_dir, "dim_shipments")
 
 
 def dim_vendors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vendor dimension, written to the serving layer and read back."""
     return serving_job(spark, source_dir, "dim_vendors")
 
 
 def dim_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension, written to the serving layer and read back."""
     return serving_job(spark, source_dir, "dim_location")
 
 
 def dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension, written to the serving layer and read back."""
     return serving_job(spark, source_dir, "dim_customer")
 
 
@@ -162,6 +170,7 @@ def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact, written to the serving layer by day key and read back."""
     return serving_job(spark, source_dir, "fact_orders")
 
 

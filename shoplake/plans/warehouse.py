@@ -66,6 +66,7 @@ def write_warehouse(rows: DataFrame, root: str, table: str, sort: bool = False,
 
 
 def read_warehouse(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A warehouse table read back with the warehouse types."""
     return read_table(spark, lake_path(root, "warehouse", table), WAREHOUSE_TABLES[table].schema)
 
 
@@ -78,34 +79,42 @@ def load_job(spark: SparkSession, source_dir: str, table: str, sort: bool = Fals
 
 
 def load_dim_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category dimension loaded into the warehouse (keys as text)."""
     return load_job(spark, source_dir, "dim_category")
 
 
 def load_dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension loaded into the warehouse (membership 0/1, points 64-bit)."""
     return load_job(spark, source_dir, "dim_customer")
 
 
 def load_dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar loaded into the warehouse over its default bounds."""
     return load_job(spark, source_dir, "dim_date")
 
 
 def load_dim_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension loaded into the warehouse unchanged."""
     return load_job(spark, source_dir, "dim_location")
 
 
 def load_dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension loaded into the warehouse (stock 64-bit)."""
     return load_job(spark, source_dir, "dim_products")
 
 
 def load_dim_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipment dimension loaded into the warehouse (key as text)."""
     return load_job(spark, source_dir, "dim_shipments")
 
 
 def load_dim_vendors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vendor dimension loaded into the warehouse unchanged."""
     return load_job(spark, source_dir, "dim_vendors")
 
 
 def load_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The paid order fact loaded into the warehouse (ids as text, quantity 64-bit)."""
     return load_job(spark, source_dir, "fact_orders")
 
 
@@ -120,6 +129,7 @@ def export_json(rows: DataFrame, key: str, path: str) -> None:
 
 
 def read_json_export(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The exported JSON lines with the key taken from each record."""
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", f"$.{key}").alias(key), F.col("value").alias("json"))
 

@@ -333,4 +333,5 @@ LAKE_NAMES = {"shop_orders": "orders", "shop_vendors": "vendors"}
 
 
 def lake_name(table: str) -> str:
+    """The name the lake layers store a source table under."""
     return LAKE_NAMES.get(table, table)

@@ -21,6 +21,7 @@ LAYER_NAMESPACES = {
 
 
 def lake_path(root: str, layer: str, table: str) -> str:
+    """Folder of one table of one layer under the lake root."""
     return f"{root.rstrip('/')}/{layer}/{LAYER_NAMESPACES.get(layer, layer)}/{table}"
 
 
@@ -43,6 +44,7 @@ def parquet_partitioned_overwrite(df: DataFrame, path: str, column: str, dynamic
 
 
 def write_table(df: DataFrame, path: str, partition_column: str | None = None) -> None:
+    """Replace a lake table, partitioned by ``partition_column`` when given."""
     if partition_column:
         parquet_partitioned_overwrite(df, path, partition_column)
     else:

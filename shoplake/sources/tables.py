@@ -12,6 +12,7 @@ from shoplake.schemas import ALL_TABLES
 
 
 def source_path(source_dir: str, table: str) -> str:
+    """Path of a source table in a snapshot folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 

@@ -358,6 +358,7 @@ def live_rows(state: DataFrame, key: str) -> DataFrame:
 
 
 def state_table(path: str, table: str, buckets: int = 64) -> BucketedTable:
+    """The bucketed state table of a captured table at ``path``."""
     return BucketedTable(path, KEY_FIELDS[table], buckets)
 
 

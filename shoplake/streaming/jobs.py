@@ -36,6 +36,7 @@ def _run(query) -> None:
 
 
 def cdc_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change messages landed once each, read back from the lake table."""
     run = run_folder(spark, "cdc_stream_ingest")
     _run(cdc.start_ingest(change_stream(spark, source_dir), f"{run}/landed", f"{run}/_checkpoint"))
     return spark.read.schema(CHANGE_EVENTS.schema).parquet(f"{run}/landed").select(*cdc.MESSAGE_COLUMNS)
@@ -48,11 +49,13 @@ def _decode(spark: SparkSession, source_dir: str) -> str:
 
 
 def cdc_decode_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decoded change records of the well-formed messages."""
     run = _decode(spark, source_dir)
     return spark.read.schema(DECODED_SCHEMA + ", batch_id bigint").parquet(f"{run}/decoded").select(*cdc.DECODED_COLUMNS)
 
 
 def cdc_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages that could not be decoded, as received."""
     run = _decode(spark, source_dir)
     return spark.read.schema(QUARANTINE_SCHEMA + ", batch_id bigint").parquet(f"{run}/quarantine").select(
         *cdc.QUARANTINE_COLUMNS
@@ -60,6 +63,7 @@ def cdc_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_job(spark: SparkSession, source_dir: str, table: str, snapshot: DataFrame | None = None) -> DataFrame:
+    """Apply a table's changes to a state table (optionally seeded with a snapshot); the live rows."""
     run = run_folder(spark, f"cdc_apply_{table}")
     target = cdc.state_table(f"{run}/{table}", table)
     if snapshot is not None:
@@ -69,10 +73,12 @@ def apply_job(spark: SparkSession, source_dir: str, table: str, snapshot: DataFr
 
 
 def cdc_loyalty_apply_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loyalty accounts kept current from the change stream, starting empty."""
     return apply_job(spark, source_dir, "loyalty_program")
 
 
 def cdc_orders_apply_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order status kept current from the change stream, starting empty."""
     return apply_job(spark, source_dir, "orders")
 
 
@@ -89,6 +95,7 @@ def cdc_orders_upsert_snapshot_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def cdc_change_counts_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes per table, operation and hour of change time."""
     run = run_folder(spark, "cdc_change_counts_window")
     target = cdc.VersionedTable(f"{run}/counts")
     _run(cdc.start_change_counts(change_stream(spark, source_dir), target.path, f"{run}/_checkpoint"))
