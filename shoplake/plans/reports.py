@@ -189,3 +189,52 @@ def report_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid orders, units and revenue per day, month, quarter, year, weekday and weekend flag."""
     return report_time(paid_lines(Shop.from_sources(SourceTables(spark, source_dir))))
+
+
+PAID_LINES_SCHEMA = (
+    "order_id string, order_detail_id bigint, time_id string, location_id string, customer_id string, "
+    "product_id string, category_id bigint, shipment_id bigint, quantity int, price decimal(10,2), "
+    "cost_price decimal(10,2), order_status string, payment_status string, location string, day date"
+)
+REPORTS = ("report_sales", "report_finance", "report_product", "report_customer", "report_time")
+
+
+def publish_reports(spark: SparkSession, shop: Shop, root: str, top_n: int = 10) -> DataFrame:
+    """Compute the five reports from one shared table of paid lines and write them.
+
+    The paid lines (cleaned, joined, each line once) are written once to the lake and
+    read back.  That cuts the lineage, so the five reports, computed together, start
+    from stored rows instead of repeating the cleaning and joins, and a lost executor
+    costs only a re-read.  Each report replaces ``<root>/reports/<name>``.  Returns the
+    row count of each report.
+    """
+    from shoplake.plans.concurrency import run_together
+
+    lines_path = f"{root}/reports/_paid_lines"
+    paid_lines(shop).write.mode("overwrite").parquet(lines_path)
+    lines = spark.read.schema(PAID_LINES_SCHEMA).parquet(lines_path)
+    built = {
+        "report_sales": report_sales(lines),
+        "report_finance": report_finance(lines, shop.categories),
+        "report_product": report_product(lines, shop.products, top_n),
+        "report_customer": report_customer(lines, shop.customers, shop.loyalty),
+        "report_time": report_time(lines),
+    }
+    run_together([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{root}/reports/{n}") for n, df in built.items()])
+    counts = [
+        spark.read.parquet(f"{root}/reports/{n}").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit(n).alias("report"), "rows"
+        )
+        for n in REPORTS
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def publish_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five reports written to a fresh lake folder; the row count of each."""
+    from shoplake.session import run_folder
+
+    return publish_reports(spark, Shop.from_sources(SourceTables(spark, source_dir)), run_folder(spark, "publish_reports"))

@@ -62,6 +62,7 @@ EXPECTED = {
     "processed_products": "product_id:string,product_name:string,category_id:bigint,description:string,brand:string,cost_price:decimal(10,2),price:decimal(10,2),stock_quantity:int,created_time:timestamp_ntz,updated_time:timestamp_ntz",
     "processed_shipments": "shipment_id:bigint,order_id:string,carrier:string,status:string,estimated_delivery:date",
     "processed_vendors": "vendor_id:string,name:string,email:string,representative_phone:string,address:string,created_at:timestamp_ntz,type:string,expense:decimal(15,2),revenue:decimal(15,2)",
+    "publish_reports": "report:string,rows:bigint",
     "raw_categories": "category_id:bigint,category_name:string,parent_category_id:bigint,created_time:timestamp_ntz,updated_time:timestamp_ntz",
     "raw_coupon": "coupon_id:string,discount_percentage:int,type:string,expired_time:date,is_active:boolean",
     "raw_customer_support": "ticket_id:string,customer_id:string,order_id:string,issue_type:string,description:string,created_time:bigint",

@@ -106,3 +106,20 @@ def test_price_paid_on_the_line(shop):
 def test_customers_without_account_can_be_kept(shop):
     rows = {r.customer_key: r.loyalty_points for r in M.dim_customer(shop.customers, shop.loyalty, how="left").collect()}
     assert rows == {"C1": 120, "C2": None, "C3": 0, "C4": 5}
+
+
+def test_published_reports_equal_the_reports(spark, shop, tmp_path):
+    root = str(tmp_path)
+    counts = {r.report: r.rows for r in reports.publish_reports(spark, shop, root).collect()}
+    lines = M.paid_lines(shop)
+    direct = {
+        "report_sales": reports.report_sales(lines),
+        "report_finance": reports.report_finance(lines, shop.categories),
+        "report_product": reports.report_product(lines, shop.products, 10),
+        "report_customer": reports.report_customer(lines, shop.customers, shop.loyalty),
+        "report_time": reports.report_time(lines),
+    }
+    for name, df in direct.items():
+        stored = spark.read.parquet(f"{root}/reports/{name}")
+        assert counts[name] == df.count()
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, df.collect()), key=str), name
