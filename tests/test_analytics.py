@@ -86,3 +86,19 @@ def test_forecast_matches_least_squares(spark, sf001):
         else:
             expected = max(0.0, ys.mean())
         assert abs(float(r.forecast_revenue) - expected) <= 0.01 + 1e-6 * abs(expected)
+
+
+def test_reports_agree_on_total_revenue(spark, sf001):
+    shop = Shop.from_sources(SourceTables(spark, sf001))
+    lines = paid_lines(shop)
+    total = lines.agg(F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,2)")).first()[0]
+    sales = reports.report_sales(lines).filter("grouping_level = 3").first().revenue
+    finance = sum(r.revenue for r in reports.report_finance(lines, shop.categories).collect())
+    customer = sum(r.revenue for r in reports.report_customer(lines, shop.customers, shop.loyalty).collect())
+    per_grain = {}
+    for r in reports.report_time(lines).collect():
+        per_grain[r.grain] = per_grain.get(r.grain, 0) + r.revenue
+    daily = sum(r.revenue for r in analytics.daily_revenue_running(lines).collect())
+    by_customer = sum(r.revenue for r in analytics.customer_order_summary(lines).collect())
+    assert sales == finance == customer == daily == by_customer == total
+    assert set(per_grain.values()) == {total} and len(per_grain) == 6
