@@ -88,3 +88,21 @@ def test_day_range_reads_only_its_folders(spark, shop, lake):
     assert "PartitionFilters: [isnotnull(time_id" in plan and "20240601" in plan
     days = {r.time_id for r in june.select("time_id").distinct().collect()}
     assert days and all("20240601" <= d <= "20240630" for d in days)
+
+
+def test_sql_over_stored_tables_reads_only_needed_columns(spark, shop, lake):
+    from shoplake.plans.warehouse_sql import warehouse_sql, warehouse_tables_from_root
+
+    for table in ("fact_orders", "dim_location", "dim_shipments", "dim_customer", "dim_category", "dim_date",
+                  "dim_products", "dim_vendors"):
+        W.write_warehouse(W.warehouse_rows(build_serving_table(shop, table), table), lake, table)
+    session = spark.newSession()
+    result = warehouse_sql(
+        session,
+        warehouse_tables_from_root(session, lake),
+        "SELECT product_id, sum(quantity) AS units FROM fact_orders WHERE time_id >= '20241101' GROUP BY product_id",
+    )
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<time_id:string,product_id:string,quantity:bigint>" in plan
+    assert "GreaterThanOrEqual(time_id,20241101)" in plan
