@@ -70,11 +70,12 @@ def read_warehouse(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_table(spark, lake_path(root, "warehouse", table), WAREHOUSE_TABLES[table].schema)
 
 
-def load_job(spark: SparkSession, source_dir: str, table: str, sort: bool = False) -> DataFrame:
+def load_job(spark: SparkSession, source_dir: str, table: str, sort: bool = False, derive_calendar: bool = False) -> DataFrame:
     """Build a star table from the sources, load it into the warehouse, read it back."""
     root = run_folder(spark, f"load_{table}")
     shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir))
-    write_warehouse(warehouse_rows(build_serving_table(shop, table), table), root, table, sort=sort)
+    rows = build_serving_table(shop, table, derive_calendar=derive_calendar, spark=spark)
+    write_warehouse(warehouse_rows(rows, table), root, table, sort=sort)
     return read_warehouse(spark, root, table)
 
 
@@ -89,8 +90,8 @@ def load_dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar loaded into the warehouse over its default bounds."""
-    return load_job(spark, source_dir, "dim_date")
+    """The calendar over the days the order lines span, loaded into the warehouse."""
+    return load_job(spark, source_dir, "dim_date", derive_calendar=True)
 
 
 def load_dim_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
