@@ -15,6 +15,9 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import settings as hsettings
+from hypothesis import strategies as st
 
 from shoplake.streaming import cdc
 from shoplake.streaming.jobs import COUNTS_SCHEMA
@@ -244,3 +247,49 @@ def test_bounded_dedupe_state_still_lands_each_message_once(spark, messages, tmp
     q.awaitTermination()
     keys = [(r.topic, r.partition, r.offset) for r in spark.read.parquet(table).collect()]
     assert len(keys) == len(set(keys)) == len(set(zip(*(messages.column(c).to_pylist() for c in ("topic", "partition", "offset")))))
+
+
+def test_decode_matches_brute_force_on_odd_rows(spark, data_dir):
+    odd = pq.read_table(f"{data_dir}/odd/change_events.parquet")
+    for r in cdc.parse_changes(spark.createDataFrame(odd.to_pandas())).collect():
+        d = brute_decode(r.value)
+        expected = "tombstone" if d is None else ("malformed" if d == "malformed" else "ok")
+        assert r.status == expected, r.value
+        if expected == "ok":
+            assert (r.table_name, r.op, r.lsn, r.ts_ms, r.key_id) == d[:5]
+
+
+_KEYS = ["C1", "C2", "C3"]
+
+
+def _message(lsn: int, key: str, op: str, points: int) -> str:
+    # A made-up change envelope for a loyalty account.
+    row = {"customer_id": key, "points": points, "last_updated": 1714521600000000 + lsn}
+    env = {"before": row if op == "d" else None, "after": None if op == "d" else row, "op": op,
+           "ts_ms": 1714521600000 + lsn, "source": {"table": "loyalty_program", "lsn": lsn}}
+    return json.dumps(env)
+
+
+
+@hsettings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(_KEYS), st.sampled_from(["c", "u", "d", "r"]), st.integers(0, 50)), min_size=1, max_size=12),
+    st.randoms(use_true_random=False),
+    st.integers(1, 3),
+)
+def test_apply_is_independent_of_order_and_batching(spark, tmp_path_factory, changes, rnd, n_batches):
+    rows = [("shop.public.loyalty_program", 0, i, "k", _message(i + 1, key, op, pts), dt.datetime(2024, 5, 1))
+            for i, (key, op, pts) in enumerate(changes)]
+    rows.append(rows[0])  # one message delivered twice
+    rnd.shuffle(rows)
+    target = cdc.state_table(str(tmp_path_factory.mktemp("state")), "loyalty_program", buckets=4)
+    apply = cdc.apply_batch("loyalty_program", target)
+    for b in range(n_batches):
+        part = rows[b::n_batches]
+        if part:
+            apply(spark.createDataFrame(part, "topic string, partition int, offset bigint, key string, value string, kafka_ts timestamp_ntz"), b)
+    got = {r.customer_id: r.points for r in cdc.live_rows(target.current(spark, cdc.STATE_SCHEMAS["loyalty_program"]), "customer_id").collect()}
+    last = {}
+    for i, (key, op, pts) in enumerate(changes):
+        last[key] = (op, pts)
+    assert got == {k: pts for k, (op, pts) in last.items() if op != "d"}
