@@ -40,7 +40,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # Spark Connect sessions have no SparkContext; the setting above is all there is
+        return None
 
 
 def lake_root(spark: SparkSession) -> str:
