@@ -3,6 +3,7 @@
     python -m shoplake list
     python -m shoplake <job> <snapshot_dir> [--output PATH] [--format parquet|json|csv] [--show N]
     python -m shoplake refresh <snapshot_dir> <lake_root> [--run-id ID] [--tables t1,t2] [--derive-calendar]
+                               [--incremental-fact] [--max-jobs N]
 
 A job is any ``<name>_job(spark, snapshot_dir)`` function of the plan and streaming
 modules.  Its result is written to ``--output`` (replacing what is there) or shown.
@@ -66,13 +67,23 @@ def main(argv: list[str] | None = None) -> int:
         parser.add_argument("--run-id")
         parser.add_argument("--tables")
         parser.add_argument("--derive-calendar", action="store_true")
+        parser.add_argument("--incremental-fact", action="store_true")
+        parser.add_argument("--max-jobs", type=int, default=None)
         args = parser.parse_args(argv[1:])
         from shoplake.plans.refresh import refresh_warehouse
 
         spark = build_session("shoplake-refresh")
         tables = args.tables.split(",") if args.tables else None
+        options = {"max_jobs": args.max_jobs} if args.max_jobs else {}
         refresh_warehouse(
-            spark, args.snapshot_dir, args.lake_root, tables=tables, derive_calendar=args.derive_calendar, run_id=args.run_id
+            spark,
+            args.snapshot_dir,
+            args.lake_root,
+            tables=tables,
+            derive_calendar=args.derive_calendar,
+            run_id=args.run_id,
+            incremental_fact=args.incremental_fact,
+            **options,
         ).show(100, truncate=False)
         return 0
 
