@@ -199,6 +199,10 @@ def order_lines(
     AQE: a side that is small at run time becomes a broadcast, and a hot product or
     customer is split over several tasks by the skew-join rule.
 
+    The payment filter applies to the latest version of each order, so it runs after
+    the de-duplication and cannot reach the scan.  Over the cleaned lake
+    (``shop_from_processed``) only the columns used here are read.
+
     Besides the fact's columns the result has ``location`` (the customer's text) and
     ``day`` (the line's date).
     """

@@ -72,3 +72,22 @@ def test_order_id_joins_share_one_shuffle(spark, data_dir):
     assert plan.count("hashpartitioning(order_id") == 3
     assert plan.count("hashpartitioning(customer_id") == 2
     assert plan.count("hashpartitioning(order_detail_id") == 1
+
+
+def test_reports_over_the_lake_skip_unused_columns(spark, data_dir, tmp_path):
+    """Cleaning compares whole rows, so it reads every column; reports over the cleaned
+    lake read only what they use, so long product descriptions are never scanned."""
+    from shoplake.plans.processed import processed_layer
+    from shoplake.plans.raw import write_raw_snapshot
+    from shoplake.plans.serving import shop_from_processed
+    from shoplake.operators.model import PROCESSED_SPECS
+
+    root = str(tmp_path / "lake")
+    src = SourceTables(spark, f"{data_dir}/sf0.001")
+    for t in PROCESSED_SPECS:
+        write_raw_snapshot(src[t], root, t)
+    processed_layer(spark, root).collect()
+    shop = shop_from_processed(spark, root)
+    plan = _plan(reports.report_finance(paid_lines(shop), shop.categories))
+    product_scans = [line for line in plan.splitlines() if "ReadSchema: struct<product_id:string" in line]
+    assert product_scans and all("description" not in line for line in product_scans)
