@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # zstd: smaller lake files than the default snappy at similar decode speed.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
