@@ -1,0 +1,2 @@
+"""Change capture with Structured Streaming: landing, decoding and applying the shop
+database's change messages."""
