@@ -208,8 +208,9 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
     rerun with unchanged inputs finds no changed day and writes nothing.  Returns the
     day keys rewritten.
 
-    A day that vanished entirely from the inputs cannot be emptied by a partition
-    overwrite; such days are reported by ``vanished_days`` instead of deleted.
+    A day that vanished entirely from the inputs has no rows to overwrite its folder
+    with, so its folder is overwritten with an empty table of the fact's columns: the
+    stored fact then holds no rows for that day, as the inputs say.
     """
     schema = T.StructType.fromDDL(SERVING_SCHEMAS["fact_orders"])
     fact = fact.select(*schema.fieldNames())
@@ -220,6 +221,7 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
     except Exception:
         old = None
     new = _day_fingerprints(fact)
+    vanished: list[str] = []
     if old is None:
         changed = new.select(FACT_PARTITION)
     else:
@@ -230,6 +232,8 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
             .filter(F.col(f"o.{FACT_PARTITION}").isNull() | ~same)
             .select(F.col(f"n.{FACT_PARTITION}").alias(FACT_PARTITION))
         )
+        # Days stored but no longer produced: one short key per day, like the changed days.
+        vanished = sorted(r[0] for r in old.join(new, FACT_PARTITION, "left_anti").select(FACT_PARTITION).collect())
     # The changed-day list is one short key per calendar day, so it is collected: to
     # decide whether to write at all, to filter the rows to write on the partition
     # column (no second pass over the fingerprints), and to report what was written.
@@ -237,7 +241,12 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
     if days:
         to_write = fact.filter(F.col(FACT_PARTITION).isin(days))
         parquet_partitioned_overwrite(to_write, path, FACT_PARTITION, dynamic=True)
-    return days
+    if vanished:
+        columns = T.StructType([f for f in schema.fields if f.name != FACT_PARTITION])
+        empty = spark.createDataFrame([], columns)
+        for day in vanished:
+            empty.write.mode("overwrite").parquet(f"{path}/{FACT_PARTITION}={day}")
+    return sorted(days + vanished)
 
 
 def vanished_days(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:

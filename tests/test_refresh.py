@@ -110,3 +110,21 @@ def test_incremental_fact_refresh_rewrites_nothing_when_unchanged(spark, data_di
     assert len(days) == 1
     assert _same(R.read_serving(spark, root, "fact_orders"), changed.select(*R.read_serving(spark, root, "fact_orders").columns))
     assert refresh_fact_incremental(spark, fact, path) == days
+
+
+def test_a_day_that_vanishes_is_emptied(spark, tmp_path):
+    from shoplake.plans.serving import SERVING_SCHEMAS, refresh_fact_incremental, read_table
+    from pyspark.sql import types as T
+
+    # Made-up fact rows over three days; the second run no longer has the middle day.
+    schema = T.StructType.fromDDL(SERVING_SCHEMAS["fact_orders"])
+    def row(day, line):
+        return ("O1", line, day, "1", "C1", "P1", 1, 1, 1, None, None, "open", "paid")
+    first = spark.createDataFrame([row("20240501", 1), row("20240502", 2), row("20240503", 3)], schema)
+    path = str(tmp_path / "fact")
+    assert refresh_fact_incremental(spark, first, path) == ["20240501", "20240502", "20240503"]
+    second = spark.createDataFrame([row("20240501", 1), row("20240503", 4)], schema)
+    assert refresh_fact_incremental(spark, second, path) == ["20240502", "20240503"]
+    stored = sorted((r.time_id, r.order_detail_id) for r in read_table(spark, path, schema).collect())
+    assert stored == [("20240501", 1), ("20240503", 4)]
+    assert refresh_fact_incremental(spark, second, path) == []
