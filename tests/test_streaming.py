@@ -293,3 +293,22 @@ def test_apply_is_independent_of_order_and_batching(spark, tmp_path_factory, cha
     for i, (key, op, pts) in enumerate(changes):
         last[key] = (op, pts)
     assert got == {k: pts for k, (op, pts) in last.items() if op != "d"}
+
+
+def test_decode_with_bounded_dedupe_state(spark, messages, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    names = _split(messages, str(tmp_path), parts=2)
+    _deliver(names, tmp_path, inbox, [0, 1, 0])  # part 0 arrives twice
+    decoded, quarantined = str(tmp_path / "decoded"), str(tmp_path / "quarantine")
+    q = cdc.start_decode(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), decoded, quarantined,
+                         str(tmp_path / "c"), dedupe_within="3650 days")
+    q.awaitTermination()
+    rows = spark.read.parquet(decoded).collect()
+    keys = [(r.topic, r.partition, r.offset) for r in rows]
+    ok = {
+        (t, p, o)
+        for t, p, o, v in zip(*(messages.column(c).to_pylist() for c in ("topic", "partition", "offset", "value")))
+        if brute_decode(v) not in (None, "malformed")
+    }
+    assert len(keys) == len(set(keys)) and set(keys) == ok
