@@ -122,3 +122,12 @@ def test_json_records_round_trip(spark):
         "active": True,
         "day": "2024-05-01",
     }
+
+
+def test_calendar_from_the_days_in_the_data(spark):
+    from shoplake.functions.dates import calendar_from_days
+
+    days = spark.createDataFrame([(dt.date(2024, 12, 30),), (dt.date(2025, 1, 2),), (dt.date(2024, 12, 31),)], "day date")
+    cal = calendar_from_days(days, "day").collect()
+    assert [r.date_key for r in cal] == ["20241230", "20241231", "20250101", "20250102"]
+    assert [r.quarter for r in cal] == [4, 4, 1, 1] and [r.year for r in cal] == [2024, 2024, 2025, 2025]
