@@ -1,9 +1,9 @@
 """Substring deduplication: removes passages that occurred earlier in the corpus.
 
-Every run of ``window`` words holds an anchor: the short run with the smallest hash in it.  Equal windows have
-equal anchors, so only windows whose anchor occurs twice in the corpus can be repeated.  Those are hashed
-and grouped, and each is removed wherever an earlier document, or the same one further up, has it too.
-Texts with the same words count as one in this search; all but the first are removed whole.
+Every window of words holds an anchor: the short run with the smallest hash in it.  Equal windows have equal
+anchors, so only windows whose anchor occurs twice in the corpus can be repeated.  Those are hashed and
+grouped, and each is removed wherever an earlier document, or the same one further up, has it too.  Texts
+with the same words count as one in this search; all but the first are removed whole.
 """
 
 from __future__ import annotations
@@ -19,99 +19,108 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.llm.batches import raw_texts, slices
 from shoplake.llm.spans import cut_words, merged
-from shoplake.llm.word_hash import run_hashes, word_hashes
+from shoplake.llm.word_hash import run_hashes, span_hashes, word_hashes
 
 WINDOW, ANCHOR = 20, 6
+# An anchor's hash keeps the other bits of 64.
+PLACE_BITS = 20
 WORD = re.compile(rb"[^ \t-\r]+")
 # Stands for a NULL id, and sorts before all others.
 NO_ID = -(1 << 63)
 
 
-def _window_anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the short runs, and for each window the place of its anchor among them."""
+def _window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each window, its anchor's hash in the upper bits and the anchor's place in the lower ones."""
     runs = run_hashes(hashes, ANCHOR)
-    inside = window - ANCHOR + 1
+    lowest = runs >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(runs), dtype=np.uint64) % np.uint64(1 << PLACE_BITS)
+    inside, reach = window - ANCHOR + 1, 1
     if len(runs) < inside:
-        return runs, np.empty(0, np.int64)
-    lowest = np.lib.stride_tricks.sliding_window_view(runs, inside).argmin(axis=1)
-    return runs, np.arange(len(lowest)) + lowest
+        return lowest[:0]
+    while reach < inside:  # the smallest of 1, 2, 4, ... runs
+        step = min(reach, inside - reach)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        reach += step
+    return lowest
+
+
+def _values(anchors: np.ndarray) -> np.ndarray:
+    return (anchors >> np.uint64(PLACE_BITS)).view(np.int64)
 
 
 def _signatures(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                wholes, anchors = [], []
+                wholes, all_anchors = [], []
                 for text in raw_texts(part):
                     hashes = word_hashes(text.split())
-                    runs, places = _window_anchors(hashes, window)
-                    wholes.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if len(places) else None)
-                    anchors.append(runs[np.unique(places)].view(np.int64))
-                columns = [pa.array(wholes, pa.int64()), pa.array(anchors, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], *columns], ["id", "text_key", "whole", "anchors"])
+                    anchors = _window_anchors(hashes, window)
+                    wholes.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if len(anchors) else None)
+                    all_anchors.append(_values(np.unique(anchors)))
+                columns = [pa.array(wholes, pa.int64()), pa.array(all_anchors, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], *columns], ["id", "tag", "whole", "anchors"])
 
     return run
 
 
 def _windows(window: int):
-    """Hash and place of each window whose anchor is repeated; ``again`` if the text has it further up."""
+    """Hash and first word of each window whose anchor is repeated; ``again`` if the text has the window further up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most_bytes=1 << 20):
-                counts, all_hashes, all_starts, all_again = [], [], [], []
-                known = part.column("anchors")
+                rows, known = [], part.column("known")
                 for at, text in enumerate(raw_texts(part)):
                     hashes = word_hashes(text.split())
-                    runs, places = _window_anchors(hashes, window)
-                    repeated = known[at].values.to_numpy(zero_copy_only=False).view(np.uint64)
-                    starts = np.flatnonzero(np.isin(runs[places], repeated))
-                    found = run_hashes(hashes, window)[starts]
+                    anchors = _values(_window_anchors(hashes, window))
+                    starts = np.flatnonzero(np.isin(anchors, known[at].values.to_numpy(zero_copy_only=False)))
+                    found = span_hashes(hashes, starts, starts + window).view(np.int64)
                     again = np.ones(len(found), bool)
                     again[np.unique(found, return_index=True)[1]] = False
-                    counts.append(len(found))
-                    all_hashes.append(found.view(np.int64))
-                    all_starts.append(starts.astype(np.int32))
-                    all_again.append(again)
-                row = pa.array(np.repeat(np.arange(part.num_rows), counts))
-                columns = [part.column("id").take(row), part.column("text_key").take(row)]
-                columns += [pa.array(np.concatenate(x)) for x in (all_hashes, all_starts, all_again)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "hash", "start", "again"])
+                    rows.append((found, starts.astype(np.int32), again))
+                row = pa.array(np.repeat(np.arange(part.num_rows), [len(r[0]) for r in rows]))
+                columns = [part.column("id").take(row), part.column("tag").take(row)]
+                columns += [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "tag", "hash", "start", "again"])
 
     return run
 
 
 def _keyed(documents: DataFrame, *more: str | Column) -> DataFrame:
-    return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_key"), *more)
+    """With id and tag, which tells texts of the same id apart."""
+    return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.hash("text").alias("tag"), *more)
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per text with repeated windows (id, text_key): their starts by word number, or ``copied`` if an earlier text has all its words."""
-    signed = _keyed(documents, "text").mapInArrow(
-        _signatures(window), "id long, text_key long, whole long, anchors array<long>"
+    """Per text with repeated windows (id, tag): the ``starts`` of those by word number, or ``copied`` if an earlier text has all its words."""
+    texts = _keyed(documents, "text")
+    signed = texts.mapInArrow(
+        _signatures(window), "id long, tag int, whole long, anchors array<long>"
     ).where("whole IS NOT NULL").checkpoint()
-    firsts = signed.groupBy("whole").agg(F.min(F.struct("id", "text_key")).alias("own"), F.any_value("anchors").alias("anchors"))
+    firsts = signed.groupBy("whole").agg(F.min(F.struct("id", "tag")).alias("own"), F.any_value("anchors").alias("anchors"))
     anchors = firsts.select("own.*", F.explode("anchors").alias("anchor"))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    searched = anchors.join(repeated, "anchor").groupBy("id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
-    windows = _keyed(documents, "text").join(searched, ["id", "text_key"]).mapInArrow(
-        _windows(window), "id long, text_key long, hash long, start int, again boolean"
+    searched = anchors.join(repeated, "anchor").groupBy("id", "tag").agg(F.collect_set("anchor").alias("known"))
+    windows = texts.join(searched, ["id", "tag"]).mapInArrow(
+        _windows(window), "id long, tag int, hash long, start int, again boolean"
     )
     earliest = windows.groupBy("hash").agg(F.min("id").alias("earliest"))
-    later = windows.join(earliest, "hash").where("again OR earliest < id")
-    starts = later.groupBy("id", "text_key").agg(F.collect_set("start").alias("starts"), F.lit(False).alias("copied"))
+    spans = windows.join(earliest, "hash").where("again OR earliest < id").groupBy("id", "tag").agg(
+        F.collect_list("start").alias("starts"), F.lit(False).alias("copied")
+    )
     copies = signed.join(firsts.select("whole", F.col("own.id").alias("first")), "whole").where("first < id")
-    copied = copies.select("id", "text_key").distinct().select("*", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("copied"))
-    return starts.union(copied)
+    return spans.unionByName(
+        copies.select("id", "tag").distinct().select("*", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("copied"))
+    )
 
 
 def _with_repeats(documents: DataFrame, window: int) -> DataFrame:
     """The documents with _starts and _copied from ``repeated_windows``."""
     found = repeated_windows(documents, window).select(
-        F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("starts").alias("_starts"), F.col("copied").alias("_copied")
+        F.col("id").alias("_id"), F.col("tag").alias("_tag"), F.col("starts").alias("_starts"), F.col("copied").alias("_copied")
     )
-    same = (F.coalesce(documents["doc_id"], F.lit(NO_ID)) == found["_id"]) & (F.xxhash64(documents["text"]) == found["_text_key"])
-    return documents.join(found, same, "left").drop("_id", "_text_key")
+    keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)), "_tag": F.hash("text")})
+    return keyed.join(found, ["_id", "_tag"], "left").drop("_id", "_tag")
 
 
 def _spans(part: pa.RecordBatch, window: int) -> Iterator[tuple[bytes, list[list[int]]]]:
@@ -142,7 +151,10 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return _with_repeats(documents.select("doc_id", "text"), window).mapInArrow(
+    found = repeated_windows(documents, window).withColumnsRenamed({"starts": "_starts", "copied": "_copied"})
+    # the same columns as in the search, so that both use one exchange of the texts
+    texts = _keyed(documents, "text").join(found, ["id", "tag"], "left")
+    return texts.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "_starts", "_copied").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 

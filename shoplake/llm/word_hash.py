@@ -49,3 +49,12 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
             return mixed(whole)
         part = part[:-length] + part[length:] * np.uint64(pow(FACTOR, length, 1 << 64))
         length *= 2
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of words [start, end); equal for equal runs wherever they stand."""
+    factor, inverse = np.uint64(FACTOR), np.uint64(pow(FACTOR, -1, 1 << 64))
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), factor)])
+    back = np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), inverse)])
+    below = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
+    return mixed((below[ends] - below[starts]) * back[starts] + (ends - starts).astype(np.uint64))
