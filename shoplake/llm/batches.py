@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -29,3 +30,10 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The column's texts in UTF-8, with NULL as an empty text."""
     return [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]
+
+
+def with_own_columns(documents: DataFrame, added: Iterable[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operator`` returns, with the documents' columns alone: those named like ``added`` ones are kept from it."""
+    clashing = {name: f"_own_{name}" for name in documents.columns if name in set(added)}
+    done = operator(documents.withColumnsRenamed(clashing))
+    return done.select(*(done[clashing.get(name, name)].alias(name) for name in documents.columns))

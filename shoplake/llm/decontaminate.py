@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.llm.batches import raw_texts, slices
+from shoplake.llm.batches import raw_texts, slices, with_own_columns
 from shoplake.llm.spans import cut_words, merged
 from shoplake.llm.suffix_automaton import SuffixAutomaton
 
@@ -153,8 +153,6 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     Columns stay as they are, but for the text.
     """
-    found = find_leaks(documents, benchmark, window)
-    kept = found.where(leaked_words() <= most_covered * F.col("n_words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,8 +165,11 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
                 at = part.schema.get_field_index("text")
                 yield part.set_column(at, part.schema.field(at), pa.array(cut, part.schema.field(at).type))
 
-    clean = kept.mapInArrow(run, kept.schema)
-    return clean.drop(*(name for name in StructType.fromDDL(FOUND).names if name not in documents.columns))
+    def clean(own: DataFrame) -> DataFrame:
+        kept = find_leaks(own, benchmark, window).where(leaked_words() <= most_covered * F.col("n_words"))
+        return kept.mapInArrow(run, kept.schema)
+
+    return with_own_columns(documents, StructType.fromDDL(FOUND).names, clean)
 
 
 def leak_digests(found: DataFrame) -> DataFrame:

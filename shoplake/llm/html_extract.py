@@ -44,6 +44,7 @@ OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th"}
 
 PAGE_SCHEMA = "page_id long, url string, text string, n_chars long"
 _words = re.compile(r"[a-z]+").findall
+_opens_tag = re.compile(r"<[a-zA-Z/!?]").match
 
 
 class Blocks(HTMLParser):
@@ -170,6 +171,9 @@ def content_region(page: Blocks) -> int:
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, with an empty line between two."""
+    cut = html.rfind("<")
+    if cut > html.rfind(">") and _opens_tag(html, cut):
+        html = html[:cut]  # the page breaks off inside a tag
     page = Blocks()
     page.feed(html)
     page.close()

@@ -230,10 +230,12 @@ def find_near_duplicates(
 
 def keep_first_of_each(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The first document, by doc_id, of each class of near duplicates, with all its columns."""
-    firsts = _classes(documents, similarity, recall, RUN_WORDS).select("first.*").distinct()
-    keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)), "_text_key": F.xxhash64("text")})
-    kept = keyed.join(firsts, (F.col("_id") == F.col("id")) & (F.col("_text_key") == F.col("text_key")), "left_semi")
-    return kept.dropDuplicates(["_id", "_text_key"]).drop("_id", "_text_key")
+    firsts = _classes(documents, similarity, recall, RUN_WORDS).select(
+        F.col("first.id").alias("_class_id"), F.col("first.text_key").alias("_class_text")
+    ).distinct()
+    keyed = documents.withColumns({"_class_id": F.coalesce("doc_id", F.lit(NO_ID)), "_class_text": F.xxhash64("text")})
+    kept = keyed.join(firsts, ["_class_id", "_class_text"], "left_semi")
+    return kept.dropDuplicates(["_class_id", "_class_text"]).select(*documents.columns)
 
 
 def find_near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.llm.batches import raw_texts, slices
+from shoplake.llm.batches import raw_texts, slices, with_own_columns
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,9 @@ STATISTICS = {
     "n_repeat_words": "words in three-word runs that stand in the text twice or more",
     "n_boilerplate": "words in lines that too many documents of the host share",
 }
+ADDED = [*STATISTICS, "base_failed", "kept", "boilerplate"]
+# Up to so many boilerplate lines (8 bytes each) go to every executor; more are joined by host.
+BROADCAST_LINES = 1_000_000
 SYMBOLS, BLANKS = b"#*$%&|<>", b" \t\n\v\f\r"
 
 
@@ -134,9 +137,11 @@ def apply_quality_rules(documents: DataFrame, limits: Limits = Limits(), with_te
     statistics are those of the text as given; a NULL text counts as empty.  Columns of the
     added names are replaced.  ``with_text`` = False leaves the text out.
     """
-    own = documents.drop(*STATISTICS, "base_failed", "kept", "boilerplate", "_host")
-    lines = boilerplate_lines(documents, limits).withColumnRenamed("host", "_host")
-    joined = own.join(lines, F.coalesce(own["source"], F.lit("")) == lines["_host"], "left").drop("_host")
+    own = documents.drop(*ADDED)
+    lines = boilerplate_lines(documents, limits).withColumnRenamed("host", "_quality_host").checkpoint()
+    if (lines.agg(F.sum(F.size("boilerplate"))).first()[0] or 0) <= BROADCAST_LINES:
+        lines = F.broadcast(lines)
+    joined = own.join(lines, F.coalesce(own["source"], F.lit("")) == lines["_quality_host"], "left").drop("_quality_host")
     schema = StructType([f for f in own.schema if with_text or f.name != "text"])
     for name in STATISTICS:
         schema = schema.add(name, "long")
@@ -149,8 +154,7 @@ def apply_quality_rules(documents: DataFrame, limits: Limits = Limits(), with_te
 
 def keep_good_documents(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents that pass the rules, with their own columns; boilerplate lines are cut from the text."""
-    judged = apply_quality_rules(documents, limits)
-    return judged.where("kept").select(*documents.columns)
+    return with_own_columns(documents, ADDED, lambda own: apply_quality_rules(own, limits).where("kept"))
 
 
 def apply_quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

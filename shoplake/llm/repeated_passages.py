@@ -117,15 +117,15 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 def _with_repeats(documents: DataFrame, window: int) -> DataFrame:
     """The documents with _starts and _copied from ``repeated_windows``."""
     found = repeated_windows(documents, window).select(
-        F.col("id").alias("_id"), F.col("tag").alias("_tag"), F.col("starts").alias("_starts"), F.col("copied").alias("_copied")
+        F.col("id").alias("_repeats_id"), F.col("tag").alias("_repeats_tag"), F.col("starts").alias("_repeats_starts"), F.col("copied").alias("_repeats_copied")
     )
-    keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)), "_tag": F.hash("text")})
-    return keyed.join(found, ["_id", "_tag"], "left").drop("_id", "_tag")
+    keyed = documents.withColumns({"_repeats_id": F.coalesce("doc_id", F.lit(NO_ID)), "_repeats_tag": F.hash("text")})
+    return keyed.join(found, ["_repeats_id", "_repeats_tag"], "left").drop("_repeats_id", "_repeats_tag")
 
 
 def _spans(part: pa.RecordBatch, window: int) -> Iterator[tuple[bytes, list[list[int]]]]:
     """Each text with its repeated runs of words (start, end)."""
-    rows = zip(raw_texts(part), part.column("_starts").to_pylist(), part.column("_copied").to_pylist(), strict=True)
+    rows = zip(raw_texts(part), part.column("_repeats_starts").to_pylist(), part.column("_repeats_copied").to_pylist(), strict=True)
     for text, starts, copied in rows:
         yield text, [[0, len(text.split())]] if copied else merged((start, start + window) for start in starts or ())
 
@@ -151,10 +151,10 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    found = repeated_windows(documents, window).withColumnsRenamed({"starts": "_starts", "copied": "_copied"})
+    found = repeated_windows(documents, window).withColumnsRenamed({"starts": "_repeats_starts", "copied": "_repeats_copied"})
     # the same columns as in the search, so that both use one exchange of the texts
     texts = _keyed(documents, "text").join(found, ["id", "tag"], "left")
-    return texts.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "_starts", "_copied").mapInArrow(
+    return texts.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "_repeats_starts", "_repeats_copied").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 
@@ -168,7 +168,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 cut = [cut_words(text, spans, WORD) for text, spans in _spans(part, window)]
                 at = part.schema.get_field_index("text")
                 whole = part.set_column(at, part.schema.field(at), pa.array(cut, pa.binary()).cast(part.schema.field(at).type))
-                yield whole.filter(pa.array([bool(text.strip()) for text in cut])).drop_columns(["_starts", "_copied"])
+                yield whole.filter(pa.array([bool(text.strip()) for text in cut])).drop_columns(["_repeats_starts", "_repeats_copied"])
 
     return _with_repeats(documents, window).mapInArrow(run, documents.schema)
 

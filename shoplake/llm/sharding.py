@@ -102,9 +102,9 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, cell_rows: int =
     sized = documents.withColumns({
         "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
         "text_crc32": F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")),
-        "_key": sort_key(F.col("text"), F.col("doc_id")),
+        "_shard_key": sort_key(F.col("text"), F.col("doc_id")),
     })
-    keys = sized.select(F.col("_key").alias("key"), "size").checkpoint()
+    keys = sized.select(F.col("_shard_key").alias("key"), "size").checkpoint()
     histogram = split_keys(keys, shards, cell_rows)
     shard = np.searchsorted(histogram.borders(shards), np.arange(len(histogram.starts)), "right")
     before = np.r_[0, np.cumsum(histogram.rows)[:-1]]
@@ -115,11 +115,11 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, cell_rows: int =
     def place(cell: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"shard": shard[cell].astype("int32"), "base": base[cell]})
 
-    in_cell = Window.partitionBy("_cell").orderBy("_key", "doc_id")
-    numbered = sized.withColumn("_cell", _interval(starts)("_key")).withColumn("_row", F.row_number().over(in_cell))
-    return numbered.withColumn("_place", place("_cell")).withColumns({
-        "shard": F.col("_place.shard"), "slot": F.col("_place.base") + F.col("_row") - 1
-    }).drop("_key", "_cell", "_row", "_place")
+    in_cell = Window.partitionBy("_shard_cell").orderBy("_shard_key", "doc_id")
+    numbered = sized.withColumn("_shard_cell", _interval(starts)("_shard_key")).withColumn("_shard_row", F.row_number().over(in_cell))
+    return numbered.withColumn("_shard_place", place("_shard_cell")).withColumns({
+        "shard": F.col("_shard_place.shard"), "slot": F.col("_shard_place.base") + F.col("_shard_row") - 1
+    }).drop("_shard_key", "_shard_cell", "_shard_row", "_shard_place")
 
 
 def shard_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from shoplake.llm.byte_bpe import Vocabulary, broadcast_vocabulary, split_words
 
 TOKEN_LIMIT = 512
 # Words whose counts a Python worker keeps; a full cache starts anew.  Longer words are never kept.
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 40
+CACHED_WORDS, CACHED_LENGTH = 400_000, 40
 NO_RANK = np.int64(1 << 40)
 
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
