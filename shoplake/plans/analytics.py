@@ -6,6 +6,8 @@ operational summaries read the source tables with exact copies counted once.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,13 +117,13 @@ def category_rollup_revenue(lines: DataFrame, categories: DataFrame) -> DataFram
 
 
 def daily_buyers_approx(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Per day: exact distinct lines and a HyperLogLog++ estimate of distinct buyers.
+    """Per day: lines (each has one row) and a HyperLogLog++ estimate of distinct buyers.
 
     The sketch keeps a fixed few kilobytes per day whatever the number of buyers,
     merged across tasks, so the day with the most buyers costs no more than the rest.
     """
     return lines.groupBy(F.col("day")).agg(
-        F.count_distinct("order_detail_id").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.approx_count_distinct("customer_id", relative_error).cast("double").alias("buyers_estimate"),
     )
 
@@ -233,14 +235,18 @@ def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame
     return x.filter((F.col("total_price") != F.col("line_amount")) | (F.col("quantity") != F.col("line_units")))
 
 
-def monthly_revenue_forecast(finance: DataFrame, horizon: int = 3) -> DataFrame:
+def monthly_revenue_forecast(finance: DataFrame, horizon: int = 3, newest_day: date | None = None) -> DataFrame:
     """Next ``horizon`` months of paid revenue per parent category, by a linear trend.
 
     Monthly revenue per parent category (months without sales count as 0 between a
     category's first month and the last month of the data) is fitted by least squares
     on the month index with Spark's ``regr_slope`` and ``regr_intercept``; a category
     with a single month is forecast flat.  Forecasts below zero are reported as zero.
+    Months that end after ``newest_day``, the day of the newest order, are incomplete:
+    they are left out, and the forecast starts with the first of them.
     """
+    if newest_day is not None:
+        finance = finance.where(F.last_day(F.make_date("year", "month", F.lit(1))) <= F.lit(newest_day))
     month_index = F.col("year") * 12 + F.col("month") - 1
     monthly = finance.select(
         "parent_category_id", "parent_category_name", month_index.alias("t"), F.col("revenue").cast("double").alias("y")
@@ -278,6 +284,22 @@ def monthly_revenue_forecast(finance: DataFrame, horizon: int = 3) -> DataFrame:
     )
 
 
+def coupon_usage_summary(assignments: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Per coupon type: holders (distinct customers) and users (those who used one).
+
+    Types are compared without outer spaces and in lower case.  Types that nobody holds
+    count 0; coupons that the seed lacks form the type NULL.  One row per customer
+    and coupon type is made before customers are counted, so repeats cost nothing.
+    """
+    types = coupons.select("coupon_id", F.lower(F.trim("type")).alias("type")).distinct()
+    used = F.max(F.coalesce("used", F.lit(False)).cast("int")).alias("used")
+    pairs = assignments.groupBy("customer_id", "coupon_id").agg(used)
+    held = pairs.join(types, "coupon_id", "left").groupBy("type", "customer_id").agg(F.max("used").alias("used"))
+    counts = held.groupBy("type").agg(F.count("customer_id").alias("holders"), F.sum("used").alias("users"))
+    unheld = types.where("type IS NOT NULL").select("type", F.lit(0).cast("long").alias("holders"), F.lit(0).cast("long").alias("users"))
+    return counts.union(unheld.distinct()).groupBy("type").agg(F.sum("holders").alias("holders"), F.sum("users").alias("users"))
+
+
 # Jobs over a snapshot folder.
 
 
@@ -353,4 +375,11 @@ def order_total_reconciliation_job(spark: SparkSession, source_dir: str) -> Data
 def monthly_revenue_forecast_job(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
     """Next months' paid revenue per parent category by a linear trend."""
     shop = Shop.from_sources(SourceTables(spark, source_dir))
-    return monthly_revenue_forecast(report_finance(paid_lines(shop), shop.categories), horizon)
+    newest = SourceTables(spark, source_dir)["shop_orders"].agg(F.max("created_time").cast("date")).first()[0]
+    return monthly_revenue_forecast(report_finance(paid_lines(shop), shop.categories), horizon, newest)
+
+
+def coupon_usage_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per coupon type: customers who hold such a coupon, and those who used one."""
+    src = SourceTables(spark, source_dir)
+    return coupon_usage_summary(src["customer_coupons"], src["coupon_seed"])

@@ -77,8 +77,9 @@ INSPECTED = (
 
 def table_inspect_job(spark: SparkSession, source_dir: str, show_rows: int = 20) -> DataFrame:
     """Columns, types and row counts of the twelve tables; prints a few rows of each."""
-    src = SourceTables(spark, source_dir)
-    return table_inspect(spark, {t: src[t] for t in INSPECTED}, show_rows=show_rows)
+    # without a declared schema, so that the stored columns are described
+    tables = {t: spark.read.parquet(f"{source_dir}/{t}.parquet") for t in INSPECTED}
+    return table_inspect(spark, tables, show_rows=show_rows)
 
 
 def location_key_collisions(customers: DataFrame) -> DataFrame:

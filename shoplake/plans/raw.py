@@ -146,8 +146,6 @@ def raw_coupon_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, root, COUPON.name)
 
 
-def raw_customer_coupons(spark: SparkSession, customer_coupons: DataFrame, root: str | None = None) -> DataFrame:
-    """Snapshot customer coupon assignments by their used flag and read them back."""
-    root = root or run_folder(spark, "raw_customer_coupons")
-    write_raw_snapshot(customer_coupons, root, "customer_coupons")
-    return read_raw(spark, root, "customer_coupons")
+def raw_customer_coupons_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily snapshot of customer coupon assignments into the raw layer, by used flag."""
+    return raw_snapshot_job(spark, source_dir, "customer_coupons")

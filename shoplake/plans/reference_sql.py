@@ -626,3 +626,17 @@ SELECT category_id,
        next_id IS NOT NULL AS broken
 FROM last
 """
+
+COUPON_USAGE_BY_TYPE = """
+WITH types AS (SELECT DISTINCT coupon_id, lower(trim(type)) AS type FROM coupon_seed),
+held AS (
+  SELECT t.type, c.customer_id, max(coalesce(c.used, false)::int) AS used
+  FROM customer_coupons c LEFT JOIN types t ON c.coupon_id = t.coupon_id
+  GROUP BY t.type, c.customer_id
+),
+counts AS (SELECT type, count(customer_id) AS holders, sum(used)::bigint AS users FROM held GROUP BY type)
+SELECT type, holders, users FROM counts
+UNION ALL
+SELECT DISTINCT type, 0::bigint, 0::bigint FROM types
+WHERE type IS NOT NULL AND type NOT IN (SELECT type FROM counts WHERE type IS NOT NULL)
+"""

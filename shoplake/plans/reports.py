@@ -127,7 +127,7 @@ def report_customer(lines: DataFrame, customers: DataFrame, loyalty: DataFrame)
         )
     )
     return grouped.withColumn(
-        "mean_order_value", F.round(F.col("revenue") / F.col("orders"), 2).cast(M.MONEY)
+        "mean_order_value", F.round(F.col("revenue").cast("decimal(26,2)") / F.col("orders").cast("decimal(11,0)"), 2).cast(M.MONEY)
     ).select("is_member", "customer_status", "buyers", "orders", "revenue", "mean_order_value")
 
 

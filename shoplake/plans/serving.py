@@ -20,7 +20,7 @@ from shoplake.operators.star import star_join
 from shoplake.plans.processed import read_processed
 from shoplake.schemas import CATEGORIES, CUSTOMERS, LOYALTY_PROGRAM, ORDER_DETAILS, PRODUCTS, SHIPMENTS, SHOP_ORDERS, SHOP_VENDORS
 from shoplake.session import run_folder
-from shoplake.sources.lake import lake_path, parquet_partitioned_overwrite, read_table, write_table
+from shoplake.sources.lake import lake_path, parquet_partitioned_overwrite, read_if_stored, read_table, write_table
 from shoplake.sources.tables import SourceTables
 from shoplake.plans.raw import read_raw
 
@@ -214,12 +214,8 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
     """
     schema = T.StructType.fromDDL(SERVING_SCHEMAS["fact_orders"])
     fact = fact.select(*schema.fieldNames())
-    try:
-        stored = read_table(spark, path, schema)
-        stored.schema  # resolves the path
-        old = _day_fingerprints(stored)
-    except Exception:
-        old = None
+    stored = read_if_stored(spark, path, schema)
+    old = None if stored is None else _day_fingerprints(stored)
     new = _day_fingerprints(fact)
     vanished: list[str] = []
     if old is None:

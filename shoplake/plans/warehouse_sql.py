@@ -4,12 +4,14 @@ A question arrives as one Spark SQL query.  It runs in a session of its own, whe
 only the warehouse tables are registered, and comes back as a lazy DataFrame.
 Before anything runs the text is parsed as a query: ``spark.sql`` would carry out a
 command (DROP, INSERT, CREATE, ...) at once, so commands, several statements and
-anything that is not a query are refused.  This guards against accidents; it is not
-a sandbox, and functions such as ``reflect`` stay callable.
+anything that is not a query are refused, and so are files named as tables and functions
+that call JVM methods.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import model as Mdl
@@ -19,6 +21,9 @@ from shoplake.schemas import WAREHOUSE_TABLES
 from shoplake.sources.tables import SourceTables
 
 
+JVM_CALL = re.compile(r"\b(?:reflect|try_reflect|java_method)`?\s*\(", re.IGNORECASE)
+
+
 class NotAQuery(ValueError):
     """The SQL text is not a single read-only query."""
 
@@ -50,6 +55,9 @@ def warehouse_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str,
     with ``spark.newSession()`` to keep them apart from the caller's views.
     """
     ensure_query(spark, text)
+    if JVM_CALL.search(text):
+        raise NotAQuery("functions that call JVM methods are not accepted")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")  # else a query could name any file as a table
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(text, args or {})

@@ -77,9 +77,10 @@ def csv_load_by_name(
     """Bind fields by header name, ignore other columns, and convert each field.
 
     ``converters`` maps a column to a function of the text column (for example
-    ``parse_int``, ``blank_to_null`` or ``parse_true``); other columns are cast.
+    ``parse_int``, ``blank_to_null`` or ``parse_true``); other columns are cast.  A file
+    whose header has another column order stops the load.
     """
-    raw = spark.read.option("header", "true").option("sep", sep).option("escape", '"').csv(path)
+    raw = spark.read.option("header", "true").option("enforceSchema", "false").option("sep", sep).option("escape", '"').csv(path)
     converters = converters or {}
     out = []
     for f in spec.schema.fields:

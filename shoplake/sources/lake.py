@@ -8,6 +8,7 @@ with their own types instead of inferred ones.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,6 +59,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The table, or None if nothing is stored there yet; any other fault is raised."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def layer_scan(spark: SparkSession, root: str, layer: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
     """Open several tables of one layer; a missing table raises at once and is named."""
     tables = {}

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.sources.lake import read_if_stored
 from shoplake.schemas import CHANGE_EVENTS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -217,6 +218,13 @@ def latest_change(changes: DataFrame, key: str) -> DataFrame:
 # Versioned lake tables
 
 
+def newest_version(spark: SparkSession, log_path: str) -> int:
+    """The highest version that a table's log names; -1 if there is none."""
+    log = read_if_stored(spark, log_path, "version bigint, folder string")
+    newest = None if log is None else log.agg(F.max("version")).first()[0]
+    return -1 if newest is None else newest
+
+
 @dataclass
 class VersionedTable:
     """A lake table replaced version by version, so readers never see a half-written state.
@@ -242,14 +250,16 @@ class VersionedTable:
         return folder
 
     def current_folder(self, spark: SparkSession) -> str | None:
-        try:
-            log = spark.read.schema("version bigint, folder string").parquet(self.log_path)
-            # One row per published version: the newest is found by an aggregate and only
-            # its folder name comes back to the driver.
-            row = log.agg(F.max_by("folder", F.struct("version", "folder")).alias("f")).first()
-        except Exception:
+        log = read_if_stored(spark, self.log_path, "version bigint, folder string")
+        if log is None:
             return None
-        return row["f"] if row else None
+        # One row per published version: the newest is found by an aggregate and only
+        # its folder name comes back to the driver.
+        return log.agg(F.max_by("folder", F.struct("version", "folder"))).first()[0]
+
+    def next_version(self, spark: SparkSession) -> int:
+        """One more than the newest version, whatever query wrote that."""
+        return newest_version(spark, self.log_path) + 1
 
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         folder = self.current_folder(spark)
@@ -285,13 +295,16 @@ class BucketedTable:
 
     def folders(self, spark: SparkSession) -> dict[int, str]:
         """Each bucket's current folder: at most ``buckets`` short rows of metadata."""
-        try:
-            manifest = spark.read.schema("bucket int, version bigint, folder string").parquet(self.manifest_path)
-            rows = manifest.groupBy("bucket").agg(F.max_by("folder", F.struct("version", "folder")).alias("f")).collect()
-        except Exception:
+        manifest = read_if_stored(spark, self.manifest_path, "bucket int, version bigint, folder string")
+        if manifest is None:
             return {}
+        rows = manifest.groupBy("bucket").agg(F.max_by("folder", F.struct("version", "folder")).alias("f")).collect()
         return {r["bucket"]: r["f"] for r in rows}
 
+    def next_version(self, spark: SparkSession) -> int:
+        """One more than the newest version, whatever query wrote that."""
+        return newest_version(spark, self.manifest_path) + 1
+
     def current(self, spark: SparkSession, schema: str, buckets: list[int] | None = None) -> DataFrame:
         """The rows of all buckets, or of the given ones, each from its newest folder.
 
@@ -323,7 +336,8 @@ class BucketedTable:
         keyed = rows.withColumn("_bucket", self.bucket_of(self.key))
         if buckets is None:
             buckets = [r[0] for r in keyed.select("_bucket").distinct().collect()]
-        keyed.write.partitionBy("_bucket").parquet(folder)
+        # few files per bucket: each bucket's rows go to few tasks
+        keyed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
         touched = sorted(buckets)
         entries = [(b, int(version), f"{folder}/_bucket={b}") for b in touched]
         spark.createDataFrame(entries, "bucket int, version bigint, folder string").write.mode("append").parquet(
@@ -366,7 +380,7 @@ def apply_batch(table: str, target: BucketedTable) -> callable:
     """A ``foreachBatch`` function merging one micro-batch of messages into ``target``.
 
     The batch is reduced to one change per key; only the buckets those keys fall in
-    are read, merged and published as the next version (numbered by batch id).
+    are read, merged and published as the next version.
     """
     key = KEY_FIELDS[table]
     schema = STATE_SCHEMAS[table]
@@ -379,7 +393,7 @@ def apply_batch(table: str, target: BucketedTable) -> callable:
             touched = [r[0] for r in changes.select(target.bucket_of(key)).distinct().collect()]
             if touched:
                 state = target.current(spark, schema, touched)
-                target.publish(merge_changes(state, changes, key), batch_id + 1, touched)
+                target.publish(merge_changes(state, changes, key), target.next_version(spark), touched)
         finally:
             changes.unpersist()
 
@@ -454,16 +468,19 @@ def start_apply(
     target_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_within: str | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Keep a lake copy of a captured table current: the highest lsn per key wins.
 
+    Messages delivered twice change nothing, as their lsn is the same; no key of a
+    message is remembered.  ``buckets`` must stay what it was when the table was made.
+
     Each micro-batch is reduced to one change per key and merged into the buckets of
     the state table those keys fall in (see ``BucketedTable``), so a replayed batch
     publishes the same content again and readers always see whole versions.
     """
-    target = state_table(target_path, table)
-    writer = unique_messages(messages, dedupe_within).writeStream.foreachBatch(apply_batch(table, target)).option(
+    target = state_table(target_path, table, buckets)
+    writer = messages.writeStream.foreachBatch(apply_batch(table, target)).option(
         "checkpointLocation", checkpoint
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -498,7 +515,7 @@ def start_change_counts(
     target = VersionedTable(target_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target.publish(batch, batch_id)
+        target.publish(batch, target.next_version(batch.sparkSession))
 
     writer = (
         change_counts(messages)

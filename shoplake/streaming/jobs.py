@@ -23,10 +23,9 @@ COUNTS_SCHEMA = "table_name string, op string, window_start timestamp_ntz, chang
 
 def change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``change_events`` table of a snapshot folder, as a stream."""
-    options = {"pathGlobFilter": f"{CHANGE_EVENTS.name}.parquet"}
-    if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return cdc.read_change_files(spark, source_dir, **options)
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    # as a pattern, the path names a single file as well as a folder of part files
+    return cdc.read_change_files(spark, f"{source_dir}/{CHANGE_EVENTS.name}.parque[t]", **options)
 
 
 def _run(query) -> None:

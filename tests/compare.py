@@ -21,6 +21,7 @@ SNAPSHOT_TABLES = (
     "product_review",
     "customer_support",
     "coupon_seed",
+    "customer_coupons",
     "change_events",
 )
 

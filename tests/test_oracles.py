@@ -9,6 +9,7 @@ from shoplake.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
+    "coupon_usage_summary": (analytics.coupon_usage_summary_job, ref.COUPON_USAGE_BY_TYPE),
     "seed_coupon_load": (seed.seed_coupon_load_job, ref.COUPON_SEED_VIOLATIONS),
     "check_not_null": (checks.check_not_null_job, ref.NULL_COUNTS),
     "check_types": (checks.check_types_job, ref.TYPE_VIOLATIONS),
