@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Words whose hashes a Python worker keeps; a full cache starts anew.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 FACTOR = 0x9E3779B97F4A7C15
 
 
