@@ -65,6 +65,8 @@ EXPECTED = {
     "publish_reports": "report:string,rows:bigint",
     "raw_categories": "category_id:bigint,category_name:string,parent_category_id:bigint,created_time:timestamp_ntz,updated_time:timestamp_ntz",
     "raw_coupon": "coupon_id:string,discount_percentage:int,type:string,expired_time:date,is_active:boolean",
+    "raw_customer_coupons": "customer_id:string,coupon_id:string,used:boolean",
+    "coupon_usage_summary": "type:string,holders:bigint,users:bigint",
     "raw_customer_support": "ticket_id:string,customer_id:string,order_id:string,issue_type:string,description:string,created_time:bigint",
     "raw_customers": "customer_id:string,customer_name:string,customer_email:string,is_member:boolean,customer_phone:string,created_time:timestamp_ntz,address:string,customer_status:string,location:string",
     "raw_loyalty_program": "customer_id:string,points:int,last_updated:timestamp_ntz",
