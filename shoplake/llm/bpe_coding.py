@@ -22,7 +22,7 @@ from shoplake.llm.batches import slices, texts
 from shoplake.llm.byte_bpe import Vocabulary, broadcast_vocabulary, split_words
 
 # Words whose ids a Python worker keeps; a full cache starts anew.  Longer words are never kept.
-CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 120_000, 40, 120_000
+CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 300_000, 40, 200_000
 NEVER = 1 << 60
 
 CODED_SCHEMA = "doc_id long, n_tokens long, token_ids array<int>, decoded string"
