@@ -18,12 +18,15 @@ from shoplake.functions.text import strict_date, strict_int
 from shoplake.plans.raw import coupon_from_seed
 from shoplake.schemas import COUPON, COUPON_SEED, PRODUCTS, TableSpec
 from shoplake.session import run_folder
+from shoplake.sources.lake import read_if_stored
 from shoplake.sources.tables import SourceTables
 
 
-def coupon_seed_violations(seed: DataFrame) -> DataFrame:
+def coupon_seed_violations(seed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Every distinct reason a coupon seed batch cannot load: coupon_id, column_name,
-    reason (not_integer, not_date, too_long, missing, duplicate_key) and value."""
+    reason (not_integer, not_date, too_long, missing, duplicate_key) and value.
+
+    A coupon_id that ``existing`` coupons have is a duplicate key too."""
     s = COUPON_SEED.conform(seed)
 
     def rows(cond, column: str, reason: str, value) -> DataFrame:
@@ -44,8 +47,11 @@ def coupon_seed_violations(seed: DataFrame) -> DataFrame:
         rows(F.col("expired_time").isNotNull() & strict_date("expired_time").isNull(),
              "expired_time", "not_date", F.col("expired_time"))
     )
+    keys = s.select("coupon_id")
+    if existing is not None:
+        keys = keys.unionByName(existing.join(keys, "coupon_id", "left_semi").select("coupon_id"))
     repeated = (
-        s.filter(F.col("coupon_id").isNotNull())
+        keys.filter(F.col("coupon_id").isNotNull())
         .groupBy("coupon_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
@@ -63,7 +69,8 @@ def load_coupon_seed(seed: DataFrame, target: str) -> DataFrame:
     otherwise.  The violations are computed once by one Spark job and held on the
     executors for the caller.
     """
-    violations = coupon_seed_violations(seed).persist()
+    stored = read_if_stored(seed.sparkSession, target, COUPON.schema)
+    violations = coupon_seed_violations(seed, stored).persist()
     if violations.isEmpty():
         coupon_from_seed(seed).write.mode("append").parquet(target)
     return violations

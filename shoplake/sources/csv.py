@@ -3,8 +3,8 @@
 Fields are read as strings with the header skipped (exactly one line) and then
 cast, so a malformed number or date shows up as a checkable value instead of an
 unreadable file.  Quoting follows the usual CSV rules (``"a ""b"", c"`` is
-``a "b", c``).  Spark reads both an unquoted empty field and ``""`` as NULL unless
-``null_value`` names a marker that does not occur in the data.  ``multiLine`` stays
+``a "b", c``).  Where fields are bound by place, an unquoted empty field is NULL and
+``""`` an empty text.  ``multiLine`` stays
 off unless asked for, because it stops a file from being split across tasks.
 """
 
@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.operators.quality import SOURCE_DEFAULTS
 from shoplake.schemas import TableSpec
 
+# Spark tells ``""`` from an empty field only if NULL has a marker; the source database's texts never hold this one.
+NULL_MARKER = "\0"
+
 
 def _reader(spark: SparkSession, columns: list[str], sep: str, null_value: str | None, multiline: bool, mode: str):
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -36,7 +40,7 @@ def _reader(spark: SparkSession, columns: list[str], sep: str, null_value: str |
 
 
 def csv_load_positional(
-    spark: SparkSession, path: str, spec: TableSpec, sep: str = ",", null_value: str | None = None, multiline: bool = False
+    spark: SparkSession, path: str, spec: TableSpec, sep: str = ",", null_value: str = NULL_MARKER, multiline: bool = False
 ) -> DataFrame:
     """Bind fields to the table's columns in table order and cast them to its types.
 
@@ -52,16 +56,17 @@ def csv_load_columns(
     spec: TableSpec,
     file_columns: list[str],
     sep: str = ",",
-    null_value: str | None = None,
+    null_value: str = NULL_MARKER,
     multiline: bool = False,
 ) -> DataFrame:
     """Read a file whose fields are ``file_columns`` and return the table's columns, cast.
 
-    Table columns the file lacks are NULL (fill defaults with ``apply_defaults``).
+    Table columns the file lacks get the default that the source database declares, or NULL.
     """
     raw = _reader(spark, file_columns, sep, null_value, multiline, "FAILFAST").csv(path)
+    defaults = SOURCE_DEFAULTS.get(spec.name, {})
     out = [
-        (F.col(f.name) if f.name in file_columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name in file_columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
         for f in spec.schema.fields
     ]
     return raw.select(*out)

@@ -42,6 +42,10 @@ def test_clean_coupon_seed_is_written(spark, tmp_path):
     rows = {r.coupon_id: r for r in spark.read.schema(COUPON.schema).parquet(target).collect()}
     assert rows["K1"].discount_percentage == 15 and rows["K1"].is_active is True
     assert rows["K2"].is_active is False
+    # loading a stored coupon again changes nothing
+    again = _seed(spark, [("K2", "5", "loyalty", "2025-01-31", "t"), ("K3", "5", "loyalty", "2025-01-31", "t")])
+    assert [(r.coupon_id, r.reason) for r in seed.load_coupon_seed(again, target).collect()] == [("K2", "duplicate_key")]
+    assert spark.read.schema(COUPON.schema).parquet(target).count() == 2
 
 
 def test_product_batch_with_one_bad_row_leaves_target_empty(spark, data_dir, tmp_path):
@@ -79,14 +83,17 @@ def test_csv_quoting_and_header(spark, tmp_path):
     plain.write_text(
         "category_id,category_name,parent_category_id,created_time,updated_time\n"
         '1,"a ""b"", c",,2024-05-01 00:00:00,2024-05-01 00:00:00\n'
+        '2,"",,2024-05-01 00:00:00,2024-05-01 00:00:00\n'
+        '3,,,2024-05-01 00:00:00,2024-05-01 00:00:00\n'
     )
     positional = csv_load_positional(spark, str(plain), CATEGORIES).collect()
-    assert len(positional) == 1 and positional[0].category_id == 1
+    assert [r.category_id for r in positional] == [1, 2, 3]
+    assert [r.category_name for r in positional[1:]] == ["", None]
     assert positional[0].category_name == 'a "b", c' and positional[0].parent_category_id is None
     coupons = tmp_path / "coupon.csv"
     coupons.write_text("coupon_id,discount_percentage,type,expired_time\nK1,10,seasonal,2024-06-01\n")
     rows = csv_load_columns(spark, str(coupons), COUPON, ["coupon_id", "discount_percentage", "type", "expired_time"]).collect()
-    assert rows[0].discount_percentage == 10 and rows[0].is_active is None
+    assert rows[0].discount_percentage == 10 and rows[0].is_active is True
     flags = spark.createDataFrame([("TRUE",), ("t",), ("1",), ("",)], "f string").select(parse_true("f")).collect()
     assert [r[0] for r in flags] == [True, False, False, False]
 
