@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.llm.batches import slices, texts
 from shoplake.llm.byte_bpe import Vocabulary, broadcast_vocabulary, split_words
 
-# Words whose ids a Python worker keeps; a full cache starts anew.  Longer words are never kept.
-CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 300_000, 40, 200_000
+# Words whose ids a Python worker keeps from task to task (about 100 MB); a full cache starts anew.  Longer words
+# are never kept.
+CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 500_000, 40, 300_000
 NEVER = 1 << 60
 
 CODED_SCHEMA = "doc_id long, n_tokens long, token_ids array<int>, decoded string"
@@ -142,7 +143,6 @@ def encode_documents(documents: DataFrame, vocabulary, digests: bool = False) ->
                 names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["n_tokens", "token_ids", "decoded"]
                 columns = [pa.array(values, kind) for values, kind in zip(rows, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *names])
-        code.clear()  # an idle worker holds no words
 
     return documents.select("doc_id", "text").mapInArrow(run, DIGEST_SCHEMA if digests else CODED_SCHEMA)
 
