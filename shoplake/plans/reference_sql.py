@@ -640,3 +640,50 @@ UNION ALL
 SELECT DISTINCT type, 0::bigint, 0::bigint FROM types
 WHERE type IS NOT NULL AND type NOT IN (SELECT type FROM counts WHERE type IS NOT NULL)
 """
+
+CUSTOMERS_IN_THE_ROUND = _WITH_SHOP + """
+SELECT c.customer_id, (SELECT max(points) FROM p_loyalty l WHERE l.customer_id = c.customer_id) AS points,
+  (SELECT count(*) FROM p_orders o WHERE o.customer_id = c.customer_id) AS orders,
+  (SELECT count(*) FROM p_orders o WHERE o.customer_id = c.customer_id AND payment_status = 'paid') AS paid_orders,
+  coalesce((SELECT sum(total_price) FROM p_orders o WHERE o.customer_id = c.customer_id AND payment_status = 'paid'), 0) AS paid_total,
+  (SELECT max(created_time) FROM p_orders o WHERE o.customer_id = c.customer_id) AS last_order,
+  (SELECT count(DISTINCT coupon_id) FROM customer_coupons h WHERE h.customer_id = c.customer_id) AS coupons,
+  (SELECT count(DISTINCT coupon_id) FROM customer_coupons h WHERE h.customer_id = c.customer_id AND used) AS coupons_used,
+  (SELECT count(*) FROM p_reviews r WHERE r.customer_id = c.customer_id) AS reviews,
+  (SELECT count(*) FROM p_tickets t WHERE t.customer_id = c.customer_id) AS tickets
+FROM p_customers c"""
+
+LINES_LOST_BY_STEP = _WITH_SHOP + """,
+ids AS (SELECT DISTINCT order_detail_id AS id FROM order_details WHERE order_detail_id IS NOT NULL),
+judged AS (
+  SELECT id, l.quantity * l.price AS amount, CASE
+    WHEN l.order_detail_id IS NULL THEN 'rejected'
+    WHEN o.order_id IS NULL THEN 'no_order'
+    WHEN o.customer_id IS NULL OR o.customer_id NOT IN (SELECT customer_id FROM p_customers) THEN 'no_customer'
+    WHEN p.product_id IS NULL THEN 'no_product'
+    WHEN p.category_id NOT IN (SELECT category_id FROM categories WHERE category_id IS NOT NULL) THEN 'no_category'
+    WHEN o.order_id NOT IN (SELECT order_id FROM p_shipments) THEN 'no_shipment'
+    WHEN o.payment_status IS DISTINCT FROM 'paid' THEN 'not_paid'
+    ELSE 'loaded' END AS outcome
+  FROM ids LEFT JOIN p_lines l ON l.order_detail_id = id LEFT JOIN p_orders o ON o.order_id = l.order_id
+  LEFT JOIN p_products p ON p.product_id = l.product_id)
+SELECT outcome, count(id) AS lines, CASE WHEN outcome <> 'rejected' THEN coalesce(sum(amount), 0) END AS amount
+FROM (SELECT unnest(['rejected', 'no_order', 'no_customer', 'no_product', 'no_category', 'no_shipment', 'not_paid', 'loaded']) AS outcome)
+LEFT JOIN judged USING (outcome) GROUP BY outcome"""
+
+PRODUCT_COMPANIONS = _WITH_SHOP + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM paid),
+shared AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS shared_orders
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY shared_orders DESC, companion_id) AS rank,
+  companion_id, shared_orders,
+  shared_orders / (SELECT count(*) FROM baskets x WHERE x.product_id = shared.product_id) AS share
+FROM shared QUALIFY rank <= 5"""
+
+PRODUCT_VERSIONS = "WITH " + _P_PRODUCTS.replace("PARTITION BY product_id ORDER BY", "PARTITION BY product_id, updated_time ORDER BY") + """
+SELECT product_id AS product_key, updated_time AS valid_from,
+  lead(updated_time) OVER (PARTITION BY product_id ORDER BY updated_time) AS valid_to,
+  updated_time = max(updated_time) OVER (PARTITION BY product_id) AS is_current,
+  product_name, brand, price, cost_price AS cost, stock_quantity
+FROM p_products"""
