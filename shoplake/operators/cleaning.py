@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import date_folder
@@ -66,6 +66,11 @@ def clean_invalid(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumn("reasons", invalid_reasons(spec))
 
 
+def _version_order(cols: list[str], key: list[str], latest_by: tuple[str, ...] | list[str]) -> list[str]:
+    """The columns that decide which row of a key is the latest, most important first."""
+    return list(latest_by) + [c for c in cols if c not in key and c not in latest_by]
+
+
 def latest_per_key(
     df: DataFrame,
     key: tuple[str, ...] | list[str],
@@ -78,48 +83,44 @@ def latest_per_key(
     """
     cols = df.columns
     key = list(key)
-    order = list(latest_by) + [c for c in cols if c not in key and c not in latest_by]
+    order = _version_order(cols, key, latest_by)
     if not order:
         return df.select(*key).distinct()
     winners = df.groupBy(*key).agg(F.max(F.struct(*order)).alias("_latest"))
     return winners.select(*[F.col(k) for k in key], *[F.col(f"_latest.{c}").alias(c) for c in order]).select(*cols)
 
 
-def superseded_rows(df: DataFrame, kept: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of ``df`` that ``kept`` does not account for: each distinct row once, with
-    ``copies``, how many of its copies are set aside, and ``reasons``.
-
-    A row is labelled ``duplicate`` (a copy of the kept row) or ``superseded`` (another
-    version).  Copies are counted per distinct row, combined map-side, so a group of
-    copies holding a large share of the table becomes one row with a count instead of
-    being shuffled, or expanded again, row by row in one task.
+def set_aside_rows(
+    marked: DataFrame, key: tuple[str, ...] | list[str], latest_by: tuple[str, ...] | list[str] = ()
+) -> DataFrame:
+    """The rows that ``latest_per_key`` over the valid rows of ``marked`` does not keep: each
+    distinct row once, with ``copies``, how many of its copies are set aside, and ``reasons``.
+
+    Rows that come with ``reasons`` are invalid and keep them.  Valid rows are labelled
+    ``duplicate`` (a copy of the kept row) or ``superseded`` (another version).  The table
+    is read once.  Copies are counted map-side before anything is shuffled, so a group of
+    copies holding a large share of the table becomes one row with a count; only the
+    different versions of a key then meet.  Invalid rows, whose keys may all be NULL, are
+    spread by their content instead.
     """
-    cols = df.columns
-    # Only keys found on two or more rows can have rows set aside.  Counting keys
-    # shuffles key columns alone; the full rows of those keys (usually few) follow.
-    repeated = (
-        df.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select(*[F.col(k).alias(f"_r_{k}") for k in key])
+    cols = [c for c in marked.columns if c != "reasons"]
+    version = F.struct(*(_version_order(cols, list(key), latest_by) or key))
+    valid = F.size("reasons") == 0
+    versions = Window.partitionBy(*key, F.when(~valid, F.xxhash64(*cols)))
+    counted = count_copies(marked).withColumn("_latest", F.max(version).over(versions))
+    is_kept = valid & version.eqNullSafe(F.col("_latest"))
+    label = F.when(is_kept, F.lit("duplicate")).otherwise(F.lit("superseded"))
+    aside = counted.select(
+        *cols,
+        F.when(valid, F.array(label)).otherwise(F.col("reasons")).alias("reasons"),
+        (F.col("copies") - is_kept.cast("bigint")).alias("copies"),
     )
+    return aside.filter(F.col("copies") > 0)
 
-    def on_repeated(frame: DataFrame) -> DataFrame:
-        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in key])
-        return frame.join(repeated, cond, "left_semi")
-
-    counted = on_repeated(df).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = on_repeated(kept).select(*[F.col(k).alias(f"_k_{k}") for k in key], F.struct(*cols).alias("_kept"))
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key])
-    joined = counted.join(winners, cond, "left")
-    is_kept = F.struct(*cols).eqNullSafe(F.col("_kept"))
-    extra = F.when(is_kept, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    return (
-        joined.withColumn("copies", extra.cast("bigint"))
-        .filter(F.col("copies") > 0)
-        .withColumn("reasons", F.array(F.when(is_kept, F.lit("duplicate")).otherwise(F.lit("superseded"))))
-        .select(*cols, "reasons", "copies")
-    )
+
+def superseded_rows(df: DataFrame, key: tuple[str, ...] | list[str], latest_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """``set_aside_rows`` where every row is valid."""
+    return set_aside_rows(df.withColumn("reasons", _string_array([])), key, latest_by)
 
 
 def count_copies(df: DataFrame) -> DataFrame:
@@ -175,9 +176,7 @@ def clean_table(df: DataFrame, spec: TableSpec, with_date_folder: bool = False)
     )
     valid = marked.filter(F.size("reasons") == 0).drop("reasons")
     kept = latest_per_key(valid, spec.key, spec.latest_by)
-    step3 = superseded_rows(valid, kept, list(spec.key))
-    invalid = count_copies(marked.filter(F.size("reasons") > 0))
-    rejects = reject_records(invalid, spec).unionByName(reject_records(step3, spec))
+    rejects = reject_records(set_aside_rows(marked, spec.key, spec.latest_by), spec)
     if with_date_folder:
         kept = kept.withColumn("date_folder", date_folder("created_time"))
     return Cleaned(kept=kept, rejects=rejects)

@@ -197,7 +197,7 @@ def clean_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = SHOP_ORDERS.conform(SourceTables(spark, source_dir)["shop_orders"])
     kept = C.latest_per_key(orders, SHOP_ORDERS.key, SHOP_ORDERS.latest_by)
     root = run_folder(spark, "clean_duplicates")
-    set_aside = C.superseded_rows(orders, kept, list(SHOP_ORDERS.key)).withColumn("reasons", F.array(F.lit("duplicate")))
+    set_aside = C.superseded_rows(orders, SHOP_ORDERS.key, SHOP_ORDERS.latest_by).withColumn("reasons", F.array(F.lit("duplicate")))
     write_rejects(C.reject_records(set_aside, SHOP_ORDERS), root, SHOP_ORDERS.name)
     return kept
 

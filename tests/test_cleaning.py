@@ -71,8 +71,7 @@ def test_latest_version_and_copies(spark):
     df = spark.createDataFrame(rows, SHOP_ORDERS.schema)
     kept = {r.order_id: r.payment_status for r in C.latest_per_key(df, SHOP_ORDERS.key, SHOP_ORDERS.latest_by).collect()}
     assert kept == {"O1": "paid", "O2": "refunded"}
-    kept_df = C.latest_per_key(df, SHOP_ORDERS.key, SHOP_ORDERS.latest_by)
-    aside = C.superseded_rows(df, kept_df, ["order_id"]).collect()
+    aside = C.superseded_rows(df, SHOP_ORDERS.key, SHOP_ORDERS.latest_by).collect()
     counts = Counter()
     for r in aside:
         counts[r.reasons[0]] += r.copies
@@ -134,5 +133,18 @@ def test_null_keys_collapse_like_any_key(spark):
     df = spark.createDataFrame(rows, SHOP_ORDERS.schema)
     kept = C.latest_per_key(df, SHOP_ORDERS.key, SHOP_ORDERS.latest_by)
     assert [r.payment_status for r in kept.collect()] == ["paid"]
-    aside = {r.reasons[0]: r.copies for r in C.superseded_rows(df, kept, ["order_id"]).collect()}
+    aside = {r.reasons[0]: r.copies for r in C.superseded_rows(df, SHOP_ORDERS.key, SHOP_ORDERS.latest_by).collect()}
     assert aside == {"duplicate": 1, "superseded": 1}
+
+
+def test_each_write_reads_the_table_once(spark, sf0001):
+    orders = spark.read.schema(SHOP_ORDERS.schema).parquet(f"{sf0001}/shop_orders.parquet")
+    cleaned = C.clean_table(orders, SHOP_ORDERS)
+    for written in (cleaned.kept, cleaned.rejects):
+        assert written._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_kept_and_set_aside_rows_add_up(spark, sf0001):
+    orders = spark.read.schema(SHOP_ORDERS.schema).parquet(f"{sf0001}/shop_orders.parquet")
+    cleaned = C.clean_table(orders, SHOP_ORDERS)
+    assert cleaned.kept.count() + cleaned.rejects.agg({"copies": "sum"}).first()[0] == orders.count()
