@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import strict_date, strict_int
@@ -75,33 +75,37 @@ def check_foreign_key(
     )
 
 
-def check_lengths(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Text longer than its column allows: table_name, row_key, column_name, value, reason."""
-    first = spec.columns[0]
-    frames = [
-        df.filter(F.char_length(F.col(c)) > n).select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(first).cast("string").alias("row_key"),
-            F.lit(c).alias("column_name"),
-            F.col(c).alias("value"),
-            F.lit("too_long").alias("reason"),
-        )
-        for c, n in spec.max_length.items()
+def column_violations(df: DataFrame, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """``df`` with one row per check that a row fails: column_name, value (as text) and reason added.
+
+    ``checks`` lists (column, reason, condition of a violation).  All are tested in one scan.
+    """
+    failed = [
+        F.when(condition, F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"), F.lit(reason).alias("reason")))
+        for column, reason, condition in checks
     ]
-    return _union(frames)
+    return df.select("*", F.inline(F.array_compact(F.array(*failed))))
 
 
-def check_parse(df: DataFrame, table_name: str, key_column: str, column: str, kind: str) -> DataFrame:
-    """Seed text that does not parse: ``kind`` is ``int`` or ``date``. NULL is no violation."""
-    parsed = strict_int(column) if kind == "int" else strict_date(column)
-    reason = "not_integer" if kind == "int" else "not_date"
-    return df.filter(F.col(column).isNotNull() & parsed.isNull()).select(
-        F.lit(table_name).alias("table_name"),
-        F.col(key_column).cast("string").alias("row_key"),
-        F.lit(column).alias("column_name"),
-        F.col(column).alias("value"),
-        F.lit(reason).alias("reason"),
-    )
+def length_checks(max_length: dict[str, int]) -> list[tuple[str, str, Column]]:
+    """Text longer than its column allows."""
+    return [(c, "too_long", F.char_length(c) > n) for c, n in max_length.items()]
+
+
+def parse_checks(integers: tuple[str, ...], dates: tuple[str, ...]) -> list[tuple[str, str, Column]]:
+    """Text that is no integer or no date; NULL is no violation."""
+    checks = [(c, "not_integer", strict_int(c)) for c in integers] + [(c, "not_date", strict_date(c)) for c in dates]
+    return [(c, reason, F.col(c).isNotNull() & parsed.isNull()) for c, reason, parsed in checks]
+
+
+def check_types(df: DataFrame, spec: TableSpec, integers: tuple[str, ...] = (), dates: tuple[str, ...] = ()) -> DataFrame:
+    """Text that is too long or does not parse: table_name, row_key, column_name, value, reason.
+
+    ``row_key`` is the table's first column.
+    """
+    checks = length_checks(spec.max_length) + parse_checks(integers, dates)
+    key = F.col(spec.columns[0]).cast("string")
+    return column_violations(df, checks).select(F.lit(spec.name).alias("table_name"), key.alias("row_key"), "column_name", "value", "reason")
 
 
 def apply_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:

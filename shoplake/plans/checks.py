@@ -48,14 +48,15 @@ TYPE_CHECKED = (
     "coupon_seed",
 )
 
+# Columns of the coupon seed file that are text meant as numbers and dates.
+COUPON_SEED_INTEGERS, COUPON_SEED_DATES = ("discount_percentage",), ("expired_time",)
+
 
 def check_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Over-long text in every table, and seed text that does not parse to its type."""
     src = SourceTables(spark, source_dir)
-    frames = [Q.check_lengths(src[t], ALL_TABLES[t]) for t in TYPE_CHECKED]
-    seed = src[COUPON_SEED.name]
-    frames.append(Q.check_parse(seed, COUPON_SEED.name, "coupon_id", "discount_percentage", "int"))
-    frames.append(Q.check_parse(seed, COUPON_SEED.name, "coupon_id", "expired_time", "date"))
+    parsed = {COUPON_SEED.name: {"integers": COUPON_SEED_INTEGERS, "dates": COUPON_SEED_DATES}}
+    frames = [Q.check_types(src[t], ALL_TABLES[t], **parsed.get(t, {})) for t in TYPE_CHECKED]
     return reduce(DataFrame.unionByName, frames).distinct()
 
 

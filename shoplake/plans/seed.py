@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import strict_date, strict_int
+from shoplake.operators.quality import column_violations, length_checks, parse_checks
 from shoplake.plans.raw import coupon_from_seed
 from shoplake.schemas import COUPON, COUPON_SEED, PRODUCTS, TableSpec
 from shoplake.session import run_folder
@@ -29,24 +29,9 @@ def coupon_seed_violations(seed: DataFrame, existing: DataFrame | None = None) -
     A coupon_id that ``existing`` coupons have is a duplicate key too."""
     s = COUPON_SEED.conform(seed)
 
-    def rows(cond, column: str, reason: str, value) -> DataFrame:
-        return s.filter(cond).select(
-            "coupon_id", F.lit(column).alias("column_name"), F.lit(reason).alias("reason"), value.alias("value")
-        )
-
-    checks = [
-        rows(F.col(c).isNull(), c, "missing", F.lit(None).cast("string"))
-        for c in ("coupon_id", "type", "discount_percentage", "expired_time")
-    ]
-    checks += [rows(F.char_length(c) > n, c, "too_long", F.col(c)) for c, n in COUPON.max_length.items()]
-    checks.append(
-        rows(F.col("discount_percentage").isNotNull() & strict_int("discount_percentage").isNull(),
-             "discount_percentage", "not_integer", F.col("discount_percentage"))
-    )
-    checks.append(
-        rows(F.col("expired_time").isNotNull() & strict_date("expired_time").isNull(),
-             "expired_time", "not_date", F.col("expired_time"))
-    )
+    checks = [(c, "missing", F.col(c).isNull()) for c in ("coupon_id", "type", "discount_percentage", "expired_time")]
+    checks += length_checks(COUPON.max_length) + parse_checks(("discount_percentage",), ("expired_time",))
+    found = column_violations(s, checks).select("coupon_id", "column_name", "reason", "value")
     keys = s.select("coupon_id")
     if existing is not None:
         keys = keys.unionByName(existing.join(keys, "coupon_id", "left_semi").select("coupon_id"))
@@ -58,8 +43,7 @@ def coupon_seed_violations(seed: DataFrame, existing: DataFrame | None = None) -
         .select("coupon_id", F.lit("coupon_id").alias("column_name"), F.lit("duplicate_key").alias("reason"),
                 F.col("coupon_id").alias("value"))
     )
-    checks.append(repeated)
-    return reduce(DataFrame.unionByName, checks).distinct()
+    return found.unionByName(repeated).distinct()
 
 
 def load_coupon_seed(seed: DataFrame, target: str) -> DataFrame:

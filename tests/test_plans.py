@@ -6,7 +6,7 @@ import pytest
 
 from shoplake.operators import cleaning
 from shoplake.operators.model import Shop, fact_orders, paid_lines
-from shoplake.plans import analytics, reports
+from shoplake.plans import analytics, checks, reports
 from shoplake.schemas import SHOP_ORDERS
 from shoplake.sources.tables import SourceTables
 
@@ -91,3 +91,8 @@ def test_reports_over_the_lake_skip_unused_columns(spark, data_dir, tmp_path):
     plan = _plan(reports.report_finance(paid_lines(shop), shop.categories))
     product_scans = [line for line in plan.splitlines() if "ReadSchema: struct<product_id:string" in line]
     assert product_scans and all("description" not in line for line in product_scans)
+
+
+def test_type_checks_read_each_table_once(spark, sf0001):
+    plan = checks.check_types_job(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == len(checks.TYPE_CHECKED)
