@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.records import json_records
 from shoplake.operators import model as Mdl
 from shoplake.plans.serving import build_serving_table
-from shoplake.schemas import WAREHOUSE_TABLES
+from shoplake.schemas import STAR_COMMENTS, WAREHOUSE_TABLES
 from shoplake.session import run_folder
 from shoplake.sources.lake import lake_path, read_table
 from shoplake.sources.tables import SourceTables
@@ -23,7 +23,8 @@ from shoplake.sources.tables import SourceTables
 def conform_warehouse(df: DataFrame, table: str) -> DataFrame:
     """Columns of ``df`` matched by name to a warehouse table, in its order and types.
 
-    Booleans become 0 or 1; every other column is cast to its warehouse type.
+    Booleans become 0 or 1; every other column is cast to its warehouse type.  Each
+    column carries its description as its comment, which Spark stores with the table.
     """
     star = WAREHOUSE_TABLES[table]
     out = []
@@ -31,7 +32,7 @@ def conform_warehouse(df: DataFrame, table: str) -> DataFrame:
         c = F.col(f.name)
         if dict(df.dtypes).get(f.name) == "boolean":
             c = F.when(c, F.lit(1)).when(~c, F.lit(0))
-        out.append(c.cast(f.dataType).alias(f.name))
+        out.append(c.cast(f.dataType).alias(f.name, metadata={"comment": STAR_COMMENTS[f.name]}))
     return df.select(*out)
 
 

@@ -261,6 +261,62 @@ RELATIONS: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+# What the warehouse's columns hold; a name means the same in every table that has it.
+STAR_COMMENTS: dict[str, str] = {
+    "customer_key": "Customer id; only customers with a loyalty account are listed.",
+    "customer_phone": "Phone number as the customer gave it.",
+    "customer_email": "E-mail address of the customer.",
+    "customer_name": "Full name of the customer.",
+    "is_member": "1 for members of the loyalty programme, 0 for others.",
+    "customer_status": "Account status as written in the shop, in mixed case.",
+    "loyalty_points": "Current balance of loyalty points.",
+    "category_key": "Category id.",
+    "category_name": "Name of the category as written in the shop.",
+    "parent_category_id": "The category above this one; empty for a root.",
+    "date_key": "Day as yyyyMMdd.",
+    "full_date": "The day as a date.",
+    "day": "Day of the month.",
+    "month": "Month, 1 to 12.",
+    "quarter": "Quarter, 1 to 4.",
+    "year": "Calendar year.",
+    "day_of_week": "English name of the weekday.",
+    "is_weekend": "1 on Saturday and Sunday, else 0.",
+    "location_key": "Checksum of the location text that customers carry.",
+    "country": "First part of the location text.",
+    "city": "Second part of the location text.",
+    "district": "Third part of the location text.",
+    "product_key": "Product id.",
+    "product_name": "Name of the product.",
+    "brand": "Brand of the product, if known.",
+    "cost": "What one unit costs the shop; empty if unknown.",
+    "current_price": "Catalogue price of one unit today.",
+    "stock_quantity": "Units in stock.",
+    "shipment_key": "Shipment id.",
+    "carrier": "Company that carries the shipment, in mixed case.",
+    "status": "Where the shipment stands.",
+    "vendor_key": "Vendor id.",
+    "name": "Name of the vendor.",
+    "email": "E-mail address of the vendor.",
+    "representative_phone": "Phone number of the vendor's contact.",
+    "type": "Kind of vendor, in mixed case.",
+    "expense": "Total that the vendor has cost the shop.",
+    "revenue": "Total that the vendor has earned the shop.",
+    "order_id": "Order that the line belongs to.",
+    "order_detail_id": "Order line; it has one row for each shipment of its order.",
+    "time_id": "Day on which the line was created, as yyyyMMdd.",
+    "customer_id": "Customer who placed the order.",
+    "location_id": "Where the customer lives.",
+    "product_id": "Product that was sold.",
+    "category_id": "Category of the product.",
+    "shipment_id": "Shipment that carries the order.",
+    "quantity": "Units sold on the line.",
+    "price": "Catalogue price of one unit, not the price paid.",
+    "cost_price": "What one unit costs the shop; empty if unknown.",
+    "order_status": "Where the order stands.",
+    "payment_status": "Always paid: the warehouse holds paid orders only.",
+}
+
+
 # Warehouse star: column types in the warehouse's own column order, and its sort key.
 @dataclass(frozen=True)
 class StarTable:
