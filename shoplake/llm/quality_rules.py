@@ -1,8 +1,8 @@
 """Quality rules: statistics of single documents, and lines that too many documents of a host share.
 
 Lines that stand in a large share of a host's documents are boilerplate.  They are counted over all documents,
-and a document that consists mostly of them is rejected.  Versions of one text do not make its lines
-boilerplate: documents count once for each different longest line.
+and a document that consists mostly of them is rejected.  Documents of a host with the same text count as one,
+so copies alone do not make a text's lines boilerplate.
 """
 
 from __future__ import annotations
@@ -81,26 +81,25 @@ def text_statistics(text: bytes, boilerplate: set[int]) -> tuple[int, ...]:
 
 
 def _document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Host, version and distinct line hashes of each document."""
+    """Host, hash of the whole text and distinct line hashes of each document."""
     for batch in batches:
         for part in slices(batch):
-            keys, versions = [], []
+            keys, wholes = [], []
             for text in raw_texts(part):
-                lines = text.split(b"\n")
-                keys.append(list({key for line in lines if (key := line_key(line)) is not None}))
-                versions.append(line_key(max(lines, key=len)))
-            columns = [part.column("host"), pa.array(versions, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "version", "lines"])
+                keys.append(list({key for line in text.split(b"\n") if (key := line_key(line)) is not None}))
+                wholes.append(xxhash.xxh3_64_intdigest(text) - (1 << 63))
+            columns = [part.column("host"), pa.array(wholes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "whole", "lines"])
 
 
 def boilerplate_lines(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Per host, the hashes of its boilerplate lines: few, as each stands in a fixed share of the host's documents."""
     rows = documents.select(F.coalesce("source", F.lit("")).alias("host"), "text").mapInArrow(
-        _document_lines, "host string, version long, lines array<long>"
+        _document_lines, "host string, whole long, lines array<long>"
     )
-    # NULL as a line counts the versions themselves
-    versions = rows.select("host", "version", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line")).distinct()
-    counts = versions.groupBy("host", "line").count()
+    # NULL as a line counts the different texts themselves
+    distinct = rows.select("host", "whole", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line")).distinct()
+    counts = distinct.groupBy("host", "line").count()
     hosts = counts.where("line IS NULL").select("host", F.col("count").alias("documents"))
     frequent = counts.where(F.col("line").isNotNull() & (F.col("count") >= limits.line_documents)).join(hosts, "host")
     return frequent.where(F.col("count") > limits.line_share * F.col("documents")).groupBy("host").agg(F.collect_set("line").alias("boilerplate"))

@@ -154,12 +154,17 @@ def test_shards_are_even_and_numbered(spark):
 def test_quality_rules(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     rows = [(1, prose), (2, "too short"), (3, "a b c " * 40), (4, None)]
-    rows += [(100 + 2 * i, f"own{i} line\n" + "Shared  line " + " ".join(f"s{k}" for k in range(60))) for i in range(40)]
+    notice = "Shared  line " + " ".join(f"s{k}" for k in range(60))
+    copied = "copied line\n" + " ".join(f"c{k}" for k in range(60))
+    rows += [(100 + 2 * i, f"own{i} line\n{notice}") for i in range(40)] + [(200 + 2 * i, copied) for i in range(40)]
     got = {r.doc_id: r for r in apply_quality_rules(documents(spark, rows)).collect()}
     assert [got[i].kept for i in (1, 2, 3, 4)] == [True, False, False, False]
     assert got[3].n_repeat_words == 120 and got[1].word_chars == len(prose.replace(" ", ""))
-    # copies of one text do not make its longest line boilerplate
-    assert all(got[100 + 2 * i].kept for i in range(40))
+    # different documents that are mostly one shared notice are depleted, also if it is their longest line
+    assert not any(got[100 + 2 * i].kept or got[100 + 2 * i].base_failed for i in range(40))
+    assert {got[100 + 2 * i].n_boilerplate for i in range(40)} == {62}
+    # copies of one text do not make its lines boilerplate
+    assert all(got[200 + 2 * i].kept for i in range(40))
 
 
 def test_chat_round_trip(spark):
