@@ -30,9 +30,11 @@ SENTENCES = {
     "apache-release": "released under the apache license version 2 0",
     "gpl2-under": "this work is licensed under the gnu general public license version 2",
     "gpl3-under": "this work is licensed under the gnu general public license version 3",
-    "gpl2-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl3-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gnu-free": "this program is free software",
+    "gnu-free-library": "this library is free software",
+    "gnu-hope": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gnu-hope-library": "this library is distributed in the hope that it will be useful but without any warranty",
+    "gnu-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "lgpl3-under": "this work is licensed under the gnu lesser general public license version 3",
     "agpl3-under": "this work is licensed under the gnu affero general public license version 3",
     "mpl2-header": "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -57,8 +59,6 @@ RULES = {
     "Apache-2.0": [["apache-header", "apache-comply"], ["apache-header"], ["apache-under"], ["apache-release"]],
     "GPL-2.0-only": [["gpl2-under"]],
     "GPL-3.0-only": [["gpl3-under"]],
-    "GPL-2.0-or-later": [["gpl2-later", "gpl-hope"], ["gpl2-later"]],
-    "GPL-3.0-or-later": [["gpl3-later", "gpl-hope"], ["gpl3-later"]],
     "LGPL-3.0-only": [["lgpl3-under"]],
     "AGPL-3.0-only": [["agpl3-under"]],
     "MPL-2.0": [["mpl2-header"]],
@@ -73,11 +73,32 @@ RULES = {
     "all-rights-reserved": [["reserved"]],
 }
 
+# The GNU licences' notice for source files.  Some files have a comma before "either", others a semicolon, which ends a sentence.
+for _short, _long, _version in (
+    ("GPL", "general", "2.0"), ("GPL", "general", "3.0"), ("LGPL", "lesser general", "2.1"), ("LGPL", "lesser general", "3.0"),
+    ("AGPL", "affero general", "3.0"),
+):
+    _terms, _later = f"{_short.lower()}-terms", f"gnu{_version}-later"
+    SENTENCES[_terms] = (
+        f"you can redistribute it and or modify it under the terms of the gnu {_long} public license as published by the free software foundation"
+    )
+    SENTENCES[_later] = f"either version {_version.removesuffix('.0').replace('.', ' ')} of the license or at your option any later version"
+    SENTENCES[_terms + _version] = f"{SENTENCES[_terms]} {SENTENCES[_later]}"
+    RULES[f"{_short}-{_version}-or-later"] = [
+        [*free, *grant, *hope]
+        for grant in ([_terms, _later], [_terms + _version])
+        for free in (["gnu-free"], ["gnu-free-library"], [])
+        for hope in (["gnu-hope", "gnu-implied"], ["gnu-hope-library", "gnu-implied"], [])
+    ]
+
 # Every known sentence holds one of these; other texts need not be cut up.
-CUE = "licen[sc]e|permission|permitted|redistribut|warranty|public domain|copyright|rights reserved"
+CUE = "licen[sc]e|permission|permitted|redistribut|warranty|free software|public domain|copyright|rights reserved"
+# Marks that begin each line of a comment: those of line comments, and the stars of a block comment, which are no list marks.
+LINE_MARKS = r"(?m)^[ \t]*+(?:;+|!+|%+|#+|//+|dnl|rem)(?=\s)[ \t]*+"
+BLOCK_MARKS = r"((?m:^)[ \t]*+/\*(?![^\n]*\*/)|(?!\A)\G)([^\n]*+\n)[ \t]*+\*(?!/)[ \t]*+"
 # A sentence ends at its closing sign, at an empty line or list mark, and before the words that open a short notice.
 BREAK = (
-    r"(?<=[.!?;:])[\s\"')*#/>-]+|\n[\s*#/>-]*\n|\n\s*(?:[0-9a-z][.)]|[*-])\s+"
+    r"(?<=[.!?;:])(?<!\bv\.)[\s\"')*#/>-]+|\n[\s*#/>-]*\n|\n\s*(?:[0-9a-uw-z][.)]|[*-])\s+"
     r"|(?<!\bis)\s+(?=(?:licensed|released) under )|\s+(?=this (?:work|project) is licensed |all rights reserved)"
 )
 
@@ -97,7 +118,8 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES, r
     ordered = sorted(((ids, name) for name, all_ids in rules.items() for ids in all_ids), key=lambda rule: -len(rule[0]))
     rule_list = F.array(*(F.struct(F.lit("".join(f"<{i}>" for i in ids)).alias("ids"), F.lit(name).alias("name")) for ids, name in ordered))
     text = F.lower("text")
-    known = F.filter(F.transform(F.split(text, BREAK), lambda s: lookup[_normalised(s)]), lambda name: name.isNotNull())
+    plain = F.regexp_replace(F.regexp_replace(text, BLOCK_MARKS, "$1$2"), LINE_MARKS, "")
+    known = F.filter(F.transform(F.split(plain, BREAK), lambda s: lookup[_normalised(s)]), lambda name: name.isNotNull())
     found = documents.select(
         "doc_id", F.when(text.rlike(CUE), known).otherwise(F.array().cast("array<string>")).alias("sentence_ids")
     )

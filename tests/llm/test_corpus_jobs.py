@@ -194,6 +194,63 @@ def test_licenses(spark):
     assert got == {1: ["GPL-3.0-only"], 2: ["Apache-2.0"], 3: [], 4: [], 5: ["CC-BY-NC-4.0", "MIT"]}
 
 
+GNU_NOTICE = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1}General Public License as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_NAMES = """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+LICENSE_TEXTS = [
+    ("GPL-2.0-or-later", GNU_NOTICE.format(";", "", ";", 2)), ("GPL-3.0-or-later", GNU_NOTICE.format(":", "", ",", 3)),
+    ("LGPL-2.1-or-later", GNU_NOTICE.format(";", "Lesser ", ";", 2.1).replace("This program", "This library")),
+    ("LGPL-3.0-or-later", GNU_NOTICE.format(":", "Lesser ", ",", 3)), ("AGPL-3.0-or-later", GNU_NOTICE.format(":", "Affero ", ",", 3)),
+    ("MIT", MIT_TEXT), ("BSD-2-Clause", BSD_TEXT), ("BSD-3-Clause", BSD_TEXT + BSD_NAMES),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
+
+
+@pytest.mark.parametrize("first, mark, last", [("", "", ""), ("/*\n", " * ", "\n */\nint x;"), ("", "# ", ""), ("", "// ", ""), ("", ";; ", "")])
+def test_original_license_notices(spark, first, mark, last):
+    rows = [(i, first + "\n".join((mark + line).rstrip() for line in text.split("\n")) + last) for i, (_, text) in enumerate(LICENSE_TEXTS)]
+    got = {r.doc_id: (r.licenses, r.n_unmatched) for r in scan_licenses(documents(spark, rows)).collect()}
+    assert got == {i: ([name], 0) for i, (name, _) in enumerate(LICENSE_TEXTS)}
+
+
 def test_page_text(spark):
     # made-up page with an unclosed element and entities
     page = (
