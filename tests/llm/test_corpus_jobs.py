@@ -251,6 +251,30 @@ def test_original_license_notices(spark, first, mark, last):
     assert got == {i: ([name], 0) for i, (name, _) in enumerate(LICENSE_TEXTS)}
 
 
+def test_short_license_notices(spark):
+    texts = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "Some words\nThis software is released under the terms of the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "All files in this repository are licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "The source code is distributed under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+        "This program is licensed under the GNU Lesser General Public License v2.1.": ["LGPL-2.1-only"],
+        "Licensed under GPLv2.": ["GPL-2.0-only"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": ["CC-BY-NC-SA-3.0"],
+        "Licensed under either the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: MIT\n// more words": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0+ */\nint x;": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause": ["BSD-2-Clause", "GPL-2.0-only"],
+        "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"], "SPDX-License-Identifier: CC0-1.0": ["CC0-1.0"],
+        "License: ISC": ["ISC"], "License: " + MIT_TEXT: ["MIT"],
+        "This project is not licensed under the MIT License.": [], "Ask whether it is licensed under the MIT License.": [],
+        "The driver was licensed by the state.": [],
+    }
+    got = {r.doc_id: r.licenses for r in scan_licenses(documents(spark, enumerate(texts))).collect()}
+    assert {text: got[i] for i, text in enumerate(texts)} == texts
+
+
 def test_page_text(spark):
     # made-up page with an unclosed element and entities
     page = (
