@@ -3,7 +3,8 @@
 A streaming parser turns a page into text blocks and leaves out elements that are never content (menus,
 forms, scripts, ...) by tag, role and class.  Each block is a line with its text-to-tag ratio; the ratios are
 smoothed with a Gaussian, and lines whose ratio reaches the standard deviation of all ratios are surely
-content.  The element that holds them is the content region, and all of its blocks are kept, short ones too.
+content.  If nearly all of them stand in <article> or <main> elements, those are the content, and otherwise the
+whole page is.  All blocks of the content are kept, short ones too.
 """
 
 from __future__ import annotations
@@ -151,22 +152,16 @@ def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return total / weight
 
 
-def content_region(page: Blocks) -> int:
-    """The innermost element that holds nine tenths of the text that is surely content."""
+def content_regions(page: Blocks) -> list[bool]:
+    """For each element whether it is content: articles that hold nine tenths of the surely-content text, or else all."""
     lengths = np.fromiter(map(len, page.texts), float, len(page.texts))
     ratios = smoothed(lengths / np.maximum(page.tags, 1))
     weight = np.where(ratios >= ratios.std(), lengths, 0.0)
-    held = np.zeros(len(page.names))
-    np.add.at(held, page.regions, weight)
-    for at in range(len(held) - 1, 0, -1):  # a region comes after those around it
-        held[page.parents[at]] += held[at]
-    best = max(np.flatnonzero(held >= 0.9 * held[0]))
-    at = best
-    while at:  # an article's parts belong together
-        if page.names[at] in ("article", "main"):
-            return at
-        at = page.parents[at]
-    return best
+    inside = [False] * len(page.names)
+    for at in range(1, len(inside)):  # an element comes after those around it
+        inside[at] = page.names[at] in ("article", "main") or inside[page.parents[at]]
+    held = weight[np.array(inside)[page.regions]].sum()
+    return inside if held >= 0.9 * weight.sum() else [True] * len(inside)
 
 
 def main_text(html: str) -> str:
@@ -180,11 +175,7 @@ def main_text(html: str) -> str:
     page.end_block()
     if not page.texts:
         return ""
-    region = content_region(page)
-    inside = [False] * len(page.names)
-    inside[region] = True
-    for at in range(region + 1, len(inside)):
-        inside[at] = inside[page.parents[at]]
+    inside = content_regions(page)
     return "\n\n".join(text for text, at in zip(page.texts, page.regions, strict=True) if inside[at])
 
 

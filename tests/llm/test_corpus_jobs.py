@@ -287,6 +287,14 @@ def test_page_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in extract_pages(rows).collect()} == {1: ("", 0), 2: ("", 0), 3: ("", 0), 4: ("plain", 5)}
 
 
+def test_pages_without_an_article_stay_whole():
+    long = "Many words of a long section. " * 60
+    page = f"<body><nav>Menu</nav><div><h1>Title</h1><p>An introduction.</p><div><p>{long}</p></div><div><h2>End</h2><p>Few words.</p></div></div>"
+    assert main_text(page).split("\n\n") == ["Title", "An introduction.", long.strip(), "End", "Few words."]
+    page = f"<body><p>Teaser</p><article><p>{long}</p></article><article><p>A short article.</p></article>"
+    assert main_text(page).split("\n\n") == [long.strip(), "A short article."]
+
+
 def test_operators_take_empty_tables(spark, sf0001):
     none = documents(spark, []).limit(0)
     vocabulary = broadcast_vocabulary(spark)
