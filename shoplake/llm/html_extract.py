@@ -31,6 +31,16 @@ MARKS = {
     "popup", "modal", "comment", "comments", "footer", "header", "masthead", "share", "social", "related", "widget", "search",
     "complementary", "contentinfo", "alert", "toolbar", "pagination", "login", "signup",
 }
+# Inside an article these are its own: its heading, and boxes with remarks.
+ARTICLE_MARKS = MARKS - {"header", "masthead", "notice", "alert"}
+# Words that say nothing of an element's content: "related-posts" names a list of links, "related-work" may be a chapter.
+PARTS = {
+    "area", "bar", "block", "box", "button", "buttons", "container", "form", "links", "list", "posts", "section", "slot", "unit", "wrapper",
+}
+# With one of these words, a header is that of the text and not of the site.
+TEXT_WORDS = {"article", "content", "entry", "page", "post", "section", "story"}
+# Their ids are made from the text's headings.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 # Elements that begin and end a block of text.
 BLOCKS = {
     "p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "table", "thead", "tbody", "tr", "td",
@@ -83,12 +93,23 @@ class Blocks(HTMLParser):
         if tag == "header":  # a page's, not an article's own
             return not self._inside_article()
         for name, value in attributes:
-            if name in ("class", "id", "role") and value and not MARKS.isdisjoint(_words(value.lower())):
-                return True
+            if value and (name in ("class", "role") or name == "id" and tag not in TITLED and not self._inside_article()):
+                if any(map(self._names_other, value.lower().split())):
+                    return True
             if name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True
         return False
 
+    def _names_other(self, token: str) -> bool:
+        """Whether a class, id or role names an element that is not content; inside an article the whole token must."""
+        words = set(_words(token))
+        marks = words & MARKS
+        if not marks:
+            return False
+        if self._inside_article():
+            return not words.isdisjoint(ARTICLE_MARKS) and words <= ARTICLE_MARKS | PARTS
+        return marks != {"header"} or words.isdisjoint(TEXT_WORDS)
+
     def _inside_article(self) -> bool:
         at = self._region
         while at:

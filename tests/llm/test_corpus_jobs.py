@@ -295,6 +295,17 @@ def test_pages_without_an_article_stay_whole():
     assert main_text(page).split("\n\n") == [long.strip(), "A short article."]
 
 
+def test_names_of_content_are_no_marks():
+    parts = (
+        '<div class="entry-header"><h1>Title</h1></div><h2 id="social-history">Social history</h2><p>Words.</p>'
+        '<section id="related-work"><h2 id="search-methods">Search methods</h2><p>More words.</p></section>'
+    )
+    other = '<div class="ad">Buy</div><div class="wide related-posts">Read on</div><div role="navigation">Next</div>'
+    expected = ["Title", "Social history", "Words.", "Search methods", "More words."]
+    assert main_text(f"<body><article>{parts}{other}</article>").split("\n\n") == expected
+    assert main_text(f"<body><div class='site-header'>Site</div><div>{parts}</div>{other}").split("\n\n") == expected
+
+
 def test_operators_take_empty_tables(spark, sf0001):
     none = documents(spark, []).limit(0)
     vocabulary = broadcast_vocabulary(spark)
