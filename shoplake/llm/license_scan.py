@@ -54,9 +54,14 @@ for _short, _long, _version in (
     )
     SENTENCES[_later] = f"either version {_version.removesuffix('.0').replace('.', ' ')} of the license or at your option any later version"
     SENTENCES[_terms + _version] = f"{SENTENCES[_terms]} {SENTENCES[_later]}"
+    _joined = []  # with a comma after "free software"
+    for _kind in ("program", "library"):
+        for _rest, _more in ((_terms, [_later]), (_terms + _version, [])):
+            SENTENCES[f"{_rest}-{_kind}"] = f"this {_kind} is free software {SENTENCES[_rest]}"
+            _joined.append([f"{_rest}-{_kind}", *_more])
     RULES[f"{_short}-{_version}-or-later"] = [
         [*free, *grant, *hope]
-        for grant in ([_terms, _later], [_terms + _version])
+        for grant in ([_terms, _later], [_terms + _version], *_joined)
         for free in (["gnu-free"], ["gnu-free-library"], [])
         for hope in (["gnu-hope", "gnu-implied"], ["gnu-hope-library", "gnu-implied"], [])
     ]

@@ -230,6 +230,7 @@ LICENSE_TEXTS = [
     ("GPL-2.0-or-later", GNU_NOTICE.format(";", "", ";", 2)), ("GPL-3.0-or-later", GNU_NOTICE.format(":", "", ",", 3)),
     ("LGPL-2.1-or-later", GNU_NOTICE.format(";", "Lesser ", ";", 2.1).replace("This program", "This library")),
     ("LGPL-3.0-or-later", GNU_NOTICE.format(":", "Lesser ", ",", 3)), ("AGPL-3.0-or-later", GNU_NOTICE.format(":", "Affero ", ",", 3)),
+    ("GPL-2.0-or-later", GNU_NOTICE.format(",", "", ";", 2)), ("GPL-3.0-or-later", GNU_NOTICE.format(",", "", ",", 3)),
     ("MIT", MIT_TEXT), ("BSD-2-Clause", BSD_TEXT), ("BSD-3-Clause", BSD_TEXT + BSD_NAMES),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
 purpose with or without fee is hereby granted, provided that the above
