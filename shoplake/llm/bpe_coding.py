@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.llm.batches import slices, texts
 from shoplake.llm.byte_bpe import Vocabulary, broadcast_vocabulary, split_words
 
-# Words whose ids a Python worker keeps from task to task (about 100 MB); a full cache starts anew.  Longer words
+# Words whose ids a Python worker keeps until its task ends (about 100 MB); a full cache starts anew.  Longer words
 # are never kept.
 CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 500_000, 40, 300_000
 NEVER = 1 << 60
@@ -109,6 +109,11 @@ class Coder(dict):
             out.append(self.vocabulary.special[part].to_bytes(4, "little") if k % 2 else b"".join(map(self.__getitem__, split_words(part))))
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Free the words and pairs kept so far: idle workers outlive their stage, and others need the memory."""
+        self.clear()
+        self._fits.clear()
+
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids))
 
@@ -143,6 +148,7 @@ def encode_documents(documents: DataFrame, vocabulary, digests: bool = False) ->
                 names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["n_tokens", "token_ids", "decoded"]
                 columns = [pa.array(values, kind) for values, kind in zip(rows, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *names])
+        code.forget()
 
     return documents.select("doc_id", "text").mapInArrow(run, DIGEST_SCHEMA if digests else CODED_SCHEMA)
 
