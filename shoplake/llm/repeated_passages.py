@@ -91,10 +91,12 @@ def _keyed(documents: DataFrame, *more: str | Column) -> DataFrame:
     return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.hash("text").alias("tag"), *more)
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per text with repeated windows (id, tag): the ``starts`` of those by word number, or ``copied`` if an earlier text has all its words."""
-    texts = _keyed(documents, "text")
-    signed = texts.mapInArrow(
+def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per text with repeated windows (id, tag): the ``starts`` of those by word number, or ``copied`` if an earlier text has all its words.
+
+    ``texts`` comes from ``_keyed`` with the text.  Join the result to the same columns: both then use one exchange of the texts.
+    """
+    signed = texts.select("id", "tag", "text").mapInArrow(
         _signatures(window), "id long, tag int, whole long, anchors array<long>"
     ).where("whole IS NOT NULL").checkpoint()
     firsts = signed.groupBy("whole").agg(F.min(F.struct("id", "tag")).alias("own"), F.any_value("anchors").alias("anchors"))
@@ -114,18 +116,9 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _with_repeats(documents: DataFrame, window: int) -> DataFrame:
-    """The documents with _starts and _copied from ``repeated_windows``."""
-    found = repeated_windows(documents, window).select(
-        F.col("id").alias("_repeats_id"), F.col("tag").alias("_repeats_tag"), F.col("starts").alias("_repeats_starts"), F.col("copied").alias("_repeats_copied")
-    )
-    keyed = documents.withColumns({"_repeats_id": F.coalesce("doc_id", F.lit(NO_ID)), "_repeats_tag": F.hash("text")})
-    return keyed.join(found, ["_repeats_id", "_repeats_tag"], "left").drop("_repeats_id", "_repeats_tag")
-
-
 def _spans(part: pa.RecordBatch, window: int) -> Iterator[tuple[bytes, list[list[int]]]]:
     """Each text with its repeated runs of words (start, end)."""
-    rows = zip(raw_texts(part), part.column("_repeats_starts").to_pylist(), part.column("_repeats_copied").to_pylist(), strict=True)
+    rows = zip(raw_texts(part), part.column("starts").to_pylist(), part.column("copied").to_pylist(), strict=True)
     for text, starts, copied in rows:
         yield text, [[0, len(text.split())]] if copied else merged((start, start + window) for start in starts or ())
 
@@ -151,10 +144,9 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    found = repeated_windows(documents, window).withColumnsRenamed({"starts": "_repeats_starts", "copied": "_repeats_copied"})
-    # the same columns as in the search, so that both use one exchange of the texts
-    texts = _keyed(documents, "text").join(found, ["id", "tag"], "left")
-    return texts.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "_repeats_starts", "_repeats_copied").mapInArrow(
+    texts = _keyed(documents, "text")
+    found = texts.join(repeated_windows(texts, window), ["id", "tag"], "left")
+    return found.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "starts", "copied").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 
@@ -166,11 +158,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 cut = [cut_words(text, spans, WORD) for text, spans in _spans(part, window)]
-                at = part.schema.get_field_index("text")
-                whole = part.set_column(at, part.schema.field(at), pa.array(cut, pa.binary()).cast(part.schema.field(at).type))
-                yield whole.filter(pa.array([bool(text.strip()) for text in cut])).drop_columns(["_repeats_starts", "_repeats_copied"])
-
-    return _with_repeats(documents, window).mapInArrow(run, documents.schema)
+                whole = pa.RecordBatch.from_arrays([pa.array(cut, pa.binary()).cast(pa.string()), part.column("others")], ["text", "others"])
+                yield whole.filter(pa.array([bool(text.strip()) for text in cut]))
+
+    others = F.struct(*(name for name in documents.columns if name != "text")).alias("others")
+    texts = _keyed(documents, "text", others)
+    found = texts.join(repeated_windows(texts, window), ["id", "tag"], "left")
+    cut = found.select("text", "others", "starts", "copied").mapInArrow(run, texts.select("text", "others").schema)
+    return cut.select(*(F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in documents.columns))
 
 
 def find_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
