@@ -8,16 +8,15 @@ snapshot, ``c`` create, ``u`` update, ``d`` delete), ``ts_ms`` and
 
 Everything here is Structured Streaming: a message delivered twice is dropped by a
 keyed de-duplication whose state lives in the query's checkpoint, and every sink is
-either Spark's exactly-once file sink or a ``foreachBatch`` writer that is
-idempotent per batch id, so a query stopped at any point resumes from its
+either Spark's exactly-once file sink or a ``foreachBatch`` writer that may safely
+run again for the same batch, so a query stopped at any point resumes from its
 checkpoint without losing or repeating a message.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,19 +192,20 @@ def table_values(table: str) -> list[tuple[str, Column]]:
 
 
 def table_changes(messages: DataFrame, table: str) -> DataFrame:
-    """Well-formed changes of one table: key, lsn, deleted flag and the typed row values."""
+    """Well-formed changes of one table: key, lsn, offset, deleted flag and the typed row values."""
     key = KEY_FIELDS[table]
     parsed = parse_changes(messages).filter((F.col("status") == "ok") & (F.col("table_name") == table))
     return parsed.select(
         F.col("key_id").alias(key),
         "lsn",
+        "offset",
         (F.col("op") == "d").alias("deleted"),
         *[c.alias(name) for name, c in table_values(table)],
     )
 
 
 def latest_change(changes: DataFrame, key: str) -> DataFrame:
-    """Per key the change with the highest lsn (ties to the greatest other values).
+    """Per key the change with the highest lsn (equal ones: the highest offset).
 
     Grouped ``max`` over a struct led by lsn: combined map-side, so a key that changes
     very often is reduced on every map task before the shuffle.
@@ -215,199 +215,75 @@ def latest_change(changes: DataFrame, key: str) -> DataFrame:
     return win.select(key, *[F.col(f"_w.{c}").alias(c) for c in ["lsn", *others]])
 
 
-# Versioned lake tables
-
+# Lake copies of captured tables
 
-def newest_version(spark: SparkSession, log_path: str) -> int:
-    """The highest version that a table's log names; -1 if there is none."""
-    log = read_if_stored(spark, log_path, "version bigint, folder string")
-    newest = None if log is None else log.agg(F.max("version")).first()[0]
-    return -1 if newest is None else newest
+STATE_SCHEMAS = {
+    "loyalty_program": "customer_id string, lsn bigint, offset bigint, deleted boolean, points int, last_updated timestamp_ntz",
+    "orders": (
+        "order_id string, lsn bigint, offset bigint, deleted boolean, customer_id string, created_time timestamp_ntz, "
+        "updated_time timestamp_ntz, total_price decimal(15,2), quantity int, payment_status string, order_status string"
+    ),
+}
 
 
 @dataclass
-class VersionedTable:
-    """A lake table replaced version by version, so readers never see a half-written state.
+class ChangeLog:
+    """The changes of one captured table, from which its current rows follow.
 
-    Each version is written to a folder of its own; only after the write completes is
-    a row (version, folder) appended to the table's log.  Readers take the newest
-    logged folder.  A version written again (a replayed batch) goes to a new folder
-    and is logged again, so no folder is ever overwritten while it may be read.
+    Changes are appended to a plain Parquet table, by the day they land.  Per key the
+    highest lsn decides, so their order doesn't matter, nor does a batch that is
+    appended twice.  ``compact`` stores the deciding changes up to a day; readers then
+    start from those and skip the days before.
     """
 
     path: str
+    table: str
 
     @property
-    def log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def publish(self, df: DataFrame, version: int) -> str:
-        folder = f"{self.path}/v={version:020d}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
-        spark = df.sparkSession
-        entry = spark.createDataFrame([(int(version), folder)], "version bigint, folder string")
-        entry.write.mode("append").parquet(self.log_path)
-        return folder
-
-    def current_folder(self, spark: SparkSession) -> str | None:
-        log = read_if_stored(spark, self.log_path, "version bigint, folder string")
-        if log is None:
-            return None
-        # One row per published version: the newest is found by an aggregate and only
-        # its folder name comes back to the driver.
-        return log.agg(F.max_by("folder", F.struct("version", "folder"))).first()[0]
-
-    def next_version(self, spark: SparkSession) -> int:
-        """One more than the newest version, whatever query wrote that."""
-        return newest_version(spark, self.log_path) + 1
-
-    def current(self, spark: SparkSession, schema: str) -> DataFrame:
-        folder = self.current_folder(spark)
-        if folder is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(folder)
-
-
-@dataclass
-class BucketedTable:
-    """A keyed lake table split into hash buckets of its key, each replaced on its own.
-
-    A micro-batch rewrites only the buckets its changes fall in.  The touched buckets'
-    current rows are merged with the changes and written to a new folder, one
-    subfolder per bucket.  Only then is one row per touched bucket (bucket, version,
-    folder) appended to the table's manifest.  Readers take each bucket's newest
-    folder, so they only ever see whole versions, and no folder is overwritten while
-    it may be read.  A replayed batch writes a new folder with the same content and
-    logs it again.  The write per batch is proportional to the buckets touched, not to
-    the whole table.
-    """
-
-    path: str
-    key: str
-    buckets: int = 64
+    def key(self) -> str:
+        return KEY_FIELDS[self.table]
 
     @property
-    def manifest_path(self) -> str:
-        return f"{self.path}/_manifest"
-
-    def bucket_of(self, column: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
-
-    def folders(self, spark: SparkSession) -> dict[int, str]:
-        """Each bucket's current folder: at most ``buckets`` short rows of metadata."""
-        manifest = read_if_stored(spark, self.manifest_path, "bucket int, version bigint, folder string")
-        if manifest is None:
-            return {}
-        rows = manifest.groupBy("bucket").agg(F.max_by("folder", F.struct("version", "folder")).alias("f")).collect()
-        return {r["bucket"]: r["f"] for r in rows}
-
-    def next_version(self, spark: SparkSession) -> int:
-        """One more than the newest version, whatever query wrote that."""
-        return newest_version(spark, self.manifest_path) + 1
-
-    def current(self, spark: SparkSession, schema: str, buckets: list[int] | None = None) -> DataFrame:
-        """The rows of all buckets, or of the given ones, each from its newest folder.
-
-        Buckets written by the same version share a folder, which is read once with a
-        filter on its bucket column, so Spark lists one folder per version, not one
-        per bucket.
+    def schema(self) -> str:
+        return STATE_SCHEMAS[self.table]
+
+    def append(self, changes: DataFrame) -> None:
+        changes.withColumn("landed", F.current_date()).write.mode("append").partitionBy("landed").parquet(f"{self.path}/changes")
+
+    def seed(self, snapshot: DataFrame) -> None:
+        """Start from the rows of a snapshot, which lose to any change."""
+        unknown = {"lsn": F.lit(None).cast("bigint"), "offset": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+        self.append(snapshot.withColumns(unknown).select(*(c.split()[0] for c in self.schema.split(", "))))
+
+    def deciding(self, spark: SparkSession, before: dt.date | None = None) -> DataFrame:
+        """The deciding change of each key, deletes included; of those that landed ``before`` a day, if given."""
+        compactions = read_if_stored(spark, f"{self.path}/compactions", "day date")
+        base = None if compactions is None else compactions.agg(F.max("day")).first()[0]
+        changes = read_if_stored(spark, f"{self.path}/changes", f"{self.schema}, landed date")
+        if changes is None:
+            changes = spark.createDataFrame([], f"{self.schema}, landed date")
+        if before is not None:
+            changes = changes.filter(F.col("landed") < F.lit(before))
+        if base is None:
+            return latest_change(changes.drop("landed"), self.key)
+        older = spark.read.schema(self.schema).parquet(f"{self.path}/compacted/{base}")
+        return latest_change(older.unionByName(changes.filter(F.col("landed") >= F.lit(base)).drop("landed")), self.key)
+
+    def compact(self, spark: SparkSession, day: dt.date | None = None) -> None:
+        """Store what the changes before ``day`` decide; by default before yesterday, as late tasks may still add to that.
+
+        Readers use the result only once it is complete.  The days before it are no
+        longer read and can be archived.
         """
-        by_version: dict[str, list[int]] = {}
-        for b, f in sorted(self.folders(spark).items()):
-            if buckets is None or b in buckets:
-                by_version.setdefault(f.rsplit("/_bucket=", 1)[0], []).append(b)
-        if not by_version:
-            return spark.createDataFrame([], schema)
-        names = [c.split()[0] for c in schema.split(", ")]
-        parts = [
-            spark.read.schema(f"{schema}, _bucket int").parquet(folder).filter(F.col("_bucket").isin(owned)).select(*names)
-            for folder, owned in by_version.items()
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    def publish(self, rows: DataFrame, version: int, buckets: list[int] | None = None) -> list[int]:
-        """Write ``rows`` as the new content of the buckets they fall in; returns those buckets.
-
-        ``buckets`` names them when the caller knows them already; otherwise they are
-        found with one small aggregate over the rows.
-        """
-        spark = rows.sparkSession
-        folder = f"{self.path}/v={version:020d}/{uuid.uuid4().hex}"
-        keyed = rows.withColumn("_bucket", self.bucket_of(self.key))
-        if buckets is None:
-            buckets = [r[0] for r in keyed.select("_bucket").distinct().collect()]
-        # few files per bucket: each bucket's rows go to few tasks
-        keyed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
-        touched = sorted(buckets)
-        entries = [(b, int(version), f"{folder}/_bucket={b}") for b in touched]
-        spark.createDataFrame(entries, "bucket int, version bigint, folder string").write.mode("append").parquet(
-            self.manifest_path
-        )
-        return touched
-
-
-STATE_SCHEMAS = {
-    "loyalty_program": "customer_id string, lsn bigint, deleted boolean, points int, last_updated timestamp_ntz",
-    "orders": (
-        "order_id string, lsn bigint, deleted boolean, customer_id string, created_time timestamp_ntz, "
-        "updated_time timestamp_ntz, total_price decimal(15,2), quantity int, payment_status string, "
-        "order_status string"
-    ),
-}
-
-
-def merge_changes(state: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """New state: per key the row with the highest lsn among the old state and the changes.
-
-    Deleted keys stay in the state with their lsn, so a late change with a lower lsn
-    never revives them.  Rows with a NULL lsn (a snapshot taken before the stream)
-    lose to any change.
-    """
-    return latest_change(state.unionByName(changes.select(*state.columns)), key)
-
-
-def live_rows(state: DataFrame, key: str) -> DataFrame:
-    """The table readers see: keys whose deciding change is not a delete."""
-    return state.filter(~F.col("deleted")).drop("lsn", "deleted")
+        day = day or dt.date.today() - dt.timedelta(days=1)
+        done = read_if_stored(spark, f"{self.path}/compactions", "day date")
+        if done is None or done.filter(F.col("day") >= F.lit(day)).isEmpty():
+            self.deciding(spark, before=day).write.mode("overwrite").parquet(f"{self.path}/compacted/{day}")
+            spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{self.path}/compactions")
 
-
-def state_table(path: str, table: str, buckets: int = 64) -> BucketedTable:
-    """The bucketed state table of a captured table at ``path``."""
-    return BucketedTable(path, KEY_FIELDS[table], buckets)
-
-
-def apply_batch(table: str, target: BucketedTable) -> callable:
-    """A ``foreachBatch`` function merging one micro-batch of messages into ``target``.
-
-    The batch is reduced to one change per key; only the buckets those keys fall in
-    are read, merged and published as the next version.
-    """
-    key = KEY_FIELDS[table]
-    schema = STATE_SCHEMAS[table]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = latest_change(table_changes(batch, table), key).persist()
-        try:
-            # The touched bucket numbers: at most ``target.buckets`` small integers.
-            touched = [r[0] for r in changes.select(target.bucket_of(key)).distinct().collect()]
-            if touched:
-                state = target.current(spark, schema, touched)
-                target.publish(merge_changes(state, changes, key), target.next_version(spark), touched)
-        finally:
-            changes.unpersist()
-
-    return apply
-
-
-def seed_state(snapshot: DataFrame, table: str, target: BucketedTable) -> None:
-    """Publish a snapshot as version 0 of a state table (all rows live, lsn unknown)."""
-    key = KEY_FIELDS[table]
-    cols = [c.split()[0] for c in STATE_SCHEMAS[table].split(", ")]
-    rows = snapshot.select(
-        key, F.lit(None).cast("bigint").alias("lsn"), F.lit(False).alias("deleted"), *[c for c in cols if c not in (key, "lsn", "deleted")]
-    )
-    target.publish(rows, 0)
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table's rows now: keys whose deciding change is not a delete."""
+        return self.deciding(spark).filter(~F.col("deleted")).drop("lsn", "offset", "deleted")
 
 
 # Streaming queries
@@ -462,27 +338,18 @@ def start_decode(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_apply(
-    messages: DataFrame,
-    table: str,
-    target_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    buckets: int = 64,
-) -> StreamingQuery:
+def start_apply(messages: DataFrame, log: ChangeLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep a lake copy of a captured table current: the highest lsn per key wins.
 
+    Each micro-batch is reduced to one change per key and appended to ``log``.
     Messages delivered twice change nothing, as their lsn is the same; no key of a
-    message is remembered.  ``buckets`` must stay what it was when the table was made.
-
-    Each micro-batch is reduced to one change per key and merged into the buckets of
-    the state table those keys fall in (see ``BucketedTable``), so a replayed batch
-    publishes the same content again and readers always see whole versions.
+    message is remembered.
     """
-    target = state_table(target_path, table, buckets)
-    writer = messages.writeStream.foreachBatch(apply_batch(table, target)).option(
-        "checkpointLocation", checkpoint
-    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log.append(latest_change(table_changes(batch, log.table), log.key))
+
+    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -508,19 +375,19 @@ def start_change_counts(
     """A running monitor of change counts per table, op and hour.
 
     No watermark: every change counts however late it arrives.  The counts are kept
-    as streaming state; after each micro-batch the complete count table (one row per
-    table, op and hour, so bounded by time rather than by data) is published as a new
-    version of the target.
+    as streaming state; each micro-batch appends those that it changed.  Counts only
+    grow, so ``read_change_counts`` takes the highest of each hour.
     """
-    target = VersionedTable(target_path)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        target.publish(batch, target.next_version(batch.sparkSession))
-
     writer = (
         change_counts(messages)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: batch.write.mode("append").parquet(target_path))
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_change_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest counts that ``start_change_counts`` stored."""
+    stored = spark.read.schema("table_name string, op string, window_start timestamp_ntz, changes bigint").parquet(path)
+    return stored.groupBy("table_name", "op", "window_start").agg(F.max("changes").alias("changes"))

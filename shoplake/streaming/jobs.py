@@ -8,7 +8,6 @@ maintains is read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators.model import Shop
 from shoplake.schemas import CHANGE_EVENTS
@@ -18,7 +17,6 @@ from shoplake.streaming import cdc
 
 DECODED_SCHEMA = "topic string, partition int, offset bigint, table_name string, op string, lsn bigint, ts_ms bigint, key_id string"
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
-COUNTS_SCHEMA = "table_name string, op string, window_start timestamp_ntz, changes bigint"
 
 
 def change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,13 +60,13 @@ def cdc_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_job(spark: SparkSession, source_dir: str, table: str, snapshot: DataFrame | None = None) -> DataFrame:
-    """Apply a table's changes to a state table (optionally seeded with a snapshot); the live rows."""
+    """Apply a table's changes to its lake copy (which may start from a snapshot); the rows it then has."""
     run = run_folder(spark, f"cdc_apply_{table}")
-    target = cdc.state_table(f"{run}/{table}", table)
+    log = cdc.ChangeLog(f"{run}/{table}", table)
     if snapshot is not None:
-        cdc.seed_state(snapshot, table, target)
-    _run(cdc.start_apply(change_stream(spark, source_dir), table, target.path, f"{run}/_checkpoint"))
-    return cdc.live_rows(target.current(spark, cdc.STATE_SCHEMAS[table]), cdc.KEY_FIELDS[table])
+        log.seed(snapshot)
+    _run(cdc.start_apply(change_stream(spark, source_dir), log, f"{run}/_checkpoint"))
+    return log.current(spark)
 
 
 def cdc_loyalty_apply_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,8 +94,5 @@ def cdc_orders_upsert_snapshot_job(spark: SparkSession, source_dir: str) -> Data
 def cdc_change_counts_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes per table, operation and hour of change time."""
     run = run_folder(spark, "cdc_change_counts_window")
-    target = cdc.VersionedTable(f"{run}/counts")
-    _run(cdc.start_change_counts(change_stream(spark, source_dir), target.path, f"{run}/_checkpoint"))
-    return target.current(spark, COUNTS_SCHEMA).select(
-        "table_name", "op", "window_start", F.col("changes").cast("bigint").alias("changes")
-    )
+    _run(cdc.start_change_counts(change_stream(spark, source_dir), f"{run}/counts", f"{run}/_checkpoint"))
+    return cdc.read_change_counts(spark, f"{run}/counts")

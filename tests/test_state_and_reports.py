@@ -13,8 +13,6 @@ from shoplake.sources.csv import csv_load_by_name
 from shoplake.streaming import cdc
 from shoplake.streaming.jobs import change_stream
 
-STATE = cdc.STATE_SCHEMAS["loyalty_program"]
-
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     events = spark.read.parquet(f"{sf0001}/change_events.parquet")
@@ -26,29 +24,14 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     assert counts[0] == counts[1] > 0
 
 
-def test_unreadable_manifest_is_a_fault_not_an_empty_table(spark, tmp_path):
-    table = cdc.state_table(str(tmp_path / "state"), "loyalty_program", buckets=4)
-    table.publish(spark.createDataFrame([(f"c{i}", i, False, i, None) for i in range(50)], STATE), table.next_version(spark))
-    assert table.current(spark, STATE).count() == 50
-    (tmp_path / "state/_manifest/part-broken.parquet").write_bytes(b"not a parquet file, made up for this test")
+def test_an_unreadable_log_is_a_fault_not_an_empty_table(spark, tmp_path):
+    log = cdc.ChangeLog(str(tmp_path / "state"), "loyalty_program")
+    log.append(spark.createDataFrame([(f"c{i}", i, 0, False, i, None) for i in range(50)], log.schema))
+    assert log.current(spark).count() == 50
+    day = next((tmp_path / "state/changes").glob("landed=*"))
+    (day / "part-broken.parquet").write_bytes(b"not a parquet file, made up for this test")
     with pytest.raises(Exception, match="(?i)parquet"):
-        table.current(spark, STATE)
-
-
-def test_versions_go_on_after_a_new_checkpoint(spark, tmp_path):
-    table = cdc.state_table(str(tmp_path / "state"), "loyalty_program", buckets=1)
-    for points in (1, 2, 3):
-        table.publish(spark.createDataFrame([("c", points, False, points, None)], STATE), table.next_version(spark))
-    assert table.next_version(spark) == 3
-    assert table.current(spark, STATE).first().points == 3
-
-
-def test_a_bucket_gets_few_files(spark, tmp_path):
-    table = cdc.state_table(str(tmp_path / "state"), "loyalty_program")
-    table.publish(spark.range(5000).repartition(8).selectExpr(
-        "cast(id AS string) customer_id", "id lsn", "false deleted", "1 points", "cast(null AS timestamp_ntz) last_updated"
-    ), 0)
-    assert len(list((tmp_path / "state").glob("v=*/*/*/part-*.parquet"))) <= 2 * 64
+        log.current(spark).collect()
 
 
 def test_late_lines_in_a_new_month_leave_the_forecast_unchanged(spark):

@@ -18,9 +18,9 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hsettings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shoplake.streaming import cdc
-from shoplake.streaming.jobs import COUNTS_SCHEMA
 
 KEYS = {"loyalty_program": "customer_id", "orders": "order_id"}
 EPOCH = dt.datetime(1970, 1, 1)
@@ -103,11 +103,11 @@ def test_apply_is_order_free_and_resumes(spark, messages, tmp_path):
     parts.mkdir()
     inbox.mkdir()
     names = _split(messages, str(parts))
-    target = str(tmp_path / "loyalty")
+    log = cdc.ChangeLog(str(tmp_path / "loyalty"), "loyalty_program")
     checkpoint = str(tmp_path / "ckpt")
 
     def run():
-        q = cdc.start_apply(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), "loyalty_program", target, checkpoint)
+        q = cdc.start_apply(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), log, checkpoint)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -117,7 +117,7 @@ def test_apply_is_order_free_and_resumes(spark, messages, tmp_path):
     run()
     got = {
         r.customer_id: (r.points, r.last_updated)
-        for r in cdc.live_rows(cdc.state_table(target, "loyalty_program").current(spark, cdc.STATE_SCHEMAS["loyalty_program"]), "customer_id").collect()
+        for r in log.current(spark).collect()
     }
     want = {
         k: (row["points"], EPOCH + dt.timedelta(microseconds=row["last_updated"]))
@@ -146,19 +146,19 @@ def test_orders_apply_and_counts(spark, messages, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     _split(messages, str(inbox), parts=3)
-    target = str(tmp_path / "orders")
-    q = cdc.start_apply(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), "orders", target, str(tmp_path / "c1"))
+    log = cdc.ChangeLog(str(tmp_path / "orders"), "orders")
+    q = cdc.start_apply(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), log, str(tmp_path / "c1"))
     q.awaitTermination()
-    got = {r.order_id: r for r in cdc.live_rows(cdc.state_table(target, "orders").current(spark, cdc.STATE_SCHEMAS["orders"]), "order_id").collect()}
+    got = {r.order_id: r for r in log.current(spark).collect()}
     want = expected_state(messages, "orders")
     assert got.keys() == want.keys()
     for k, row in want.items():
         assert str(got[k].total_price) == row["total_price"] and got[k].payment_status == row["payment_status"]
 
-    counts_target = cdc.VersionedTable(str(tmp_path / "counts"))
-    q = cdc.start_change_counts(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), counts_target.path, str(tmp_path / "c2"))
+    counts = str(tmp_path / "counts")
+    q = cdc.start_change_counts(cdc.read_change_files(spark, str(inbox), maxFilesPerTrigger="1"), counts, str(tmp_path / "c2"))
     q.awaitTermination()
-    got_counts = {(r.table_name, r.op, r.window_start): r.changes for r in counts_target.current(spark, COUNTS_SCHEMA).collect()}
+    got_counts = {(r.table_name, r.op, r.window_start): r.changes for r in cdc.read_change_counts(spark, counts).collect()}
     want_counts = defaultdict(set)
     for v in messages.column("value").to_pylist():
         d = brute_decode(v)
@@ -178,30 +178,37 @@ def test_upsert_onto_snapshot(spark, messages, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     _split(messages, str(inbox), parts=2)
-    target = cdc.state_table(str(tmp_path / "merged"), "loyalty_program")
-    cdc.seed_state(snapshot, "loyalty_program", target)
-    q = cdc.start_apply(cdc.read_change_files(spark, str(inbox)), "loyalty_program", target.path, str(tmp_path / "c"))
+    log = cdc.ChangeLog(str(tmp_path / "merged"), "loyalty_program")
+    log.seed(snapshot)
+    q = cdc.start_apply(cdc.read_change_files(spark, str(inbox)), log, str(tmp_path / "c"))
     q.awaitTermination()
-    got = {r.customer_id: r.points for r in cdc.live_rows(target.current(spark, cdc.STATE_SCHEMAS["loyalty_program"]), "customer_id").collect()}
+    got = {r.customer_id: r.points for r in log.current(spark).collect()}
     assert got["CUS-untouched"] == 10
     assert got[changed] == expected_state(messages, "loyalty_program")[changed]["points"]
 
 
-def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
-    # Made-up state: 200 customers, then a batch changing one of them.
-    table = cdc.state_table(str(tmp_path / "state"), "loyalty_program", buckets=16)
-    rows = [(f"C{i}", i, False, i, dt.datetime(2024, 5, 1)) for i in range(200)]
-    table.publish(spark.createDataFrame(rows, cdc.STATE_SCHEMAS["loyalty_program"]), 1)
-    before = table.folders(spark)
-    assert len(before) == 16
-    change = spark.createDataFrame([("C7", 1000, False, 5, dt.datetime(2024, 6, 1))], cdc.STATE_SCHEMAS["loyalty_program"])
-    bucket = [r[0] for r in change.select(table.bucket_of("customer_id")).collect()]
-    old = table.current(spark, cdc.STATE_SCHEMAS["loyalty_program"], bucket)
-    touched = table.publish(cdc.merge_changes(old, change, "customer_id"), 2)
-    after = table.folders(spark)
-    assert len(touched) == 1 and sum(before[b] != after[b] for b in after) == 1
-    state = {r.customer_id: r.points for r in table.current(spark, cdc.STATE_SCHEMAS["loyalty_program"]).collect()}
-    assert len(state) == 200 and state["C7"] == 5 and state["C8"] == 8
+def test_compacted_changes_decide_as_before(spark, tmp_path):
+    # Made-up changes: accounts that rise, fall or go, then a late change to a deleted one.
+    log = cdc.ChangeLog(str(tmp_path / "log"), "loyalty_program")
+    change = lambda *rows: spark.createDataFrame([(k, lsn, 0, gone, lsn, None) for k, lsn, gone in rows], log.schema)
+    state = lambda: {r.customer_id: r.points for r in log.current(spark).collect()}
+    log.append(change(("a", 5, False), ("b", 6, True), ("c", 7, False)))
+    tomorrow = dt.date.today() + dt.timedelta(days=1)
+    log.compact(spark, tomorrow)
+    log.compact(spark, tomorrow)  # changes nothing
+    assert state() == {"a": 5, "c": 7} and spark.read.parquet(f"{log.path}/compactions").count() == 1
+    later = change(("b", 4, False), ("c", 8, False), ("d", 1, False)).withColumn("landed", F.lit(tomorrow))
+    later.write.mode("append").partitionBy("landed").parquet(f"{log.path}/changes")
+    assert state() == {"a": 5, "c": 8, "d": 1}
+    # a compaction that was not finished is not read
+    spark.createDataFrame([], log.schema).write.parquet(f"{log.path}/compacted/{tomorrow + dt.timedelta(days=1)}")
+    assert state() == {"a": 5, "c": 8, "d": 1}
+
+
+def test_equal_lsn_goes_to_the_higher_offset(spark, tmp_path):
+    log = cdc.ChangeLog(str(tmp_path / "log"), "loyalty_program")
+    log.append(spark.createDataFrame([("a", 5, 2, False, 1, None), ("a", 5, 1, True, 9, None)], log.schema))
+    assert [r.points for r in log.current(spark).collect()] == [1]
 
 
 def test_jobs_over_a_snapshot_folder(spark, data_dir, messages):
@@ -282,13 +289,13 @@ def test_apply_is_independent_of_order_and_batching(spark, tmp_path_factory, cha
             for i, (key, op, pts) in enumerate(changes)]
     rows.append(rows[0])  # one message delivered twice
     rnd.shuffle(rows)
-    target = cdc.state_table(str(tmp_path_factory.mktemp("state")), "loyalty_program", buckets=4)
-    apply = cdc.apply_batch("loyalty_program", target)
+    log = cdc.ChangeLog(str(tmp_path_factory.mktemp("state")), "loyalty_program")
     for b in range(n_batches):
         part = rows[b::n_batches]
         if part:
-            apply(spark.createDataFrame(part, "topic string, partition int, offset bigint, key string, value string, kafka_ts timestamp_ntz"), b)
-    got = {r.customer_id: r.points for r in cdc.live_rows(target.current(spark, cdc.STATE_SCHEMAS["loyalty_program"]), "customer_id").collect()}
+            batch = spark.createDataFrame(part, "topic string, partition int, offset bigint, key string, value string, kafka_ts timestamp_ntz")
+            log.append(cdc.latest_change(cdc.table_changes(batch, log.table), log.key))
+    got = {r.customer_id: r.points for r in log.current(spark).collect()}
     last = {}
     for i, (key, op, pts) in enumerate(changes):
         last[key] = (op, pts)
