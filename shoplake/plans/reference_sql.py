@@ -303,6 +303,45 @@ LOAD_FACT_ORDERS = _WITH_SHOP + """SELECT order_id, CAST(order_detail_id AS VARC
   CAST(quantity AS BIGINT) AS quantity, price, cost_price, order_status, payment_status
   FROM fact WHERE payment_status = 'paid'"""
 
+# Orders as the change stream leaves them: the highest log position decides, then the higher offset.
+_CHANGED_ORDERS = _P_ORDERS.replace("p_orders AS", "snapshot_orders AS") + """,
+envelopes AS (SELECT "offset", CASE WHEN json_type(value, '$.payload') = 'OBJECT' THEN json_extract(value, '$.payload')
+                                    ELSE CAST(value AS JSON) END AS e FROM change_events WHERE json_valid(value)),
+deciding AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY lsn DESC, "offset" DESC) AS rn FROM (
+    SELECT "offset", e->>'$.op' AS op, CAST(e->>'$.source.lsn' AS BIGINT) AS lsn, e->'$.after' AS a,
+           CASE WHEN e->>'$.op' = 'd' THEN e->>'$.before.order_id' ELSE e->>'$.after.order_id' END AS order_id
+    FROM envelopes WHERE e->>'$.source.table' = 'orders' AND e->>'$.op' IN ('r', 'c', 'u', 'd')
+      AND json_type(e, '$.source.lsn') IN ('BIGINT', 'UBIGINT')) WHERE order_id IS NOT NULL) WHERE rn = 1),
+p_orders AS (
+  SELECT order_id, customer_id, payment_status, order_status FROM snapshot_orders WHERE order_id NOT IN (SELECT order_id FROM deciding)
+  UNION ALL
+  SELECT order_id, a->>'$.customer_id', a->>'$.payment_status', a->>'$.order_status' FROM deciding WHERE op <> 'd')"""
+PAID_FACT_AFTER_CHANGES = LOAD_FACT_ORDERS.replace(_P_ORDERS, _CHANGED_ORDERS)
+
+# Cleaned rows that an enforced reference does not drop, directly or through a dropped parent.
+RESTORED_ROWS = _WITH_SHOP.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+lost(category_id) AS (
+  SELECT category_id FROM p_categories WHERE parent_category_id NOT IN (SELECT category_id FROM p_categories)
+  UNION SELECT c.category_id FROM p_categories c JOIN lost l ON c.parent_category_id = l.category_id),
+r_categories AS (SELECT * FROM p_categories WHERE category_id NOT IN (SELECT category_id FROM lost)),
+r_products AS (SELECT * FROM p_products WHERE category_id IN (SELECT category_id FROM r_categories)),
+r_orders AS (SELECT * FROM p_orders WHERE customer_id IN (SELECT customer_id FROM p_customers)),
+counts AS (
+  SELECT 'categories' AS table_name, (SELECT count(*) FROM p_categories) AS cleaned_rows, (SELECT count(*) FROM r_categories) AS restored_rows
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM p_customers), (SELECT count(*) FROM p_customers)
+  UNION ALL SELECT 'shop_vendors', (SELECT count(*) FROM p_vendors), (SELECT count(*) FROM p_vendors)
+  UNION ALL SELECT 'products', (SELECT count(*) FROM p_products), (SELECT count(*) FROM r_products)
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM p_orders), (SELECT count(*) FROM r_orders)
+  UNION ALL SELECT 'loyalty_program', count(*), count(*) FILTER (customer_id IN (SELECT customer_id FROM p_customers)) FROM p_loyalty
+  UNION ALL SELECT 'order_details', count(*), count(*) FILTER (product_id IN (SELECT product_id FROM r_products)) FROM p_lines
+  UNION ALL SELECT 'shipments', count(*), count(*) FILTER (order_id IN (SELECT order_id FROM r_orders)) FROM p_shipments
+  UNION ALL SELECT 'product_review', count(*), count(*) FILTER (customer_id IN (SELECT customer_id FROM p_customers)
+                                                        AND product_id IN (SELECT product_id FROM r_products)) FROM p_reviews
+  UNION ALL SELECT 'customer_support', count(*), count(*) FILTER (customer_id IN (SELECT customer_id FROM p_customers)
+                                                        AND (order_id IS NULL OR order_id IN (SELECT order_id FROM r_orders))) FROM p_tickets)
+SELECT *, cleaned_rows - restored_rows AS dropped_rows FROM counts"""
+
 STAR_ROWS = _WITH_SHOP + """,
 cal AS (SELECT CAST(d AS DATE) AS full_date,
                CAST(CASE WHEN dayofweek(CAST(d AS DATE)) IN (0, 6) THEN 1 ELSE 0 END AS TINYINT) AS is_weekend

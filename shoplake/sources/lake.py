@@ -18,6 +18,8 @@ LAYER_NAMESPACES = {
     "serving": "dimensional_model",
     "warehouse": "warehouse",
     "rejects": "oltp_db",
+    "restored": "oltp_db",
+    "dropped": "oltp_db",
 }
 
 
@@ -44,6 +46,20 @@ def parquet_partitioned_overwrite(df: DataFrame, path: str, column: str, dynamic
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+    """Replace the folders of ``values`` by the rows of ``df``, which has no others; a value without rows gets an empty folder."""
+    df = df.persist()
+    try:
+        found = {str(row[0]) for row in df.select(column).distinct().collect()}  # at most ``values``
+        if found:
+            parquet_partitioned_overwrite(df, path, column, dynamic=True)
+        nothing = df.sparkSession.createDataFrame([], T.StructType([f for f in df.schema if f.name != column]))
+        for value in sorted(set(values) - found):
+            nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    finally:
+        df.unpersist()
+
+
 def write_table(df: DataFrame, path: str, partition_column: str | None = None) -> None:
     """Replace a lake table, partitioned by ``partition_column`` when given."""
     if partition_column:

@@ -255,8 +255,8 @@ class ChangeLog:
         unknown = {"lsn": F.lit(None).cast("bigint"), "offset": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
         self.append(snapshot.withColumns(unknown).select(*(c.split()[0] for c in self.schema.split(", "))))
 
-    def deciding(self, spark: SparkSession, before: dt.date | None = None) -> DataFrame:
-        """The deciding change of each key, deletes included; of those that landed ``before`` a day, if given."""
+    def deciding(self, spark: SparkSession, before: dt.date | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The deciding change of each key, deletes included; of those that landed ``before`` a day and of some ``keys``, if given."""
         compactions = read_if_stored(spark, f"{self.path}/compactions", "day date")
         base = None if compactions is None else compactions.agg(F.max("day")).first()[0]
         changes = read_if_stored(spark, f"{self.path}/changes", f"{self.schema}, landed date")
@@ -264,10 +264,12 @@ class ChangeLog:
             changes = spark.createDataFrame([], f"{self.schema}, landed date")
         if before is not None:
             changes = changes.filter(F.col("landed") < F.lit(before))
-        if base is None:
-            return latest_change(changes.drop("landed"), self.key)
-        older = spark.read.schema(self.schema).parquet(f"{self.path}/compacted/{base}")
-        return latest_change(older.unionByName(changes.filter(F.col("landed") >= F.lit(base)).drop("landed")), self.key)
+        if base is not None:
+            older = spark.read.schema(self.schema).parquet(f"{self.path}/compacted/{base}")
+            changes = older.unionByName(changes.filter(F.col("landed") >= F.lit(base)).drop("landed"))
+        if keys is not None:
+            changes = changes.join(keys, self.key, "left_semi")
+        return latest_change(changes.drop("landed"), self.key)
 
     def compact(self, spark: SparkSession, day: dt.date | None = None) -> None:
         """Store what the changes before ``day`` decide; by default before yesterday, as late tasks may still add to that.
@@ -281,9 +283,9 @@ class ChangeLog:
             self.deciding(spark, before=day).write.mode("overwrite").parquet(f"{self.path}/compacted/{day}")
             spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{self.path}/compactions")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The table's rows now: keys whose deciding change is not a delete."""
-        return self.deciding(spark).filter(~F.col("deleted")).drop("lsn", "offset", "deleted")
+    def current(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows now, or those of some ``keys``: where the deciding change is not a delete."""
+        return self.deciding(spark, keys=keys).filter(~F.col("deleted")).drop("lsn", "offset", "deleted")
 
 
 # Streaming queries

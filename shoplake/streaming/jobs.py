@@ -8,6 +8,7 @@ maintains is read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators.model import Shop
 from shoplake.schemas import CHANGE_EVENTS
@@ -26,7 +27,8 @@ def change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return cdc.read_change_files(spark, f"{source_dir}/{CHANGE_EVENTS.name}.parque[t]", **options)
 
 
-def _run(query) -> None:
+def wait(query: StreamingQuery) -> None:
+    """Wait until the query has worked through its input; its fault is raised."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -35,13 +37,13 @@ def _run(query) -> None:
 def cdc_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change messages landed once each, read back from the lake table."""
     run = run_folder(spark, "cdc_stream_ingest")
-    _run(cdc.start_ingest(change_stream(spark, source_dir), f"{run}/landed", f"{run}/_checkpoint"))
+    wait(cdc.start_ingest(change_stream(spark, source_dir), f"{run}/landed", f"{run}/_checkpoint"))
     return spark.read.schema(CHANGE_EVENTS.schema).parquet(f"{run}/landed").select(*cdc.MESSAGE_COLUMNS)
 
 
 def _decode(spark: SparkSession, source_dir: str) -> str:
     run = run_folder(spark, "cdc_decode")
-    _run(cdc.start_decode(change_stream(spark, source_dir), f"{run}/decoded", f"{run}/quarantine", f"{run}/_checkpoint"))
+    wait(cdc.start_decode(change_stream(spark, source_dir), f"{run}/decoded", f"{run}/quarantine", f"{run}/_checkpoint"))
     return run
 
 
@@ -65,7 +67,7 @@ def apply_job(spark: SparkSession, source_dir: str, table: str, snapshot: DataFr
     log = cdc.ChangeLog(f"{run}/{table}", table)
     if snapshot is not None:
         log.seed(snapshot)
-    _run(cdc.start_apply(change_stream(spark, source_dir), log, f"{run}/_checkpoint"))
+    wait(cdc.start_apply(change_stream(spark, source_dir), log, f"{run}/_checkpoint"))
     return log.current(spark)
 
 
@@ -94,5 +96,5 @@ def cdc_orders_upsert_snapshot_job(spark: SparkSession, source_dir: str) -> Data
 def cdc_change_counts_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes per table, operation and hour of change time."""
     run = run_folder(spark, "cdc_change_counts_window")
-    _run(cdc.start_change_counts(change_stream(spark, source_dir), f"{run}/counts", f"{run}/_checkpoint"))
+    wait(cdc.start_change_counts(change_stream(spark, source_dir), f"{run}/counts", f"{run}/_checkpoint"))
     return cdc.read_change_counts(spark, f"{run}/counts")

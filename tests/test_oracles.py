@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import analytics, checks, processed, product_history, profiles, raw, reports, seed, serving, warehouse
+from shoplake.plans import analytics, checks, processed, product_history, profiles, raw, reports, restore, seed, serving, warehouse
 from shoplake.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
     "customer_profile": (profiles.customer_profile_job, ref.CUSTOMERS_IN_THE_ROUND),
     "fact_loss_audit": (profiles.fact_loss_audit_job, ref.LINES_LOST_BY_STEP),
+    "restore_source_database": (restore.restore_source_database_job, ref.RESTORED_ROWS),
     "bought_together": (profiles.bought_together_job, ref.PRODUCT_COMPANIONS),
     "dim_products_history": (product_history.products_history_job, ref.PRODUCT_VERSIONS),
     "coupon_usage_summary": (analytics.coupon_usage_summary_job, ref.COUPON_USAGE_BY_TYPE),
