@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from shoplake.plans.serving import (
     shop_from_processed,
     write_serving,
 )
-from shoplake.plans.warehouse import read_warehouse, warehouse_rows, write_warehouse
+from shoplake.plans.warehouse import FileWarehouse, Warehouse, warehouse_rows
 from shoplake.schemas import WAREHOUSE_TABLES, lake_name
 from shoplake.session import run_folder
 from shoplake.sources.lake import lake_path
@@ -56,15 +57,16 @@ SERVING_INPUTS = {
 }
 
 
-def plan_steps(tables: list[str] | None = None, derive_calendar: bool = False) -> list[tuple[str, str]]:
+def plan_steps(tables: list[str] | None = None, derive_calendar: bool = False, raw_only: tuple[str, ...] = ()) -> list[tuple[str, str]]:
     """The (layer, table) steps a refresh runs, in layer order.
 
     Names are those of the lake tables (``orders``, ``vendors``, ``dim_date``, ...) or
     of the source tables; naming a table selects it in every layer where it exists,
-    plus everything it is built from.
+    plus everything it is built from.  ``raw_only`` adds source tables that only the raw
+    layer keeps.
     """
     all_steps = (
-        [("raw", t) for t in RAW_TABLES]
+        [("raw", t) for t in (*RAW_TABLES, *raw_only)]
         + [("processed", t) for t in PROCESSED_SPECS]
         + [("serving", t) for t in SERVING_TABLES]
         + [("warehouse", t) for t in WAREHOUSE_TABLES]
@@ -118,19 +120,19 @@ def _mark_done(spark: SparkSession, root: str, run_id: str, layer: str, table: s
     )
 
 
-def _table_rows(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+def _table_rows(spark: SparkSession, root: str, layer: str, table: str, warehouse: Warehouse) -> DataFrame:
     if layer == "raw":
         return read_raw(spark, root, table)
     if layer == "processed":
         return read_processed(spark, root, PROCESSED_SPECS[table])
     if layer == "serving":
         return read_serving(spark, root, table)
-    return read_warehouse(spark, root, table)
+    return warehouse.read(spark, table)
 
 
 def refresh_warehouse(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Mapping[str, DataFrame],
     root: str,
     tables: list[str] | None = None,
     derive_calendar: bool = False,
@@ -138,20 +140,26 @@ def refresh_warehouse(
     run_id: str | None = None,
     max_jobs: int = DEFAULT_PARALLEL_JOBS,
     incremental_fact: bool = False,
+    warehouse: Warehouse | None = None,
+    raw_only: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run the refresh (or resume run ``run_id``) and return the row count of every table written.
 
-    ``tables`` limits the run to those tables and what they need; ``derive_calendar``
+    ``source`` is a snapshot folder, or anything that gives a source table by its name,
+    like ``CsvExports``.  The last layer goes to ``warehouse``, by default Parquet tables under
+    ``root``.  ``tables`` limits the run to those tables and what they need; ``derive_calendar``
     bounds the calendar by the first and last day of the order lines instead of
     ``calendar_bounds`` (or the default bounds).  Up to ``max_jobs`` tables of a layer
     are written at once.  With ``incremental_fact`` the serving fact is refreshed day by
     day, rewriting only the day folders whose rows changed.  Returns one row per table:
-    layer, table_name (the lake name) and row_count, counted by one Spark job.
+    layer, table_name (the lake name) and row_count, counted by one Spark job.  ``raw_only``
+    names further source tables that are only snapshotted.
     """
     run_id = run_id or uuid.uuid4().hex
-    steps = plan_steps(tables, derive_calendar)
+    steps = plan_steps(tables, derive_calendar, raw_only)
     done = completed_steps(spark, root, run_id)
-    src = SourceTables(spark, source_dir)
+    src = SourceTables(spark, source) if isinstance(source, str) else source
+    warehouse = warehouse or FileWarehouse(root)
 
     def step(layer: str, table: str) -> None:
         if layer == "raw":
@@ -167,7 +175,7 @@ def refresh_warehouse(
             else:
                 write_serving(rows, root, table)
         else:
-            write_warehouse(warehouse_rows(read_serving(spark, root, table), table), root, table)
+            warehouse.write(warehouse_rows(read_serving(spark, root, table), table), table)
         _mark_done(spark, root, run_id, layer, table)
 
     # Layers run in order; the tables of one layer are independent and run together.
@@ -175,7 +183,7 @@ def refresh_warehouse(
         todo = [(lay, t) for lay, t in steps if lay == layer and (lay, t) not in done]
         run_together([lambda lay=lay, t=t: step(lay, t) for lay, t in todo], max_jobs)
     counts = [
-        _table_rows(spark, root, layer, table).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        _table_rows(spark, root, layer, table, warehouse).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(lake_name(table)).alias("table_name"), "row_count"
         )
         for layer, table in steps

@@ -2,20 +2,26 @@
 
 Loads match columns by name (never by position), cast them to the warehouse types
 (keys as text, membership as 0 or 1, counts as 64-bit) and replace the target
-table on every run.  The target is a Parquet table under the lake root by default,
-or a database table through JDBC (``shoplake.sources.jdbc``).
+table on every run.  The target is a Parquet table under the lake root by default, or
+what a ``Warehouse`` says: files of another format, or a database.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.records import json_records
 from shoplake.operators import model as Mdl
 from shoplake.plans.serving import build_serving_table
 from shoplake.schemas import STAR_COMMENTS, WAREHOUSE_TABLES
 from shoplake.session import run_folder
+from shoplake.sources.jdbc import jdbc_append, jdbc_scan
 from shoplake.sources.lake import lake_path, read_table
 from shoplake.sources.tables import SourceTables
 
@@ -71,6 +77,67 @@ def read_warehouse(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_table(spark, lake_path(root, "warehouse", table), WAREHOUSE_TABLES[table].schema)
 
 
+class Warehouse(Protocol):
+    """Where a refresh stores the warehouse tables."""
+
+    def write(self, rows: DataFrame, table: str) -> None:
+        """Replace the table."""
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table's rows with the warehouse types."""
+
+
+@dataclass(frozen=True)
+class FileWarehouse:
+    """Tables as files under a lake root, in any format that Spark writes with its types (``parquet``, ``orc``, ...)."""
+
+    root: str
+    file_format: str = "parquet"
+
+    def write(self, rows: DataFrame, table: str) -> None:
+        rows.write.mode("overwrite").format(self.file_format).save(lake_path(self.root, "warehouse", table))
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        schema = WAREHOUSE_TABLES[table].schema
+        return spark.read.schema(schema).format(self.file_format).load(lake_path(self.root, "warehouse", table))
+
+
+@dataclass(frozen=True)
+class DatabaseWarehouse:
+    """Tables of a database that JDBC reaches; ``properties`` hold the driver class and the credentials."""
+
+    url: str
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
+
+    def write(self, rows: DataFrame, table: str) -> None:
+        jdbc_append(rows, self.url, table, self.properties, mode="overwrite")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return conform_warehouse(jdbc_scan(spark, self.url, table, self.properties), table)
+
+
+def column_checksums(rows: DataFrame, table: str) -> DataFrame:
+    """What each column holds, whatever the order of the rows: table_name, column_name, row_count, null_count, checksum.
+
+    The checksum is the sum of the CRC-32 of each value's text, repeated values
+    included.  Equal sums before and after a transfer show that nothing changed.
+    """
+    total = T.DecimalType(38, 0)
+    sums = [
+        F.struct(
+            F.lit(name).alias("column_name"), F.count("*").alias("row_count"), F.count_if(F.col(name).isNull()).alias("null_count"),
+            F.coalesce(F.sum(F.crc32(F.col(name).cast("string").cast("binary")).cast(total)), F.lit(0)).cast(total).alias("checksum"),
+        )
+        for name in rows.columns
+    ]
+    return rows.agg(F.array(*sums).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+
+
+def warehouse_checksums(spark: SparkSession, warehouse: Warehouse, tables: list[str]) -> DataFrame:
+    """``column_checksums`` of stored warehouse tables."""
+    return reduce(DataFrame.unionByName, [column_checksums(warehouse.read(spark, t), t) for t in tables])
+
+
 def load_job(spark: SparkSession, source_dir: str, table: str, sort: bool = False, derive_calendar: bool = False) -> DataFrame:
     """Build a star table from the sources, load it into the warehouse, read it back."""
     root = run_folder(spark, f"load_{table}")

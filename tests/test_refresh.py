@@ -13,8 +13,8 @@ def _tables(spark, root):
     return {
         "orders": processed.read_processed(spark, root, processed.PROCESSED_SPECS["shop_orders"]),
         "fact": R.read_serving(spark, root, "fact_orders"),
-        "wh_fact": R.read_warehouse(spark, root, "fact_orders"),
-        "wh_customer": R.read_warehouse(spark, root, "dim_customer"),
+        "wh_fact": warehouse.read_warehouse(spark, root, "fact_orders"),
+        "wh_customer": warehouse.read_warehouse(spark, root, "dim_customer"),
     }
 
 

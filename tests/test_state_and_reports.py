@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -50,10 +50,13 @@ def test_sql_reads_warehouse_tables_only(spark, text):
     assert isinstance(fault.value, NotAQuery) or "parquet" in str(fault.value).lower()
 
 
-def test_a_csv_file_with_another_column_order_stops_the_load(spark, tmp_path):
+def test_csv_files_are_bound_by_their_own_headers(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
-    (folder / "a.csv").write_text("customer_id,points,last_updated\nc1,5,2024-01-01 00:00:00\nc2,6,2024-01-01 00:00:00\n")
-    (folder / "b.csv").write_text("last_updated,customer_id,points\n2024-01-01 00:00:00,c3,7\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        csv_load_by_name(spark, str(folder), ALL_TABLES["loyalty_program"]).collect()
+    (folder / "a.csv").write_text("customer_id,points,last_updated\nc1,5,2024-01-01 00:00:00\nc2,,2024-01-01 00:00:00\n")
+    (folder / "b.csv").write_text("last_updated,note,customer_id,points\n2024-01-01 00:00:00,x,c3,7\n")
+    (folder / "c.csv").write_text('customer_id,last_updated\n"",2024-01-01 00:00:00\n')
+    rows = csv_load_by_name(spark, str(folder), ALL_TABLES["loyalty_program"]).collect()
+    # an omitted column has its default, a field left empty is NULL, "" is an empty text
+    assert sorted((r.customer_id, r.points) for r in rows) == [("", 0), ("c1", 5), ("c2", None), ("c3", 7)]
+    assert {r.last_updated for r in rows} == {datetime(2024, 1, 1)}
