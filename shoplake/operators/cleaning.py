@@ -98,16 +98,21 @@ def set_aside_rows(
 
     Rows that come with ``reasons`` are invalid and keep them.  Valid rows are labelled
     ``duplicate`` (a copy of the kept row) or ``superseded`` (another version).  The table
-    is read once.  Copies are counted map-side before anything is shuffled, so a group of
-    copies holding a large share of the table becomes one row with a count; only the
-    different versions of a key then meet.  Invalid rows, whose keys may all be NULL, are
+    is read twice: first valid rows are counted per key, which shuffles keys alone; then
+    rows whose key occurs again are compared, few in a mostly clean table.  Copies are
+    counted map-side before they are shuffled, so a group of copies holding a large share
+    of the table becomes one row with a count; only the different versions of a key then meet.  Invalid rows, whose keys may all be NULL, are
     spread by their content instead.
     """
     cols = [c for c in marked.columns if c != "reasons"]
     version = F.struct(*(_version_order(cols, list(key), latest_by) or key))
     valid = F.size("reasons") == 0
     versions = Window.partitionBy(*key, F.when(~valid, F.xxhash64(*cols)))
-    counted = count_copies(marked).withColumn("_latest", F.max(version).over(versions))
+    again = marked.filter(valid).groupBy(*key).count().filter("count > 1")
+    again = again.select(*(F.col(k).alias(f"_again_{k}") for k in key), F.lit(True).alias("_again"))
+    same_key = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_again_{k}")) for k in key))
+    compared = marked.join(again, same_key & valid, "left").filter(~valid | F.col("_again")).select(*marked.columns)
+    counted = count_copies(compared).withColumn("_latest", F.max(version).over(versions))
     is_kept = valid & version.eqNullSafe(F.col("_latest"))
     label = F.when(is_kept, F.lit("duplicate")).otherwise(F.lit("superseded"))
     aside = counted.select(

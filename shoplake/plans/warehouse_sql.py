@@ -4,13 +4,16 @@ A question arrives as one Spark SQL query.  It runs in a session of its own, whe
 only the warehouse tables are registered, and comes back as a lazy DataFrame.
 Before anything runs the text is parsed as a query: ``spark.sql`` would carry out a
 command (DROP, INSERT, CREATE, ...) at once, so commands, several statements and
-anything that is not a query are refused, and so are files named as tables and functions
-that call JVM methods.
+anything that is not a query are refused.  Then the analysed plan is looked at, where
+every table and function has its full name however the text spells it: other tables,
+files named as tables and functions that call JVM methods are refused too.
 """
 
 from __future__ import annotations
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +24,10 @@ from shoplake.schemas import WAREHOUSE_TABLES
 from shoplake.sources.tables import SourceTables
 
 
-JVM_CALL = re.compile(r"\b(?:reflect|try_reflect|java_method)`?\s*\(", re.IGNORECASE)
+# In an analysed plan: calls of JVM methods, and tables of a catalog, whose names have several parts.
+JVM_CALL = re.compile(r"\b(?:reflect|try_reflect|java_method)\(", re.IGNORECASE)
+PLAN_FIELDS = "spark.sql.debug.maxToStringFields"
+CATALOG_TABLE = re.compile(r"^[\s:+-]*SubqueryAlias (\S+\.\S+)", re.MULTILINE)
 
 
 class NotAQuery(ValueError):
@@ -55,12 +61,31 @@ def warehouse_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str,
     with ``spark.newSession()`` to keep them apart from the caller's views.
     """
     ensure_query(spark, text)
-    if JVM_CALL.search(text):
-        raise NotAQuery("functions that call JVM methods are not accepted")
     spark.conf.set("spark.sql.runSQLOnFiles", "false")  # else a query could name any file as a table
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text, args or {})
+    answer = spark.sql(text, args or {})
+    plan = analysed_plan(answer)
+    if JVM_CALL.search(plan):
+        raise NotAQuery("functions that call JVM methods are not accepted")
+    if other := CATALOG_TABLE.search(plan):
+        raise NotAQuery(f"{other[1]} is not a warehouse table")
+    return answer
+
+
+def analysed_plan(df: DataFrame) -> str:
+    """The query as Spark understood it, before anything runs, with all fields of every step."""
+    active = SparkSession.getActiveSession() or df.sparkSession  # its setting holds when a plan becomes text
+    fields = active.conf.get(PLAN_FIELDS)
+    active.conf.set(PLAN_FIELDS, str(2**31 - 1))
+    try:
+        if hasattr(df, "_jdf"):
+            return df._jdf.queryExecution().analyzed().toString()
+        with redirect_stdout(StringIO()) as text:  # Spark Connect has no JVM objects
+            df.explain(extended=True)
+        return text.getvalue()
+    finally:
+        active.conf.set(PLAN_FIELDS, fields)
 
 
 def warehouse_tables_from_root(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -137,14 +137,26 @@ def test_null_keys_collapse_like_any_key(spark):
     assert aside == {"duplicate": 1, "superseded": 1}
 
 
-def test_each_write_reads_the_table_once(spark, sf0001):
+def test_kept_rows_take_one_read_and_rejects_two(spark, sf0001):
     orders = spark.read.schema(SHOP_ORDERS.schema).parquet(f"{sf0001}/shop_orders.parquet")
     cleaned = C.clean_table(orders, SHOP_ORDERS)
-    for written in (cleaned.kept, cleaned.rejects):
-        assert written._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    for written, reads in ((cleaned.kept, 1), (cleaned.rejects, 2)):
+        assert written._jdf.queryExecution().sparkPlan().toString().count("FileScan") == reads
 
 
 def test_kept_and_set_aside_rows_add_up(spark, sf0001):
     orders = spark.read.schema(SHOP_ORDERS.schema).parquet(f"{sf0001}/shop_orders.parquet")
     cleaned = C.clean_table(orders, SHOP_ORDERS)
     assert cleaned.kept.count() + cleaned.rejects.agg({"copies": "sum"}).first()[0] == orders.count()
+
+
+def test_rejects_of_a_table_with_few_repeats_shuffle_keys_alone(spark, sf001):
+    from shoplake.operators.cleaning import clean_table
+    from shoplake.schemas import PRODUCTS
+
+    rejects = clean_table(spark.read.schema(PRODUCTS.schema).parquet(f"{sf001}/products.parquet"), PRODUCTS).rejects
+    assert rejects.count() > 0
+    rejects.collect()
+    plan = rejects._jdf.queryExecution().executedPlan().toString()
+    # whole rows meet the repeated keys where they are read
+    assert "LeftOuter, BuildRight" in plan.replace("\n", " ") and "SortMergeJoin" not in plan.split("Initial Plan")[0]

@@ -42,6 +42,26 @@ def test_late_lines_in_a_new_month_leave_the_forecast_unchanged(spark):
     assert sorted(full) == sorted(late) and {r.month for r in full} == {"2024-07", "2024-08"}
 
 
+def test_sql_refuses_jvm_calls_and_other_tables_in_any_spelling(spark, tmp_path):
+    spark.range(3).write.option("path", str(tmp_path / "other")).mode("overwrite").saveAsTable("other_numbers")
+    session = spark.newSession()
+    tables = {"dim_category": session.range(2).toDF("category_key")}
+    call = "('java.lang.System', 'getenv', 'HOME')"
+    many = ", ".join(f"{k} AS c{k}" for k in range(200))
+    refused = [f"SELECT {name}{call}" for name in ("reflect/**/", "`reflect`", "REFLECT ", "java_method\n", "try_reflect")]
+    refused += [f"SELECT {many}, reflect/**/{call}", f"SELECT * FROM dim_category WHERE (SELECT reflect/**/{call}) = 'x'", f"SELECT * FROM dim_category WHERE 'x' = reflect --\n{call}"]
+    refused += [text.format(t) for t in ("other_numbers", "default.other_numbers", "`spark_catalog`.default.other_numbers") for text in (
+        "SELECT * FROM {} x", "SELECT * FROM dim_category WHERE category_key IN (SELECT id FROM {})", "WITH t AS (TABLE {}) SELECT count(*) FROM t")]
+    try:
+        for text in refused:
+            with pytest.raises(NotAQuery):
+                warehouse_sql(session, tables, text)
+    finally:
+        spark.sql("DROP TABLE other_numbers")
+    text = "WITH big AS (SELECT * FROM dim_category d WHERE d.category_key > 0) SELECT category_key, 1.5 AS `a.b` FROM big WHERE EXISTS (SELECT 1 FROM dim_category)"
+    assert [tuple(r) for r in warehouse_sql(session, tables, text).collect()] == [(1, 1.5)]
+
+
 @pytest.mark.parametrize("text", ["SELECT reflect('java.lang.System', 'getenv', 'HOME')", "SELECT * FROM parquet.`/tmp`"])
 def test_sql_reads_warehouse_tables_only(spark, text):
     session = spark.newSession()
