@@ -20,7 +20,7 @@ from shoplake.operators.star import star_join
 from shoplake.plans.processed import read_processed
 from shoplake.schemas import CATEGORIES, CUSTOMERS, LOYALTY_PROGRAM, ORDER_DETAILS, PRODUCTS, SHIPMENTS, SHOP_ORDERS, SHOP_VENDORS
 from shoplake.session import run_folder
-from shoplake.sources.lake import lake_path, parquet_partitioned_overwrite, read_if_stored, read_table, write_table
+from shoplake.sources.lake import lake_path, parquet_partitioned_overwrite, read_if_stored, read_table, replace_partitions, write_table
 from shoplake.sources.tables import SourceTables
 from shoplake.plans.raw import read_raw
 
@@ -202,54 +202,22 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
     """Rewrite only the day folders of the stored fact whose rows changed.
 
     Each day's rows are summarised by a count and two sums of row hashes, on both
-    the new fact and the stored one (one aggregate each).  Days whose summaries
-    differ are rewritten with dynamic partition overwrite, which replaces exactly the
-    folders present in the data written and leaves every other folder in place.  A
-    rerun with unchanged inputs finds no changed day and writes nothing.  Returns the
-    day keys rewritten.
-
-    A day that vanished entirely from the inputs has no rows to overwrite its folder
-    with, so its folder is overwritten with an empty table of the fact's columns: the
-    stored fact then holds no rows for that day, as the inputs say.
+    the new fact and the stored one (one aggregate each, one short row per day).  Days
+    whose summaries differ are computed again, from their own lines alone, and replaced;
+    every other folder stays in place.  A day that the inputs no longer have gets an empty
+    folder.  A rerun with unchanged inputs writes nothing.  Returns the day keys rewritten.
     """
     schema = T.StructType.fromDDL(SERVING_SCHEMAS["fact_orders"])
     fact = fact.select(*schema.fieldNames())
     stored = read_if_stored(spark, path, schema)
-    old = None if stored is None else _day_fingerprints(stored)
-    new = _day_fingerprints(fact)
-    vanished: list[str] = []
-    if old is None:
-        changed = new.select(FACT_PARTITION)
-    else:
-        same = (F.col("n.rows") == F.col("o.rows")) & (F.col("n.h1") == F.col("o.h1")) & (F.col("n.h2") == F.col("o.h2"))
-        changed = (
-            new.alias("n")
-            .join(old.alias("o"), F.col(f"n.{FACT_PARTITION}") == F.col(f"o.{FACT_PARTITION}"), "left")
-            .filter(F.col(f"o.{FACT_PARTITION}").isNull() | ~same)
-            .select(F.col(f"n.{FACT_PARTITION}").alias(FACT_PARTITION))
-        )
-        # Days stored but no longer produced: one short key per day, like the changed days.
-        vanished = sorted(r[0] for r in old.join(new, FACT_PARTITION, "left_anti").select(FACT_PARTITION).collect())
-    # The changed-day list is one short key per calendar day, so it is collected: to
-    # decide whether to write at all, to filter the rows to write on the partition
-    # column (no second pass over the fingerprints), and to report what was written.
-    days = sorted(r[0] for r in changed.collect())
+    if stored is None:  # so that a fact without any row can be read too
+        parquet_partitioned_overwrite(spark.createDataFrame([], schema), path, FACT_PARTITION)
+    old = {} if stored is None else {row[0]: row for row in _day_fingerprints(stored).collect()}
+    new = {row[0]: row for row in _day_fingerprints(fact).collect()}
+    days = sorted(day for day in old.keys() | new.keys() if old.get(day) != new.get(day))
     if days:
-        to_write = fact.filter(F.col(FACT_PARTITION).isin(days))
-        parquet_partitioned_overwrite(to_write, path, FACT_PARTITION, dynamic=True)
-    if vanished:
-        columns = T.StructType([f for f in schema.fields if f.name != FACT_PARTITION])
-        empty = spark.createDataFrame([], columns)
-        for day in vanished:
-            empty.write.mode("overwrite").parquet(f"{path}/{FACT_PARTITION}={day}")
-    return sorted(days + vanished)
-
-
-def vanished_days(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
-    """Day keys stored in the fact folder that the current fact no longer has."""
-    schema = T.StructType.fromDDL(SERVING_SCHEMAS["fact_orders"])
-    stored = read_table(spark, path, schema).select(FACT_PARTITION).distinct()
-    return stored.join(fact.select(FACT_PARTITION), FACT_PARTITION, "left_anti")
+        replace_partitions(fact.filter(F.col(FACT_PARTITION).isin(days)), path, FACT_PARTITION, days)
+    return days
 
 
 def fact_orders_incremental_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -128,3 +128,14 @@ def test_a_day_that_vanishes_is_emptied(spark, tmp_path):
     stored = sorted((r.time_id, r.order_detail_id) for r in read_table(spark, path, schema).collect())
     assert stored == [("20240501", 1), ("20240503", 4)]
     assert refresh_fact_incremental(spark, second, path) == []
+
+
+def test_an_empty_first_fact_can_be_read(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from shoplake.plans.serving import SERVING_SCHEMAS, read_serving, refresh_fact_incremental
+    from shoplake.sources.lake import lake_path
+
+    nothing = spark.createDataFrame([], T.StructType.fromDDL(SERVING_SCHEMAS["fact_orders"]))
+    assert refresh_fact_incremental(spark, nothing, lake_path(str(tmp_path), "serving", "fact_orders")) == []
+    assert read_serving(spark, str(tmp_path), "fact_orders").count() == 0
