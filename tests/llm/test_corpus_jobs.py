@@ -8,11 +8,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import STAGES
 from shoplake.llm.bpe_coding import encode_documents
-from shoplake.llm.byte_bpe import broadcast_vocabulary, default_vocabulary
+from shoplake.llm.byte_bpe import broadcast_vocabulary, default_vocabulary, split_words
 from shoplake.llm.chat_format import PART_TYPE, conversation_digests, format_conversations, format_texts, read_turns
 from shoplake.llm.components import connected_components
 from shoplake.llm.decontaminate import find_leaks, leak_digests, remove_leaks
@@ -63,6 +64,16 @@ def test_ids_and_counts_are_the_tokenizers(spark, tokenizer):
     }
 
 
+def test_words_end_where_the_tokenizers_do_for_every_character(tokenizer):
+    cut = tokenizer.pre_tokenizer.pre_tokenize_str
+    code_points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(code_points), 20_000):
+        text = "".join(f"a{chr(c)}1{chr(c)}'s\n" for c in code_points[start : start + 20_000])
+        words = split_words(text)
+        ends = np.cumsum([len(word) for word in words]).tolist()
+        assert ends == [end for _, (_, end) in cut(text)], hex(code_points[start])
+
+
 def test_leaks_match_brute_force(spark):
     rows, items = random_rows(2, 150, "abcd", 60), random_rows(3, 12, "abcd", 14)[:12] + [(50, None), (51, "!"), (None, "d d d d a a")]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
