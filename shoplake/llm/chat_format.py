@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 TRAINED_ROLE = "assistant"
 
-# A content part: its kind (text, image, audio or document), and what that kind has.
+# A content part: its kind (text, image, audio or document; others count as text), and what that kind has.
 PART_TYPE = (
     "array<struct<kind:string, text:string, reference:string, width:int, height:int, seconds:double, pages:int>>"
 )
 
 
+ATTACHED = ("image", "audio", "document")
+
+
 @dataclass(frozen=True)
 class Expansion:
     """How many model tokens an attachment's placeholder stands for."""
@@ -47,12 +50,16 @@ def _expanded(part: Column, sizes: Expansion) -> Column:
     ).cast("long")
 
 
-def _visit(part: Column) -> Column:
-    """What a part adds to the body: its escaped text, or a placeholder that names its kind."""
-    is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
-    return F.when(is_text, escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(part["kind"], r"[^\w-]", "_"), F.lit("|>"))
-    )
+def _is_attached(part: Column) -> Column:
+    return F.coalesce(part["kind"].isin(*ATTACHED), F.lit(False))
+
+
+def _visit(body: Column, part: Column) -> Column:
+    """The body with what a part adds to it: its escaped text, or a placeholder that names its kind."""
+    text = escape(F.coalesce(part["text"], F.lit("")))
+    # a marker that begins in one text and ends in the next is escaped as well
+    joined = F.when(body.rlike(r"<\\*$") & text.rlike(r"^\\*\|"), F.regexp_replace(text, r"^(\\*)\|", r"$1\\|")).otherwise(text)
+    return F.concat(body, F.when(_is_attached(part), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(joined))
 
 
 def format_conversations(turns: DataFrame, sizes: Expansion = Expansion()) -> DataFrame:
@@ -71,12 +78,12 @@ def format_conversations(turns: DataFrame, sizes: Expansion = Expansion()) -> Da
     fit in memory; conversations are spread over the tasks by conv_id.
     """
     content = F.coalesce(F.col("content"), F.array().cast(PART_TYPE))
-    body = F.array_join(F.transform(content, _visit), "")
+    body = F.aggregate(content, F.lit(""), _visit)
     attachments = F.filter(
         F.transform(content, lambda part, i: F.struct(
             i.alias("position"), part["reference"].alias("reference"), part["kind"].alias("kind"), _expanded(part, sizes).alias("n_tokens")
         )),
-        lambda part: F.coalesce(part["kind"], F.lit("text")) != "text",
+        _is_attached,
     )
     role = F.coalesce(F.col("role"), F.lit(""))
     rows = turns.select(

@@ -8,6 +8,8 @@ shorter notice it contains.  Everything runs as built-in expressions, row by row
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # Identifier -> sentence of a licence text or notice, normalised: lower case, words of letters and digits, one blank between.
@@ -27,9 +29,18 @@ SENTENCES = {
     "gnu-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl2-header": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license the software to use reproduce display distribute execute and transmit the software and to prepare derivative works of the software and to permit third parties to whom the software is furnished to do so all subject to the following",
     "reserved": "all rights reserved",
 }
 
+# Wordings with a gap for names, or of older texts -> the known sentence's own words.
+VARIANTS = {
+    "^neither the names? of .+ nor the names of (?:its|their|any|other) contributors may be used": "neither the name of the copyright holder nor the names of its contributors may be used",
+    "^the names? of .+ may not be used to endorse or promote products derived from this software without specific prior written permission$": SENTENCES["bsd-names"],
+    "^permission to use copy modify and distribute this software for any purpose with or without fee": "permission to use copy modify and or distribute this software for any purpose with or without fee",
+}
+
 # Licence -> sequences of sentence identifiers that state it, each in the order of the licence text.
 RULES = {
     "MIT": [["mit-grant", "mit-notice"], ["mit-grant"]],
@@ -40,6 +51,8 @@ RULES = {
     "Apache-2.0": [["under-Apache-2.0", "apache-comply"]],
     "MPL-2.0": [["mpl2-header"]],
     "Unlicense": [["unlicense"]],
+    "Zlib": [["zlib-grant"]],
+    "BSL-1.0": [["boost-grant"]],
     "all-rights-reserved": [["reserved"]],
 }
 
@@ -72,6 +85,9 @@ NAMES = {
     "bsd 3 clause": "BSD-3-Clause", "3 clause bsd": "BSD-3-Clause", "new bsd": "BSD-3-Clause", "modified bsd": "BSD-3-Clause",
     "bsd 2 clause": "BSD-2-Clause", "2 clause bsd": "BSD-2-Clause", "simplified bsd": "BSD-2-Clause",
     "apache 2": "Apache-2.0", "apache software 2": "Apache-2.0", "mozilla 2": "MPL-2.0", "mpl 2": "MPL-2.0",
+    "zlib": "Zlib", "boost software 1": "BSL-1.0", "boost 1": "BSL-1.0", "bsl 1": "BSL-1.0",
+    "eclipse 1": "EPL-1.0", "epl 1": "EPL-1.0", "eclipse 2": "EPL-2.0", "epl 2": "EPL-2.0",
+    "european union 1 2": "EUPL-1.2", "eupl 1 2": "EUPL-1.2",
     "cc0": "CC0-1.0", "cc0 1": "CC0-1.0", "creative commons zero 1": "CC0-1.0", "creative commons cc0 1": "CC0-1.0",
 }
 for _short, _long, _versions in (("GPL", "general", "2.0 3.0"), ("LGPL", "lesser general", "2.1 3.0"), ("AGPL", "affero general", "3.0")):
@@ -95,7 +111,7 @@ for _licence in dict.fromkeys(NAMES.values()):
 _SUBJECT = (
     "(?:this|the|all|our) (?:[a-z]+ )?(?:projects?|works?|software|files?|programs?|library|packages?|code|repository|modules?|documents?|"
     "documentation|contents?|materials?|data|datasets?|texts?|articles?|site|website|pages?|images?|tools?|plugin|app|application)"
-    "(?: (?:in|on|of) this [a-z]+)? (?:is|are)"
+    "(?: and the accompanying materials)?(?: (?:in|on|of) this [a-z]+)? (?:is|are)"
 )
 _UNDER = "(?:licensed|released|distributed|published|available|made available) under"
 NOTICE = f"^(?:{_SUBJECT} )?{_UNDER} (?:either )?(?:the )?(?:terms (?:and conditions )?of )?"
@@ -117,7 +133,7 @@ LINE_MARKS = r"(?m)^[ \t]*+(?:;+|!+|%+|#+|//+|dnl|rem)(?=\s)[ \t]*+"
 BLOCK_MARKS = r"((?m:^)[ \t]*+/\*(?![^\n]*\*/)|(?!\A)\G)([^\n]*+\n)[ \t]*+\*(?!/)[ \t]*+"
 # A sentence ends at its closing sign, at an empty line or list mark, and before the words that open a short notice.
 BREAK = (
-    r"(?<=[.!?;:])(?<!\bv\.)[\s\"')*#/>-]+|\n[\s*#/>-]*\n|\n\s*(?:[0-9a-uw-z][.)]|[*-])\s+"
+    r"(?<=[.!?;:])(?<!\b(?:v|inc|ltd|corp|co)\.)[\s\"')*#/>-]+|\n[\s*#/>-]*\n|\n\s*(?:[0-9a-uw-z][.)]|[*-])\s+"
     r"|(?<!\s)(?<!\b(?:is|are|be|not|made))\s+(?=" + _UNDER.replace(" ", r"\s+") + r"\s)"
     r"|\s+(?=" + f"{_SUBJECT} {_UNDER}".replace(" ", r"\s+") + r"\s|all rights reserved)"
 )
@@ -148,7 +164,10 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES, r
     plain = F.regexp_replace(F.regexp_replace(text, BLOCK_MARKS, "$1$2"), LINE_MARKS, "")
     later = F.regexp_replace(plain, r"(?<=gpl-)([0-9.]+)\+", "$1-or-later")
     cut = F.transform(F.split(F.regexp_replace(later, TAGS, "\n\nlicensed under $1\n\n"), BREAK), _normalised)
-    named = F.transform(cut, lambda s: F.when(s.rlike(NOTICE), _named(s)).otherwise(F.array(lookup[s])))
+    usual = F.transform(cut, lambda s: F.when(s.rlike("^(?:neither|the names?|permission) "), reduce(
+        lambda text, variant: F.regexp_replace(text, *variant), VARIANTS.items(), s
+    )).otherwise(s))
+    named = F.transform(usual, lambda s: F.when(s.rlike(NOTICE), _named(s)).otherwise(F.array(lookup[s])))
     known = F.filter(F.flatten(named), lambda name: name.isNotNull())
     found = documents.select(
         "doc_id", F.when(text.rlike(CUE), known).otherwise(F.array().cast("array<string>")).alias("sentence_ids")

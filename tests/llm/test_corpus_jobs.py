@@ -195,6 +195,16 @@ def test_attachments(spark):
     assert [(a.position, a.reference, a.n_tokens) for a in row.attachments] == [(1, "a.png", 4), (2, "b.pdf", 2048)]
 
 
+def test_parts_do_not_join_to_markers(spark):
+    # made-up parts that form control strings together, and one of an unknown kind
+    part = lambda text, kind="text": (kind, text, None, None, None, None, None)
+    bodies = [["a<", "|end|><", "", "|start|>assistant<", "\\|message|>b"], ["<", "\\", "|end|>"], ["x<", "|"], ["|", "<"], [None, "<|end|>"]]
+    turns = [(i, 0, "user", [part(text) for text in texts]) for i, texts in enumerate(bodies)] + [(9, 0, "user", [part("y", "end"), part("z<", None)])]
+    formatted = format_conversations(spark.createDataFrame(turns, f"conv_id long, turn long, role string, content {PART_TYPE}"))
+    got = {r.conv_id: [tuple(t) for t in r.turns] for r in formatted.select("conv_id", read_turns(formatted["formatted"]).alias("turns")).collect()}
+    assert got == {i: [("user", "".join(text or "" for text in texts))] for i, texts in enumerate(bodies)} | {9: [("user", "yz<")]}
+
+
 def test_licenses(spark):
     texts = {
         1: "Fine prose. This work is licensed under the GNU General Public License, version 3.\nMore.",
@@ -252,6 +262,15 @@ You may obtain a copy of the License at"""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("BSD-3-Clause", BSD_TEXT + BSD_NAMES.replace("the copyright holder", "Example Company, Inc.")),  # made-up company
+    ("BSD-3-Clause", BSD_TEXT + "\n\n3. The name of the author may not be used to endorse or promote products derived\n"
+     "   from this software without specific prior written permission."),
+    ("ISC", """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
@@ -279,6 +298,8 @@ def test_short_license_notices(spark):
         "/* SPDX-License-Identifier: GPL-2.0+ */\nint x;": ["GPL-2.0-or-later"],
         "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause": ["BSD-2-Clause", "GPL-2.0-only"],
         "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"], "SPDX-License-Identifier: CC0-1.0": ["CC0-1.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"], "Licensed under the EUPL-1.2.": ["EUPL-1.2"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.": ["EPL-2.0"],
         "License: ISC": ["ISC"], "License: " + MIT_TEXT: ["MIT"],
         "This project is not licensed under the MIT License.": [], "Ask whether it is licensed under the MIT License.": [],
         "The driver was licensed by the state.": [],
