@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows that hold about ``most_bytes`` of text; one row at least, so long texts stay whole."""
+    pa.default_memory_pool().release_unused()  # the batches before this one
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0

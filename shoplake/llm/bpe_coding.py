@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -109,21 +108,10 @@ class Coder(dict):
             out.append(self.vocabulary.special[part].to_bytes(4, "little") if k % 2 else b"".join(map(self.__getitem__, split_words(part))))
         return b"".join(out)
 
-    def forget(self) -> None:
-        """Free the words and pairs kept so far: idle workers outlive their stage, and others need the memory."""
-        self.clear()
-        self._fits.clear()
-
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids))
 
 
-@lru_cache(maxsize=1)
-def coder(spec: bytes) -> Coder:
-    """One coder for all tasks that a Python worker runs."""
-    return Coder(spec)
-
-
 def encode_documents(documents: DataFrame, vocabulary, digests: bool = False) -> DataFrame:
     """Encode each document's text and decode the ids again; one row per row.
 
@@ -133,7 +121,7 @@ def encode_documents(documents: DataFrame, vocabulary, digests: bool = False) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = coder(vocabulary.value)
+        code = Coder(vocabulary.value)  # goes with its task: idle workers outlive their stage, and others need the memory
         for batch in batches:
             for part in slices(batch):
                 rows: tuple[list, list, list] = ([], [], [])
@@ -148,7 +136,6 @@ def encode_documents(documents: DataFrame, vocabulary, digests: bool = False) ->
                 names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["n_tokens", "token_ids", "decoded"]
                 columns = [pa.array(values, kind) for values, kind in zip(rows, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *names])
-        code.forget()
 
     return documents.select("doc_id", "text").mapInArrow(run, DIGEST_SCHEMA if digests else CODED_SCHEMA)
 
