@@ -1,17 +1,21 @@
 """Main text of web pages.
 
-A streaming parser turns a page into text blocks and leaves out elements that are never content (menus,
-forms, scripts, ...) by tag, role and class.  Each block is a line with its text-to-tag ratio; the ratios are
-smoothed with a Gaussian, and lines whose ratio reaches the standard deviation of all ratios are surely
-content.  If nearly all of them stand in <article> or <main> elements, those are the content, and otherwise the
-whole page is.  All blocks of the content are kept, short ones too.
+A streaming parser turns a page into lines, one per text block, and notes which elements around them are no
+content by tag, role and class (menus, forms, scripts, ...).  Those go, unless one turns out to wrap the page's
+text or was never closed.  Each line has a text-to-tag ratio; the ratios are smoothed with a Gaussian, and lines
+whose ratio reaches the standard deviation of all ratios are surely content.  If nearly all of them stand in
+<article> or <main> elements, those are the content.  Otherwise the whole page is, but for the runs of short
+links before the first and after the last of them.  All other lines of the content are kept, short ones too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from shoplake.llm.batches import slices, texts
 # Elements that never hold an article's text.
 SKIPPED = {
     "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "svg", "button", "select",
-    "textarea", "menu", "dialog", "head", "title", "object", "canvas", "video", "audio",
+    "textarea", "menu", "dialog", "title", "object", "canvas", "video", "audio",
 }
 # Words in a class, id or role that mark such an element.
 MARKS = {
@@ -37,6 +41,11 @@ ARTICLE_MARKS = MARKS - {"header", "masthead", "notice", "alert"}
 PARTS = {
     "area", "bar", "block", "box", "button", "buttons", "container", "form", "links", "list", "posts", "section", "slot", "unit", "wrapper",
 }
+# Words for an element's place on the page.
+PLACES = {
+    "site", "page", "main", "global", "top", "bottom", "left", "right", "primary", "secondary", "upper", "lower", "inner", "outer", "wrap",
+    "post", "article", "user", "reader", "widgets", "items", "item", "text", "google", "mobile", "desktop", "sticky", "fixed",
+}
 # With one of these words, a header is that of the text and not of the site.
 TEXT_WORDS = {"article", "content", "entry", "page", "post", "section", "story"}
 # Their ids are made from the text's headings.
@@ -47,122 +56,189 @@ BLOCKS = {
     "th", "caption", "blockquote", "pre", "section", "article", "main", "header", "figure", "figcaption", "hr", "address",
     "details", "summary", "fieldset", "center", "body", "html",
 } | SKIPPED
-# Elements that can be a content region.
-REGIONS = {"body", "article", "main", "section", "div", "td"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Elements whose end tag may be missing: the next block ends them.
-OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th"}
+# Elements whose end tag may be missing, each with those that it ends when it begins; lists and tables stay open.
+OPEN_ENDED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HOLDERS = {"ul", "ol", "dl", "menu", "table", "nav", "aside", "article", "main"}
+# What only a form, or an element with a misleading name, can do: hold this share of the page's text, and so many characters.
+WRAPPED_SHARE, WRAPPED_CHARS = 0.9, 200
+# A menu: so many links or more, of fewer characters each on average.
+MENU_LINKS, MENU_CHARS = 3, 25
 
 PAGE_SCHEMA = "page_id long, url string, text string, n_chars long"
 _words = re.compile(r"[a-z]+").findall
 _opens_tag = re.compile(r"<[a-zA-Z/!?]").match
 
 
-class Blocks(HTMLParser):
-    """Collects a page's blocks: text, tags since the block before, and the region that holds it."""
+@dataclass(slots=True)
+class Element:
+    """An open element: whether an article is around it, and the innermost element around it that is no content (0: none)."""
+
+    tag: str
+    article: bool
+    mark: int
+
+
+@dataclass(slots=True)
+class Line:
+    """A block's text in pieces (mark, text), the page's tags up to its end, its links and their characters."""
+
+    pieces: list[tuple[int, str]]
+    article: bool
+    tags: int
+    links: int
+    linked: int
+    text: str = ""
+
+    @property
+    def is_linked(self) -> bool:
+        return 3 * self.linked >= 2 * sum(len(text) for _, text in self.pieces)  # the rest may be signs between links
+
+
+class Page(HTMLParser):
+    """Collects a page's lines, and its marks: elements that are no content, each with the one around it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.texts: list[str] = []
-        self.tags: list[int] = []
-        self.regions: list[int] = []
-        self.parents, self.names = [0], [""]
-        self._region = self._count = 0
-        self._pieces: list[str] = []
-        self._skipped, self._depth = "", 0
+        self.lines: list[Line] = []
+        self.around, self.firm, self.unclosed = [0], [True], set[int]()
+        self.has_article = False
+        self._open, self._opened = [Element("", False, 0)], defaultdict[str, int](int)
+        self._pieces: list[tuple[int, str]] = []
+        self._tags = self._links = self._linked = 0
+        self._in_link = False
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers are not needed."""
         return j
 
-    def end_block(self) -> None:
-        if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            self._pieces = []
-            if text:
-                self.texts.append(text)
-                self.tags.append(self._count)
-                self.regions.append(self._region)
-                self._count = 0
-
-    def _is_marked(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED:
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        if tag == "header":  # a page's, not an article's own
-            return not self._inside_article()
-        for name, value in attributes:
-            if value and (name in ("class", "role") or name == "id" and tag not in TITLED and not self._inside_article()):
-                if any(map(self._names_other, value.lower().split())):
-                    return True
-            if name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", "").lower():
-                return True
-        return False
-
-    def _names_other(self, token: str) -> bool:
-        """Whether a class, id or role names an element that is not content; inside an article the whole token must."""
-        words = set(_words(token))
-        marks = words & MARKS
-        if not marks:
-            return False
-        if self._inside_article():
-            return not words.isdisjoint(ARTICLE_MARKS) and words <= ARTICLE_MARKS | PARTS
-        return marks != {"header"} or words.isdisjoint(TEXT_WORDS)
-
-    def _inside_article(self) -> bool:
-        at = self._region
-        while at:
-            if self.names[at] in ("article", "main"):
-                return True
-            at = self.parents[at]
-        return False
+    def end_line(self) -> None:
+        if any(not text.isspace() for _, text in self._pieces):
+            marks = {mark for mark, _ in self._pieces}
+            pieces = self._pieces if len(marks) > 1 else [(marks.pop(), " ".join("".join(t for _, t in self._pieces).split()))]
+            self.lines.append(Line(pieces, self._open[-1].article, self._tags, self._links, self._linked))
+        self._pieces, self._links, self._linked = [], 0, 0
+
+    def _end(self, tags: set[str], holders: set[str]) -> None:
+        """Ends the innermost open element of these tags, with all inside it, unless one of ``holders`` is in between."""
+        if not any(self._opened[tag] for tag in tags):
+            return
+        for at in range(len(self._open) - 1, 0, -1):
+            if self._open[at].tag in tags:
+                break
+            if self._open[at].tag in holders:
+                return
+        for inner in range(at, len(self._open)):
+            element = self._open[inner]
+            self._opened[element.tag] -= 1
+            if inner > at and element.mark != self._open[inner - 1].mark and element.tag not in OPEN_ENDED:
+                self.unclosed.add(element.mark)
+        del self._open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._count += 1
-        if self._skipped:
-            if tag == self._skipped and tag not in OPEN_ENDED:
-                self._depth += 1
-            if self._skipped not in OPEN_ENDED or tag not in BLOCKS:
-                return
-            self._skipped = ""
+        self._tags += 1
         if tag in BLOCKS:
-            self.end_block()
+            self.end_line()
+            if self._opened["p"]:
+                self._end({"p"}, BLOCKS)
+            if tag in OPEN_ENDED and tag != "p":
+                self._end(OPEN_ENDED[tag], HOLDERS)
         elif tag in ("br", "img"):
-            self._pieces.append(" ")
-        if tag not in VOID and (attrs or tag in SKIPPED or tag == "header") and self._is_marked(tag, attrs):
-            self._skipped, self._depth = tag, 1
-        elif tag in REGIONS:
-            self.parents.append(self._region)
-            self.names.append(tag)
-            self._region = len(self.names) - 1
+            self._pieces.append((self._open[-1].mark, " "))
+        elif tag == "a":
+            self._in_link = True
+            self._links += 1
+        if tag in VOID:
+            return
+        outer = self._open[-1]
+        mark, article = outer.mark, outer.article or tag in ("article", "main")
+        if (attrs or tag in SKIPPED or tag == "header") and (kind := kind_of_mark(tag, attrs, outer.article)):
+            self.around.append(mark)
+            self.firm.append(kind == "firm")
+            mark = len(self.firm) - 1
+        self.has_article |= article and not mark
+        if tag in BLOCKS or mark != outer.mark or self._opened[tag]:
+            self._open.append(Element(tag, article, mark))
+            self._opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
 
     def handle_endtag(self, tag: str) -> None:
-        self._count += 1
-        if self._skipped:
-            if tag == self._skipped:
-                self._depth -= 1
-                if not self._depth:
-                    self._skipped = ""
-                return
-            if self._skipped not in OPEN_ENDED or tag not in REGIONS:
-                return
-            self._skipped = ""
+        self._tags += 1
         if tag in BLOCKS:
-            self.end_block()
-        if tag in REGIONS:
-            at = self._region
-            while at and self.names[at] != tag:
-                at = self.parents[at]
-            if at:
-                self._region = self.parents[at]
+            self.end_line()
+        elif tag == "a":
+            self._in_link = False
+        self._end({tag}, set() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped:
-            self._pieces.append(data)
+        element = self._open[-1]
+        if element.tag not in ("script", "style"):
+            self._pieces.append((element.mark, data))
+            if self._in_link:
+                self._linked += len(data.strip())
+
+
+def kind_of_mark(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> str:
+    """Whether an element is no content: "firm" if surely, "named" if it may yet wrap the page's text, or "" if it is content."""
+    if tag in SKIPPED:
+        return "named" if tag == "form" else "firm"
+    if tag in ("html", "body", "article", "main"):
+        return ""
+    if tag == "header":  # a page's, not an article's own
+        return "" if in_article else "firm"
+    for name, value in attributes:
+        if value and (name in ("class", "role") or name == "id" and tag not in TITLED and not in_article):
+            for token in value.lower().split():
+                words = set(_words(token))
+                if names_other(words, in_article):
+                    return "firm" if words & {"comment", "comments"} else "named"
+        if name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", "").lower():
+            return "firm"
+    return ""
+
+
+def names_other(words: set[str], in_article: bool) -> bool:
+    """Whether the words of a class, id or role name an element that is not content: all of them must fit."""
+    if in_article:
+        return not words.isdisjoint(ARTICLE_MARKS) and words <= ARTICLE_MARKS | PARTS
+    marks = words & MARKS
+    return bool(marks) and words <= MARKS | PARTS | PLACES and (marks != {"header"} or words.isdisjoint(TEXT_WORDS))
+
+
+def wrapping_marks(page: Page) -> set[int]:
+    """Marked elements that hold nearly all of the page's text outside links, and so are content after all."""
+    own, wrapping = Counter[int](), set[int]()
+    for line in page.lines:
+        for mark, text in line.pieces:
+            own[mark] += 0 if line.is_linked else len(text)
+    at = max(own, key=own.__getitem__, default=0)
+    while at and not page.has_article and not page.firm[at] and own[at] >= max(WRAPPED_CHARS, WRAPPED_SHARE * (own[0] + own[at])):
+        wrapping.add(at)
+        own[page.around[at]] += own[at]
+        at = page.around[at]
+    return wrapping
+
+
+def unmarked_lines(page: Page) -> list[Line]:
+    """The lines without the text of marked elements; of one that was never closed, only its first line and the links after it go."""
+    wrapping = wrapping_marks(page) if len(page.firm) > 1 else set()
+    gone, loose = [False], [0]
+    for mark in range(1, len(page.firm)):  # an element comes after those around it
+        around = page.around[mark]
+        gone.append(gone[around] or mark not in wrapping and mark not in page.unclosed)
+        loose.append(mark if mark in page.unclosed and mark not in wrapping else loose[around])
+    begun, ended, kept = set[int](), {0}, []
+    for line in page.lines:
+        within = {loose[mark] for mark, _ in line.pieces} - ended
+        if not line.is_linked:
+            ended |= within & begun
+        begun |= within
+        line.text = " ".join("".join(text for mark, text in line.pieces if not gone[mark] and loose[mark] in ended).split())
+        if line.text:
+            kept.append(line)
+    return kept
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -173,16 +249,27 @@ def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return total / weight
 
 
-def content_regions(page: Blocks) -> list[bool]:
-    """For each element whether it is content: articles that hold nine tenths of the surely-content text, or else all."""
-    lengths = np.fromiter(map(len, page.texts), float, len(page.texts))
-    ratios = smoothed(lengths / np.maximum(page.tags, 1))
-    weight = np.where(ratios >= ratios.std(), lengths, 0.0)
-    inside = [False] * len(page.names)
-    for at in range(1, len(inside)):  # an element comes after those around it
-        inside[at] = page.names[at] in ("article", "main") or inside[page.parents[at]]
-    held = weight[np.array(inside)[page.regions]].sum()
-    return inside if held >= 0.9 * weight.sum() else [True] * len(inside)
+def content(lines: list[Line]) -> list[Line]:
+    """The lines of articles if those hold nine tenths of the surely-content text, or else all lines but those of menus."""
+    lengths = np.array([len(line.text) for line in lines], float)
+    tags = np.diff([line.tags for line in lines], prepend=0)
+    ratios = smoothed(lengths / np.maximum(tags, 1))
+    sure = ratios >= ratios.std()
+    inside = np.array([line.article for line in lines])
+    if lengths[sure & inside].sum() >= 0.9 * lengths[sure].sum():
+        return [line for line in lines if line.article]
+    linked = np.array([line.is_linked for line in lines])
+    prose = np.flatnonzero(sure & ~linked)
+    if not len(prose):
+        return lines
+    kept: list[Line] = []
+    linked[prose[0] : prose[-1]] = False  # a list of links between paragraphs belongs to them
+    for is_linked, group in groupby(zip(linked.tolist(), lines, strict=True), lambda pair: pair[0]):
+        run = [line for _, line in group]
+        links = sum(line.links for line in run)
+        if not (is_linked and links >= MENU_LINKS and sum(len(line.text) for line in run) < MENU_CHARS * links):
+            kept += run
+    return kept
 
 
 def main_text(html: str) -> str:
@@ -190,21 +277,19 @@ def main_text(html: str) -> str:
     cut = html.rfind("<")
     if cut > html.rfind(">") and _opens_tag(html, cut):
         html = html[:cut]  # the page breaks off inside a tag
-    page = Blocks()
+    page = Page()
     page.feed(html)
     page.close()
-    page.end_block()
-    if not page.texts:
-        return ""
-    inside = content_regions(page)
-    return "\n\n".join(text for text, at in zip(page.texts, page.regions, strict=True) if inside[at])
+    page.end_line()
+    lines = unmarked_lines(page)
+    return "\n\n".join(line.text for line in content(lines)) if lines else ""
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of each page's html; one row per row.
 
     Returns page_id, url, text and n_chars (its code points).  NULL or empty html gives an
-    empty text.  Other columns are not read.
+    empty text.  Very long pages are read whole, one at a time.  Other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -339,6 +339,42 @@ def test_names_of_content_are_no_marks():
     assert main_text(f"<body><div class='site-header'>Site</div><div>{parts}</div>{other}").split("\n\n") == expected
 
 
+PROSE = "A sentence of the article, with a few words more. " * 20
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>",
+    "<div class='page-with-sidebar'>{}</div>",
+    "<div class='no-comments'>{}</div>",
+    "<form action=/><input name=q>{}</form>",
+    "<div class=widget><form>{}</form></div>",
+    "<div><nav><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></div><article>{}</article>",
+    "<nav><a href=/>Home</a> <a href=/b>News</a><article>{}</article>",
+    "<article><aside>Buy this now{}</article><footer>Imprint</footer>",
+    "<ul><li><a href=/>Home</a></li><li><a href=/b>News</a></li><li><a href=/c>About us</a></li></ul><div>{}</div>",
+    "<div>{}</div><div><a href=/>Home</a> | <a href=/b>News</a> | <a href=/c>About us</a></div>",
+    "<div>{}</div><div id=comments><p>" + "Made-up remark of a reader. " * 400 + "</div>",
+    "<article>{}<span class=ad>Buy <span>this</span> now</span></article>",
+])
+def test_articles_survive_their_surroundings(page):
+    body = f"<h1>Title</h1><p>{PROSE}</p><ul><li><a href=/1>One</a></li><li><a href=/2>Two</a></li><li><a href=/3>Three</a></li></ul><p>{PROSE}</p>"
+    expected = ["Title", PROSE.strip(), "One", "Two", "Three", PROSE.strip()]
+    assert main_text(f"<html><head><title>x</title><body>{page.format(body)}</body></html>").split("\n\n") == expected
+
+
+def test_pages_without_text_stay_empty():
+    page = "<body><nav><a href=/>Home</a></nav><div class=ad>Buy this now</div>{}<form>Name <input></form><footer>Imprint</footer>"
+    assert main_text(page.format("")) == main_text(page.format("<article></article>")) == ""
+
+
+def test_very_long_and_deep_pages(spark):
+    pages = ["<div>" * 20_000 + "deep" + "</div>" * 20_000, "<p>" + PROSE * 2000, "<li>" * 50_000 + "item", "</x></div>" * 50_000 + "end"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("*", "'u' AS url", "'x' AS text", "1 AS n_chars")
+    got = {r.page_id: r.text for r in extract_pages(rows).collect()}
+    assert got == {0: "deep", 1: (PROSE * 2000).strip(), 2: "item", 3: "end"}
+    assert extract_pages(rows.limit(0)).count() == 0
+
+
 def test_operators_take_empty_tables(spark, sf0001):
     none = documents(spark, []).limit(0)
     vocabulary = broadcast_vocabulary(spark)
