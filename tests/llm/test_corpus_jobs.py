@@ -162,6 +162,21 @@ def test_shards_are_even_and_numbered(spark):
     assert max(sizes.values()) < 1.05 * min(sizes.values())
 
 
+@pytest.mark.parametrize("copies", [[350], [900, 900, 40], [990, 500, 300, 300], [2600]])
+def test_copies_share_a_shard(spark, copies):
+    # a shard has about 1000 of 4000 rows; all texts have ten characters
+    rows = [(10_000 * (k + 1) + i, f"copied {k:3}") for k, count in enumerate(copies) for i in range(count)]
+    rows += [(i, f"text {i:5}") for i in range(4000 - len(rows))]
+    got = shard_documents(documents(spark, rows), 4, cell_rows=300).select("text", "shard", "slot").collect()
+    shards, slots = defaultdict(set), defaultdict(list)
+    for text, shard, slot in got:
+        shards[text].add(shard)
+        slots[shard].append(slot)
+    assert len(got) == 4000 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert all(abs(len(s) - 1000) <= 5 for s in slots.values()) and len(slots) == 4
+    assert [len(shards[f"copied {k:3}"]) for k in range(len(copies))] == [1 if count <= 1000 else 3 for count in copies]
+
+
 def test_quality_rules(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     rows = [(1, prose), (2, "too short"), (3, "a b c " * 40), (4, None)]
