@@ -29,6 +29,8 @@ def star_join(
     customer with no loyalty account, a day outside the calendar) keeps NULLs.  The
     calendar is generated from two bounds, so its size is known before it is built
     and it is broadcast; the other dimensions grow with the shop and are left to AQE.
+    The largest dimensions come first.  Those that stay small, and bring most of the text,
+    come last, so that no later shuffle carries their columns.
     """
     c = _one_per_key(dim_customer.select("customer_key", "loyalty_points", "customer_status"), "customer_key")
     loc = _one_per_key(dim_location.select("location_key", "country", "city", "district"), "location_key")
@@ -38,10 +40,10 @@ def star_join(
     d = F.broadcast(dim_date.select("date_key", "full_date", "is_weekend"))
     x = (
         fact.join(c, fact.customer_id == c.customer_key, "left")
-        .join(loc, fact.location_id == loc.location_key, "left")
         .join(p, fact.product_id == p.product_key, "left")
-        .join(cat, fact.category_id == cat.category_key, "left")
         .join(s, fact.shipment_id == s.shipment_key, "left")
+        .join(loc, fact.location_id == loc.location_key, "left")
+        .join(cat, fact.category_id == cat.category_key, "left")
         .join(d, fact.time_id == d.date_key, "left")
     )
     return x.select(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import reject_records
+from shoplake.operators.key_filter import key_filter, may_contain
 from shoplake.operators.model import PROCESSED_SPECS
 from shoplake.plans.concurrency import run_together
 from shoplake.plans.processed import read_processed, write_processed
@@ -53,15 +54,25 @@ def mark_broken(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> D
     """The rows with ``failed``: their references (column -> table) that name no row of ``parents``.
 
     A NULL reference never fails.  ``parents`` has the remaining rows of the tables that this one refers to.
+    Only the references are shuffled to find those that name no row, and then the few rows that may hold one.
     """
-    failed = []
+    columns, failed = SOURCE_TABLES[table].columns, []
+    rows, nothing = rows.select(*columns), F.array().cast("array<string>")
+    marked = rows.withColumn("_suspect", F.lit(False))
     for k, (_, column, parent, key) in enumerate(r for r in ENFORCED if r[0] == table):
         keys = surviving_keys(rows, key, column) if parent == table else parents[parent].select(F.col(key).alias("key"))
-        found = keys.select(F.col("key").alias(f"_key{k}"))
-        rows = rows.join(found, F.col(column) == F.col(f"_key{k}"), "left")
-        failed.append(F.when(F.col(column).isNotNull() & F.col(f"_key{k}").isNull(), F.lit(f"{column} -> {parent}")))
-    names = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
-    return rows.select(*SOURCE_TABLES[table].columns, names.alias("failed"))
+        named = rows.select(F.col(column).alias("key")).filter(F.col("key").isNotNull()).distinct()
+        lost = named.join(keys, "key", "left_anti")
+        marked = may_contain(marked, key_filter(lost, ["key"]), [column], "_lost").withColumn("_suspect", F.col("_suspect") | F.col("_lost")).drop("_lost")
+        failed.append((column, parent, lost.select(F.col("key").alias(f"_lost{k}"))))
+    sound = marked.filter(~F.col("_suspect")).select(*columns, nothing.alias("failed"))
+    if not failed:
+        return sound
+    suspects = marked.filter("_suspect")
+    for k, (column, _, lost) in enumerate(failed):
+        suspects = suspects.join(lost, F.col(column) == F.col(f"_lost{k}"), "left")
+    names = [F.when(F.col(f"_lost{k}").isNotNull(), F.lit(f"{column} -> {parent}")) for k, (column, parent, _) in enumerate(failed)]
+    return sound.unionByName(suspects.select(*columns, F.array_compact(F.array(*names)).alias("failed")))
 
 
 def read_restored(spark: SparkSession, root: str, table: str) -> DataFrame:

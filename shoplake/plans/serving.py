@@ -205,14 +205,16 @@ def refresh_fact_incremental(spark: SparkSession, fact: DataFrame, path: str) ->
     the new fact and the stored one (one aggregate each, one short row per day).  Days
     whose summaries differ are computed again, from their own lines alone, and replaced;
     every other folder stays in place.  A day that the inputs no longer have gets an empty
-    folder.  A rerun with unchanged inputs writes nothing.  Returns the day keys rewritten.
+    folder.  A rerun with unchanged inputs writes nothing.  Where nothing is stored yet, the
+    fact is written at once.  Returns the day keys rewritten.
     """
     schema = T.StructType.fromDDL(SERVING_SCHEMAS["fact_orders"])
     fact = fact.select(*schema.fieldNames())
     stored = read_if_stored(spark, path, schema)
-    if stored is None:  # so that a fact without any row can be read too
-        parquet_partitioned_overwrite(spark.createDataFrame([], schema), path, FACT_PARTITION)
-    old = {} if stored is None else {row[0]: row for row in _day_fingerprints(stored).collect()}
+    if stored is None:
+        parquet_partitioned_overwrite(fact, path, FACT_PARTITION)
+        return sorted(row[0] for row in read_table(spark, path, schema).select(FACT_PARTITION).distinct().collect())
+    old = {row[0]: row for row in _day_fingerprints(stored).collect()}
     new = {row[0]: row for row in _day_fingerprints(fact).collect()}
     days = sorted(day for day in old.keys() | new.keys() if old.get(day) != new.get(day))
     if days:
