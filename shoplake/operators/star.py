@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def _one_per_key(dim: DataFrame, key: str) -> DataFrame:
 
 
 def star_join(
-    fact: DataFrame,
+    fact: DataFrame | Callable[[Callable[[DataFrame], DataFrame]], DataFrame],
     dim_customer: DataFrame,
     dim_location: DataFrame,
     dim_products: DataFrame,
@@ -31,20 +33,32 @@ def star_join(
     and it is broadcast; the other dimensions grow with the shop and are left to AQE.
     The largest dimensions come first.  Those that stay small, and bring most of the text,
     come last, so that no later shuffle carries their columns.
+
+    A stored fact is shuffled once for each large dimension.  To avoid that, ``fact`` can be a
+    function that builds it: it is given a function to pass the fact's parts through, which
+    adds the attributes of the large dimensions whose keys a part has.
     """
-    c = _one_per_key(dim_customer.select("customer_key", "loyalty_points", "customer_status"), "customer_key")
+    large = {
+        "customer_id": _one_per_key(dim_customer.select("customer_key", "loyalty_points", "customer_status"), "customer_key"),
+        "product_id": _one_per_key(dim_products.select("product_key", "brand"), "product_key"),
+        "shipment_id": _one_per_key(dim_shipments.select("shipment_key", "carrier"), "shipment_key"),
+    }
     loc = _one_per_key(dim_location.select("location_key", "country", "city", "district"), "location_key")
-    p = _one_per_key(dim_products.select("product_key", "brand"), "product_key")
     cat = _one_per_key(dim_category.select("category_key", "category_name", "parent_category_id"), "category_key")
-    s = _one_per_key(dim_shipments.select("shipment_key", "carrier"), "shipment_key")
     d = F.broadcast(dim_date.select("date_key", "full_date", "is_weekend"))
+
+    def widen(rows: DataFrame) -> DataFrame:
+        for column, dim in large.items():
+            if column in rows.columns:
+                key = dim.columns[0]
+                rows = rows.join(dim, F.col(column) == F.col(key), "left").drop(key)
+        return rows
+
+    x = widen(fact) if isinstance(fact, DataFrame) else fact(widen)
     x = (
-        fact.join(c, fact.customer_id == c.customer_key, "left")
-        .join(p, fact.product_id == p.product_key, "left")
-        .join(s, fact.shipment_id == s.shipment_key, "left")
-        .join(loc, fact.location_id == loc.location_key, "left")
-        .join(cat, fact.category_id == cat.category_key, "left")
-        .join(d, fact.time_id == d.date_key, "left")
+        x.join(loc, F.col("location_id") == F.col("location_key"), "left")
+        .join(cat, F.col("category_id") == F.col("category_key"), "left")
+        .join(d, F.col("time_id") == F.col("date_key"), "left")
     )
     return x.select(
         "order_detail_id",

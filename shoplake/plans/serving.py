@@ -178,7 +178,7 @@ def star_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact widened with its six dimensions (calendar over its default bounds)."""
     shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir))
     return star_join(
-        Mdl.fact_orders(shop),
+        lambda widen: Mdl.fact_orders(shop, widen=widen),
         Mdl.dim_customer(shop.customers, shop.loyalty),
         Mdl.dim_location(shop.customers),
         Mdl.dim_products(shop.products),

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from shoplake.functions.dates import calendar
 from shoplake.operators.cleaning import clean_table
+from shoplake.operators import model as M
 from shoplake.operators.key_filter import key_filter, may_contain
+from shoplake.operators.star import star_join
 from shoplake.plans.restore import mark_broken
 from shoplake.plans.serving import refresh_fact_incremental
 from shoplake.schemas import LOYALTY_PROGRAM, PRODUCTS
+from tests.shop_fixture import FrameSources, tiny_shop
 from tests.test_skew import settings
 
 
@@ -72,3 +78,17 @@ def test_first_fact_refresh_computes_the_fact_once(spark, lake):
     assert refresh_fact_incremental(spark, fact.mapInPandas(seen, schema), lake) == ["20240101", "20240102"]
     assert computed.value == 2
     assert refresh_fact_incremental(spark, fact, lake) == []
+
+
+def test_star_join_does_not_shuffle_lines_for_customers_and_shipments(spark):
+    shop = M.Shop.from_sources(FrameSources(tiny_shop(spark)))
+    dimensions = (
+        M.dim_customer(shop.customers, shop.loyalty), M.dim_location(shop.customers), M.dim_products(shop.products),
+        M.dim_category(shop.categories), M.dim_shipments(shop.shipments), calendar(spark),
+    )
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        star = star_join(lambda widen: M.fact_orders(shop, widen=widen), *dimensions)
+        plan = star._sc._jvm.PythonSQLUtils.explainString(star._jdf.queryExecution(), "formatted")
+        shuffled = re.findall(r"Exchange\nInput[^\n]*order_detail_id[^\n]*\nArguments: hashpartitioning\((\w+)#", plan)
+        assert sorted(shuffled) == ["category_id", "location_id", "order_detail_id", "order_id", "product_id"]
+        assert sorted(star.collect(), key=str) == sorted(star_join(M.fact_orders(shop), *dimensions).collect(), key=str)
