@@ -129,9 +129,10 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with header lines that ``csv_load_by_name`` reads back unchanged (``multiline``).
 
     NULL becomes an empty field and an empty text ``""``; times keep their microseconds.
+    The files are compressed with gzip: text with line breaks is read file by file anyway.
     """
     writer = df.write.mode("overwrite").option("header", "true").option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path, compression="gzip")
 
 
 class CsvExports:

@@ -24,6 +24,11 @@ def test_exports_keep_every_text(spark, tmp_path):
     assert sorted(CsvExports(spark, str(tmp_path))["customers"].collect()) == sorted(frame.collect())
 
 
+def test_exports_are_compressed(spark, tmp_path):
+    write_csv_export(spark.range(10_000).selectExpr("'the same text' AS text"), str(tmp_path / "texts.csv"))
+    assert sum(f.stat().st_size for f in (tmp_path / "texts.csv").glob("part-*")) < 10_000
+
+
 def test_omitted_columns_have_their_defaults(spark, tmp_path):
     (tmp_path / "shop_vendors.csv").write_text("vendor_id,name,revenue\nV1,One,\n")  # made-up vendor
     row = CsvExports(spark, str(tmp_path))["shop_vendors"].first()
