@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.operators.key_filter import key_filter, may_contain
 from shoplake.sources.lake import read_if_stored
 from shoplake.schemas import CHANGE_EVENTS
 
@@ -256,7 +257,10 @@ class ChangeLog:
         self.append(snapshot.withColumns(unknown).select(*(c.split()[0] for c in self.schema.split(", "))))
 
     def deciding(self, spark: SparkSession, before: dt.date | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The deciding change of each key, deletes included; of those that landed ``before`` a day and of some ``keys``, if given."""
+        """The deciding change of each key, deletes included; of those that landed ``before`` a day, if given.
+
+        With ``keys`` most other keys are left out before anything is shuffled; a few may remain.
+        """
         compactions = read_if_stored(spark, f"{self.path}/compactions", "day date")
         base = None if compactions is None else compactions.agg(F.max("day")).first()[0]
         changes = read_if_stored(spark, f"{self.path}/changes", f"{self.schema}, landed date")
@@ -268,7 +272,7 @@ class ChangeLog:
             older = spark.read.schema(self.schema).parquet(f"{self.path}/compacted/{base}")
             changes = older.unionByName(changes.filter(F.col("landed") >= F.lit(base)).drop("landed"))
         if keys is not None:
-            changes = changes.join(keys, self.key, "left_semi")
+            changes = may_contain(changes, key_filter(keys, [self.key]), [self.key], "_wanted").filter("_wanted").drop("_wanted")
         return latest_change(changes.drop("landed"), self.key)
 
     def compact(self, spark: SparkSession, day: dt.date | None = None) -> None:
@@ -284,7 +288,7 @@ class ChangeLog:
             spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{self.path}/compactions")
 
     def current(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows now, or those of some ``keys``: where the deciding change is not a delete."""
+        """The table's rows now, where the deciding change is not a delete; with ``keys`` those of these keys and a few others."""
         return self.deciding(spark, keys=keys).filter(~F.col("deleted")).drop("lsn", "offset", "deleted")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import model as Mdl
+from shoplake.operators.key_filter import key_filter, may_contain
 from shoplake.plans.concurrency import run_together
 from shoplake.plans.processed import write_processed
 from shoplake.plans.raw import write_raw_snapshot
@@ -40,7 +41,9 @@ def refresh_fact_days(root: str, log: cdc.ChangeLog, changed: DataFrame) -> None
     """Replace the stored fact's days on which the ``changed`` orders (order_id) have lines."""
     spark = changed.sparkSession
     shop = shop_from_processed(spark, root)
-    touched = shop.lines.join(changed.select("order_id"), "order_id", "left_semi").select("date_folder").distinct()
+    # Most lines belong to unchanged orders; only the others are shuffled to meet the changed ones.
+    suspects = may_contain(shop.lines.select("order_id", "date_folder"), key_filter(changed, ["order_id"]), ["order_id"], "_changed").filter("_changed")
+    touched = suspects.join(changed.select("order_id"), "order_id", "left_semi").select("date_folder").distinct()
     days = [row[0] for row in touched.collect()]  # one short text per calendar day
     if not days:
         return

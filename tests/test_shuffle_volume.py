@@ -14,6 +14,7 @@ from shoplake.operators.star import star_join
 from shoplake.plans.restore import mark_broken
 from shoplake.plans.serving import refresh_fact_incremental
 from shoplake.schemas import LOYALTY_PROGRAM, PRODUCTS
+from shoplake.streaming.cdc import ChangeLog
 from tests.shop_fixture import FrameSources, tiny_shop
 from tests.test_skew import settings
 
@@ -92,3 +93,15 @@ def test_star_join_does_not_shuffle_lines_for_customers_and_shipments(spark):
         shuffled = re.findall(r"Exchange\nInput[^\n]*order_detail_id[^\n]*\nArguments: hashpartitioning\((\w+)#", plan)
         assert sorted(shuffled) == ["category_id", "location_id", "order_detail_id", "order_id", "product_id"]
         assert sorted(star.collect(), key=str) == sorted(star_join(M.fact_orders(shop), *dimensions).collect(), key=str)
+
+
+def test_orders_of_some_lines_are_found_without_shuffling_the_lines(spark, lake):
+    log = ChangeLog(f"{lake}/orders", "orders")
+    columns = "customer_id string, created_time timestamp_ntz, updated_time timestamp_ntz, total_price decimal(15,2), quantity int, payment_status string, order_status string"
+    log.seed(spark.range(1000).select(F.concat(F.lit("O"), "id").alias("order_id"), F.from_json(F.lit("{}"), columns).alias("rest")).select("order_id", "rest.*"))
+    lines = spark.range(0, 1000, 100).select(F.concat(F.lit("O"), "id").alias("order_id"))
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        orders = log.current(spark, keys=lines)
+        found = {row.order_id for row in orders.collect()}
+        assert found >= {f"O{n}" for n in range(0, 1000, 100)} and len(found) < 20
+        assert "SortMergeJoin" not in executed_plan(orders)
