@@ -126,7 +126,7 @@ def read_fact_between(spark: SparkSession, root: str, first_day: dt.date | str,
 def serving_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Clean the sources, build one star table, overwrite it in the serving layer, read it back."""
     root = run_folder(spark, name)
-    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir))
+    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir), in_place=True)
     write_serving(build_serving_table(shop, name), root, name)
     return read_serving(spark, root, name)
 
@@ -176,7 +176,7 @@ def fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact widened with its six dimensions (calendar over its default bounds)."""
-    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir))
+    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir), in_place=True)
     return star_join(
         lambda widen: Mdl.fact_orders(shop, widen=widen),
         Mdl.dim_customer(shop.customers, shop.loyalty),
@@ -230,6 +230,6 @@ def fact_orders_incremental_job(spark: SparkSession, source_dir: str, root: str
     """
     root = root or run_folder(spark, "fact_orders_incremental")
     path = lake_path(root, "serving", "fact_orders")
-    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir))
+    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir), in_place=True)
     refresh_fact_incremental(spark, Mdl.fact_orders(shop), path)
     return read_serving(spark, root, "fact_orders")

@@ -141,7 +141,7 @@ def warehouse_checksums(spark: SparkSession, warehouse: Warehouse, tables: list[
 def load_job(spark: SparkSession, source_dir: str, table: str, sort: bool = False, derive_calendar: bool = False) -> DataFrame:
     """Build a star table from the sources, load it into the warehouse, read it back."""
     root = run_folder(spark, f"load_{table}")
-    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir))
+    shop = Mdl.Shop.from_sources(SourceTables(spark, source_dir), in_place=True)
     rows = build_serving_table(shop, table, derive_calendar=derive_calendar, spark=spark)
     write_warehouse(warehouse_rows(rows, table), root, table, sort=sort)
     return read_warehouse(spark, root, table)

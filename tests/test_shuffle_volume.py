@@ -81,6 +81,19 @@ def test_first_fact_refresh_computes_the_fact_once(spark, lake):
     assert refresh_fact_incremental(spark, fact, lake) == []
 
 
+def test_fact_shuffles_whole_lines_only_where_their_id_repeats(spark):
+    lines = spark.range(0, 2000, 1, 4).select(
+        F.col("id").alias("order_detail_id"), F.lit("O1").alias("order_id"), F.lit("P1").alias("product_id"), F.lit(1).alias("quantity"),
+        F.lit(9).cast("decimal(10,2)").alias("price"), *(F.expr("TIMESTAMP_NTZ'2024-05-01 10:00:00'").alias(c) for c in ("created_time", "updated_time")),
+    )
+    again = lines.filter("order_detail_id < 20").withColumns({"quantity": F.lit(2), "updated_time": F.expr("TIMESTAMP_NTZ'2024-05-02 10:00:00'")})
+    shop = M.Shop.from_sources(FrameSources(tiny_shop(spark) | {"order_details": lines.unionByName(again)}), in_place=True)
+    once = shop.lines.filter("order_detail_id >= 20").select(F.floor(F.col("order_detail_id") / 500).alias("read_in"), F.spark_partition_id().alias("kept_in")).distinct()
+    assert sorted(row.read_in for row in once.collect()) == [0, 1, 2, 3] and once.select("kept_in").distinct().count() == 4
+    assert shop.lines.agg(F.count("*"), F.countDistinct("order_detail_id"), F.sum("quantity")).first()[:] == (2000, 2000, 2020)
+    assert M.fact_orders(shop).agg(F.count("*"), F.sum("quantity")).first()[:] == (2000, 2020)
+
+
 def test_star_join_does_not_shuffle_lines_for_customers_and_shipments(spark):
     shop = M.Shop.from_sources(FrameSources(tiny_shop(spark)))
     dimensions = (
